@@ -163,3 +163,212 @@ SELECT project_id, instance_id, instance_name,
 FROM ({COLLAPSED_EVENTS_SQL})
 GROUP BY ALL
 """
+
+_DAILY = f"({DAILY_UPTIME_SQL})"
+_SESSIONS = f"({SESSION_AUDIT_SQL})"
+_EVENTS = f"({NORMALIZED_EVENTS_SQL})"
+_COLLAPSED = f"({COLLAPSED_EVENTS_SQL})"
+
+#: Hours per machine and calendar month.
+MONTHLY_UPTIME_SQL = f"""
+SELECT project_id, instance_id, instance_name,
+       instance_name || ':' || substr(instance_id, 1, 6) AS instance,
+       CAST(date_trunc('month', dt) AS DATE) AS month, count(*) AS days, sum(uptime_hr) AS uptime_hr
+FROM {_DAILY} GROUP BY ALL
+"""
+
+#: Hours per machine and Monday-based week.
+WEEKLY_UPTIME_SQL = f"""
+SELECT project_id, instance_id, instance_name, CAST(date_trunc('week', dt) AS DATE) AS week,
+       count(*) AS days, sum(uptime_hr) AS uptime_hr
+FROM {_DAILY} GROUP BY ALL
+"""
+
+#: Running total of a machine's hours up to each day.
+CUMULATIVE_UPTIME_SQL = f"""
+SELECT project_id, instance_id, instance_name, dt,
+       sum(uptime_hr) OVER (PARTITION BY {_MACHINE} ORDER BY dt
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_uptime_hr
+FROM {_DAILY}
+"""
+
+#: A machine's hours over the seven days ending on each day.
+ROLLING_7DAY_UPTIME_SQL = f"""
+SELECT a.project_id, a.instance_id, a.instance_name, a.dt, sum(b.uptime_hr) AS uptime_hr_7d
+FROM {_DAILY} a JOIN {_DAILY} b
+  ON a.project_id IS NOT DISTINCT FROM b.project_id AND a.instance_id IS NOT DISTINCT FROM b.instance_id
+ AND a.instance_name IS NOT DISTINCT FROM b.instance_name AND b.dt BETWEEN a.dt - 6 AND a.dt
+GROUP BY ALL
+"""
+
+#: Machines and hours per project and day.
+UPTIME_BY_PROJECT_DAY_SQL = f"""
+SELECT project_id, dt, count(*) AS machines, sum(uptime_hr) AS uptime_hr FROM {_DAILY} GROUP BY ALL
+"""
+
+#: Open sessions.
+RUNNING_AT_AS_OF_SQL = f"""
+SELECT project_id, instance_id, instance_name, instance, start_ts, start_by, uptime_sec AS running_sec
+FROM {_SESSIONS} WHERE stop_ts IS NULL
+"""
+
+#: Machine state at the report's own wall clock.
+INSTANCE_STATE_AT_SQL = f"""
+SELECT project_id, instance_id, instance_name,
+       coalesce(bool_or(start_ts <= {_NOW} AND (stop_ts IS NULL OR {_NOW} < stop_ts)), FALSE) AS running,
+       max(CASE WHEN start_ts <= {_NOW} AND (stop_ts IS NULL OR {_NOW} < stop_ts) THEN start_ts END) AS since
+FROM {_SESSIONS} GROUP BY ALL
+"""
+
+#: Sessions, machines and seconds per starter.
+UPTIME_BY_USER_SQL = f"""
+SELECT start_by, count(*) AS sessions, count(DISTINCT ({_MACHINE})) AS machines, sum(uptime_sec) AS total_sec
+FROM {_SESSIONS} GROUP BY ALL
+"""
+
+#: Starts per machine and start date.
+RESTARTS_PER_DAY_SQL = f"""
+SELECT project_id, instance_id, instance_name, CAST(start_ts AS DATE) AS dt, count(*) AS starts,
+       count(stop_ts) AS closed, sum(uptime_sec) AS uptime_sec
+FROM {_SESSIONS} GROUP BY ALL
+"""
+
+#: Sessions stopped by another user.
+STOP_BY_OTHER_USER_SQL = f"""
+SELECT project_id, instance_id, instance_name, start_ts, start_by, stop_by, uptime_sec
+FROM {_SESSIONS} WHERE start_by <> stop_by
+"""
+
+#: Gaps between a stop and the machine's next start.
+DOWNTIME_GAPS_SQL = f"""
+SELECT project_id, instance_id, instance_name, stop_ts, next_start_ts,
+       date_sub('second', stop_ts, next_start_ts) AS gap_sec
+FROM (SELECT *, lead(start_ts) OVER (PARTITION BY {_MACHINE} ORDER BY start_ts) AS next_start_ts FROM {_SESSIONS})
+WHERE stop_ts IS NOT NULL AND next_start_ts IS NOT NULL
+"""
+
+#: The hundred longest sessions.
+LONGEST_SESSIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY uptime_sec DESC, start_ts ASC NULLS FIRST, project_id ASC NULLS FIRST,
+                               instance_id ASC NULLS FIRST, instance_name ASC NULLS FIRST) AS INTEGER) AS rank,
+       project_id, instance_id, instance_name, start_ts, stop_ts, start_by, uptime_sec
+FROM {_SESSIONS}
+QUALIFY rank <= 100
+"""
+
+#: Ten machines with the most running time per project.
+TOP_INSTANCES_BY_UPTIME_SQL = f"""
+SELECT project_id, CAST(rank AS INTEGER) AS rank, instance_id, instance_name,
+       instance_name || ':' || substr(instance_id, 1, 6) AS instance, total_sec
+FROM (SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY total_sec DESC,
+                                   instance_id ASC NULLS LAST, instance_name ASC NULLS LAST) AS rank
+      FROM (SELECT {_MACHINE}, sum(uptime_sec) AS total_sec FROM {_SESSIONS} GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+#: Sessions per project and length bucket.
+SESSION_LENGTH_HISTOGRAM_SQL = f"""
+SELECT project_id,
+       CASE WHEN uptime_sec < 0 THEN 'negative' WHEN uptime_sec < 60 THEN '<1m' WHEN uptime_sec < 3600 THEN '<1h'
+            WHEN uptime_sec < 86400 THEN '<1d' WHEN uptime_sec < 604800 THEN '<7d' ELSE '>=7d' END AS bucket,
+       count(*) AS sessions, count(*) FILTER (WHERE stop_ts IS NULL) AS open
+FROM {_SESSIONS} GROUP BY ALL
+"""
+
+#: Labels naming two or more machines.
+LABEL_COLLISIONS_SQL = f"""
+SELECT instance, count(DISTINCT ({_MACHINE})) AS machines FROM {_SESSIONS}
+WHERE instance IS NOT NULL GROUP BY ALL HAVING count(DISTINCT ({_MACHINE})) >= 2
+"""
+
+_PER_MACHINE = f"""
+SELECT {_MACHINE}, count(*) AS sessions, sum(uptime_sec) AS uptime_sec, max(start_ts) AS last_start_ts,
+       max(stop_ts) AS last_stop_ts, bool_or(stop_ts IS NULL) AS has_open
+FROM {_SESSIONS} GROUP BY ALL
+"""
+
+#: Machines never deleted and idle for 30 days.
+IDLE_INSTANCES_SQL = f"""
+SELECT l.project_id, l.instance_id, l.instance_name, p.last_start_ts, p.last_stop_ts
+FROM ({INSTANCE_LIFECYCLE_SQL}) l LEFT JOIN ({_PER_MACHINE}) p
+  ON l.project_id IS NOT DISTINCT FROM p.project_id AND l.instance_id IS NOT DISTINCT FROM p.instance_id
+ AND l.instance_name IS NOT DISTINCT FROM p.instance_name
+WHERE l.delete_ts IS NULL AND NOT coalesce(p.has_open, FALSE)
+  AND (p.last_start_ts IS NULL OR p.last_start_ts <= {_NOW} - INTERVAL 30 DAY)
+"""
+
+#: Lifetime next to running time for created and deleted machines.
+INSTANCE_LIFETIME_SQL = f"""
+SELECT l.project_id, l.instance_id, l.instance_name, l.insert_ts, l.delete_ts,
+       date_sub('second', l.insert_ts, l.delete_ts) AS lifetime_sec,
+       CAST(coalesce(p.uptime_sec, 0) AS BIGINT) AS uptime_sec, coalesce(p.sessions, 0) AS sessions
+FROM ({INSTANCE_LIFECYCLE_SQL}) l LEFT JOIN ({_PER_MACHINE}) p
+  ON l.project_id IS NOT DISTINCT FROM p.project_id AND l.instance_id IS NOT DISTINCT FROM p.instance_id
+ AND l.instance_name IS NOT DISTINCT FROM p.instance_name
+WHERE l.insert_ts IS NOT NULL AND l.delete_ts IS NOT NULL
+"""
+
+#: Starts followed by an unknown verb.
+ERASED_SESSIONS_SQL = f"""
+SELECT project_id, instance_id, instance_name, ts AS start_ts, username AS start_by, next_event, next_ts
+FROM {_COLLAPSED} WHERE action = 'start' AND next_action = 'OTHER'
+"""
+
+#: Stops that close nothing.
+ORPHAN_STOPS_SQL = f"""
+SELECT project_id, instance_id, instance_name, ts, username, event
+FROM (SELECT *, lag(action) OVER (PARTITION BY {_MACHINE} ORDER BY seq) AS prev_kept FROM {_COLLAPSED})
+WHERE action = 'stop' AND (prev_kept IS NULL OR prev_kept <> 'start')
+"""
+
+#: Inventory of machines.
+MACHINE_FIRST_LAST_SEEN_SQL = f"""
+SELECT {_MACHINE}, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,
+       arg_max_null(event, (ts, verb_rank, event IS NOT NULL, event, username IS NOT NULL, username)) AS last_event
+FROM (SELECT *, CASE event WHEN 'insert' THEN 0 WHEN 'start' THEN 1 WHEN 'stop' THEN 2
+                           WHEN 'delete' THEN 3 ELSE 4 END AS verb_rank FROM {_EVENTS})
+GROUP BY ALL
+"""
+
+#: Operations per user and verb.
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT username, event, count(*) AS operations, count(DISTINCT ({_MACHINE})) AS machines,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM {_EVENTS} GROUP BY ALL
+"""
+
+#: Operations by project, ISO weekday and local hour.
+OPERATIONS_HEATMAP_SQL = f"""
+SELECT project_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS operations, count(DISTINCT username) AS users
+FROM {_EVENTS} GROUP BY ALL
+"""
+
+#: Operations per project, day and verb.
+PROJECT_VERB_DAILY_SQL = f"""
+SELECT project_id, CAST(ts AS DATE) AS dt, event, count(*) AS operations FROM {_EVENTS} GROUP BY ALL
+"""
+
+#: Events by missing key parts.
+NULL_KEY_EVENTS_SQL = f"""
+SELECT project_id IS NULL AS project_null, instance_id IS NULL AS instance_id_null,
+       instance_name IS NULL AS name_null, count(*) AS events
+FROM {_EVENTS} GROUP BY ALL
+"""
+
+#: Unknown verbs with their event and machine counts.
+UNKNOWN_VERB_CENSUS_SQL = f"""
+SELECT event, count(*) AS events, count(DISTINCT ({_MACHINE})) AS machines
+FROM {_EVENTS}
+WHERE event IS NULL OR event NOT IN ('start', 'insert', 'stop', 'delete', 'setMetadata')
+GROUP BY ALL
+"""
+
+#: Ids seen under several names.
+RENAMED_INSTANCES_SQL = f"""
+SELECT project_id, instance_id, list_sort(list(DISTINCT instance_name)) AS names,
+       count(DISTINCT instance_name) AS name_count
+FROM {_EVENTS}
+WHERE project_id IS NOT NULL AND instance_id IS NOT NULL AND instance_name IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT instance_name) >= 2
+"""
