@@ -109,3 +109,31 @@ def neighbours_in_one_window(
         summary = df.groupBy(key).agg(*key_max)
         out = out.join(summary, key, "left")
     return out
+
+
+def running_total(
+    df: DataFrame,
+    key: str,
+    bucket: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Cumulative sum of ``value`` along each ``key``'s order, up to and including each row.
+
+    Computed per (key, bucket) and shifted by the totals of earlier buckets,
+    so a key with very many rows is spread over many tasks.  ``order`` must
+    break all ties within a key.
+    """
+    w = (Window.partitionBy(key, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = df.withColumn("__rt_local", F.sum(value).over(w))
+    totals = df.groupBy(key, bucket).agg(F.sum(value).alias("__rt_total"))
+    sw = (Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(key, bucket, F.coalesce(F.sum("__rt_total").over(sw), F.lit(0)).alias("__rt_off"))
+    return (
+        rows.join(offsets, [key, bucket], "left")
+        .withColumn(name, F.col("__rt_local") + F.col("__rt_off"))
+        .drop("__rt_local", "__rt_off")
+    )

@@ -372,3 +372,150 @@ FROM {_EVENTS}
 WHERE project_id IS NOT NULL AND instance_id IS NOT NULL AND instance_name IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT instance_name) >= 2
 """
+
+_ALL_TRACED = TRACED_EVENTS_SQL.replace(f' AND "timestamp" <= {_AS_OF}', "")
+
+#: Every record of both logs with its number of copies.
+DEDUPE_LOG_RECORDS_SQL = """
+SELECT log, log_name, insert_id, ts, count(*) AS copies FROM (
+  SELECT 'audit' AS log, logName AS log_name, insertId AS insert_id, "timestamp" AS ts FROM audit_log
+  UNION ALL
+  SELECT 'activity', logName, insertId, "timestamp" FROM activity_log)
+GROUP BY ALL
+"""
+
+#: Completed records that cannot be placed, with the first failing check.
+QUARANTINE_LOG_RECORDS_SQL = f"""
+SELECT log, insert_id, raw_ts AS ts,
+       CASE WHEN project_id IS NULL THEN 'no_project' WHEN instance_id IS NULL THEN 'no_instance_id'
+            WHEN instance_name IS NULL THEN 'no_name' WHEN event IS NULL THEN 'no_verb'
+            WHEN username IS NULL OR trim(username, ' ') = '' THEN 'no_user' END AS reason
+FROM ({_ALL_TRACED})
+WHERE reason IS NOT NULL
+"""
+
+#: Rows, late rows and largest lag per log and UTC day.
+LOG_DELIVERY_LAG_SQL = """
+SELECT log, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(receiveTimestamp) - epoch_us("timestamp") > 3600000000) AS late_rows,
+       max(epoch_us(receiveTimestamp) - epoch_us("timestamp")) / 1000000.0 AS max_lag_sec
+FROM (SELECT 'audit' AS log, "timestamp", receiveTimestamp FROM audit_log
+      UNION ALL SELECT 'activity', "timestamp", receiveTimestamp FROM activity_log)
+GROUP BY ALL
+"""
+
+#: Operations matched across the two logs.
+LOG_RECONCILIATION_SQL = """
+SELECT operation_id, sum(a) AS audit_rows, sum(b) AS activity_rows, bool_or(ad) AS audit_done,
+       bool_or(bd) AS activity_done
+FROM (SELECT operation.id AS operation_id, 1 AS a, 0 AS b, coalesce(operation."last", FALSE) AS ad, FALSE AS bd
+      FROM audit_log WHERE operation.id IS NOT NULL
+      UNION ALL
+      SELECT jsonPayload.operation.id, 0, 1, FALSE, coalesce(jsonPayload.event_type = 'GCE_OPERATION_DONE', FALSE)
+      FROM activity_log WHERE jsonPayload.operation.id IS NOT NULL)
+GROUP BY ALL
+"""
+
+#: First-to-last audit record time of each operation.
+OPERATION_DURATIONS_SQL = """
+SELECT operation_id, method_name, first_ts, last_ts,
+       (epoch_us(last_ts) - epoch_us(first_ts)) / 1000000.0 AS duration_sec
+FROM (SELECT operation.id AS operation_id,
+             min("timestamp") FILTER (WHERE operation."first") AS first_ts,
+             min("timestamp") FILTER (WHERE operation."last") AS last_ts,
+             max(protopayload_auditlog.methodName) AS method_name
+      FROM audit_log WHERE operation.id IS NOT NULL GROUP BY ALL)
+WHERE first_ts IS NOT NULL AND last_ts IS NOT NULL
+"""
+
+#: Completed records with a non-zero error code.
+FAILED_OPERATIONS_SQL = f"""
+SELECT DISTINCT log, insert_id, raw_ts AS ts, project_id, instance_id, event, error_code AS code
+FROM ({_ALL_TRACED})
+WHERE error_code IS NOT NULL AND error_code <> 0
+"""
+
+_PERIODS = f"(SELECT *, coalesce(stop_ts, {_NOW}) AS end_ts FROM {_SESSIONS})"
+
+
+def _slot_overlap(slot: str) -> str:
+    return f"""
+SELECT project_id, instance_id, instance_name, s AS slot_start,
+       epoch_us(least(end_ts, s + INTERVAL 1 {slot})) - epoch_us(greatest(start_ts, s)) AS us
+FROM (SELECT *, unnest(generate_series(date_trunc('{slot}', start_ts),
+                                       date_trunc('{slot}', end_ts - INTERVAL 1 MICROSECOND),
+                                       INTERVAL 1 {slot})) AS s
+      FROM {_PERIODS} WHERE end_ts > start_ts)
+"""
+
+
+#: Seconds each machine ran in each local clock hour.
+HOURLY_UPTIME_SQL = f"""
+SELECT project_id, instance_id, instance_name, slot_start AS hour, sum(us) / 1000000.0 AS running_sec
+FROM ({_slot_overlap('HOUR')}) GROUP BY ALL HAVING sum(us) > 0
+"""
+
+#: Sessions running at each hour mark, per project.
+HOURLY_RUNNING_COUNT_SQL = f"""
+SELECT project_id, h AS hour, count(*) AS running
+FROM (SELECT project_id,
+             unnest(generate_series(date_trunc('hour', start_ts - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR,
+                                    CASE WHEN stop_ts IS NULL THEN date_trunc('hour', end_ts)
+                                         ELSE date_trunc('hour', end_ts - INTERVAL 1 MICROSECOND) END,
+                                    INTERVAL 1 HOUR)) AS h
+      FROM {_PERIODS})
+GROUP BY ALL
+"""
+
+#: Most sessions of a project running at one instant, and the first such instant.
+PEAK_CONCURRENCY_SQL = f"""
+WITH p AS (SELECT * FROM {_PERIODS}
+           WHERE (stop_ts IS NOT NULL AND stop_ts > start_ts) OR (stop_ts IS NULL AND start_ts <= end_ts)),
+c AS (SELECT a.project_id, a.start_ts AS t, count(*) AS n
+      FROM (SELECT DISTINCT project_id, start_ts FROM p) a JOIN p b
+        ON a.project_id IS NOT DISTINCT FROM b.project_id AND b.start_ts <= a.start_ts
+       AND (a.start_ts < b.end_ts OR (b.stop_ts IS NULL AND a.start_ts <= b.end_ts))
+      GROUP BY ALL)
+SELECT project_id, max(n) AS peak, arg_max(t, (n, -epoch_us(t))) AS peak_at FROM c GROUP BY ALL
+"""
+
+#: Overlapping session pairs of one machine.
+SESSION_OVERLAP_CHECK_SQL = f"""
+SELECT a.project_id, a.instance_id, a.instance_name, a.start_ts AS start_a, b.start_ts AS start_b
+FROM {_PERIODS} a JOIN {_PERIODS} b
+  ON a.project_id IS NOT DISTINCT FROM b.project_id AND a.instance_id IS NOT DISTINCT FROM b.instance_id
+ AND a.instance_name IS NOT DISTINCT FROM b.instance_name
+WHERE a.end_ts > a.start_ts AND b.end_ts > b.start_ts AND a.start_ts < b.start_ts AND b.start_ts < a.end_ts
+"""
+
+_UTC_PERIODS = _PERIODS.replace("America/Los_Angeles", "UTC")
+
+#: Real running seconds per machine and UTC day, sessions built on UTC time.
+DAILY_UPTIME_UTC_SQL = f"""
+SELECT project_id, instance_id, instance_name, CAST(slot_start AS DATE) AS day, sum(us) / 1000000.0 AS running_sec
+FROM ({_slot_overlap('DAY').replace(_PERIODS, _UTC_PERIODS)}) GROUP BY ALL HAVING sum(us) > 0
+"""
+
+#: Exact distinct non-NULL users per project and month.
+EXACT_DISTINCT_USERS_SQL = f"""
+SELECT project_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT username) AS users
+FROM {_EVENTS} GROUP BY ALL
+"""
+
+#: Exact distinct machines per project and local day.
+EXACT_DAILY_ACTIVE_MACHINES_SQL = f"""
+SELECT project_id, CAST(ts AS DATE) AS dt, count(DISTINCT ({_MACHINE})) AS machines FROM {_EVENTS} GROUP BY ALL
+"""
+
+#: Every project's session lengths in ascending order with their ranks.
+RANKED_SESSION_LENGTHS_SQL = f"""
+SELECT project_id, uptime_sec, row_number() OVER (PARTITION BY project_id ORDER BY uptime_sec) AS rnk,
+       count(*) OVER (PARTITION BY project_id) AS n
+FROM {_SESSIONS}
+"""
+
+#: Exact share of each starter in its project's sessions.
+STARTER_SHARES_SQL = f"""
+SELECT project_id, start_by, n / sum(n) OVER (PARTITION BY project_id) AS share
+FROM (SELECT project_id, start_by, count(*) AS n FROM {_SESSIONS} GROUP BY ALL)
+"""
