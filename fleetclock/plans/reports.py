@@ -54,3 +54,50 @@ def collapsed_event_history(spark: SparkSession, tables_dir: str,
 def instance_lifecycle(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Creator, deleter and their times per machine, as the session report attributes them."""
     return session_ops.lifecycle(Run.start(spark, tables_dir, as_of).collapsed())
+
+
+#: An example over the views: projects whose machines run longer than the fleet average.
+LONG_RUNNING_PROJECTS_SQL = """
+WITH per_machine AS (
+  SELECT project_id, instance_id, instance_name, count(*) AS sessions, sum(uptime_sec) AS uptime_sec
+  FROM session_audit
+  GROUP BY project_id, instance_id, instance_name
+)
+SELECT project_id, count(*) AS machines, sum(sessions) AS sessions, sum(uptime_sec) AS uptime_sec
+FROM per_machine
+WHERE uptime_sec > (SELECT avg(uptime_sec) FROM per_machine)
+GROUP BY project_id
+"""
+
+
+def register_views(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> list[str]:
+    """Name the inputs and reports as temporary views for SQL text.
+
+    Views: ``audit_log``, ``activity_log``, ``bucket_events``, ``load_jobs``,
+    ``normalized_events``, ``session_audit`` and ``daily_uptime``.  The
+    reports are plans, computed when a query reads them.
+    """
+    from fleetclock.operators import daily as daily_ops
+
+    run = Run.start(spark, tables_dir, as_of)
+    audit, activity = run.raw_logs()
+    sessions = run.sessions()
+    views = {
+        "audit_log": audit,
+        "activity_log": activity,
+        "bucket_events": log_sources.read_bucket_events(spark, run.table(log_sources.BUCKET_EVENTS)),
+        "load_jobs": log_sources.read_load_jobs(spark, run.table(log_sources.LOAD_JOBS)),
+        "normalized_events": run.events(),
+        "session_audit": sessions,
+        "daily_uptime": daily_ops.daily_uptime(sessions, run.now),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+def sql_over_views(spark: SparkSession, tables_dir: str, query: str = LONG_RUNNING_PROJECTS_SQL,
+                   as_of: datetime | str | None = None) -> DataFrame:
+    """Run caller-supplied Spark SQL (CTEs and subqueries allowed) over the named views."""
+    register_views(spark, tables_dir, as_of)
+    return spark.sql(query)
