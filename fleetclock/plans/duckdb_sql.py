@@ -519,3 +519,23 @@ STARTER_SHARES_SQL = f"""
 SELECT project_id, start_by, n / sum(n) OVER (PARTITION BY project_id) AS share
 FROM (SELECT project_id, start_by, count(*) AS n FROM {_SESSIONS} GROUP BY ALL)
 """
+
+#: What the publisher does with each notification.
+ARRIVAL_AUDIT_SQL = """
+WITH n AS (SELECT DISTINCT ON (event_id) event_id, event_type, name, generation FROM bucket_events),
+o AS (
+  SELECT *, CASE WHEN event_type <> 'OBJECT_FINALIZE' THEN 'ignored_type'
+                 WHEN NOT ends_with(name, '.csv') THEN 'ignored_name' ELSE 'published' END AS outcome
+  FROM n
+),
+t AS (
+  SELECT *, CASE WHEN outcome = 'published'
+                 THEN left(string_split(name, '/')[-1], length(string_split(name, '/')[-1]) - 4) END AS table_name
+  FROM o
+)
+SELECT event_id, name, outcome, table_name,
+       CASE WHEN outcome = 'published' THEN coalesce(
+         max(generation) FILTER (WHERE outcome = 'published') OVER (PARTITION BY table_name) > generation, FALSE)
+       END AS superseded
+FROM t
+"""
