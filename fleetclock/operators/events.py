@@ -64,6 +64,11 @@ def normalize_audit(audit: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         F.col("insertId").alias("insert_id"),
         F.col("timestamp").alias("raw_ts"),
         p["status"]["code"].alias("error_code"),
+        F.col("receiveTimestamp").alias("received"),
+        F.coalesce(
+            (F.col("resource.type") == F.lit(MACHINE_RESOURCE_TYPE)) & (F.col("operation.last") == F.lit(True)),
+            F.lit(False),
+        ).alias("completed"),
     )
 
 
@@ -81,6 +86,8 @@ def normalize_activity(activity: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
         F.col("insertId").alias("insert_id"),
         F.col("timestamp").alias("raw_ts"),
         j["error"]["code"].alias("error_code"),
+        F.col("receiveTimestamp").alias("received"),
+        F.coalesce(j["event_type"] == F.lit(OPERATION_DONE), F.lit(False)).alias("completed"),
     )
 
 
@@ -92,6 +99,14 @@ def traced_events(audit: DataFrame, activity: DataFrame, as_of: datetime | None
     return a.unionByName(b)
 
 
+def events_with_status(audit: DataFrame, activity: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Every record of both logs as an event; ``completed`` tells whether it counts.
+
+    Used where incomplete records still matter, e.g. to track the latest receipt time.
+    """
+    return normalize_audit(audit, zone).unionByName(normalize_activity(activity, zone))
+
+
 def normalized_events(audit: DataFrame, activity: DataFrame, as_of: datetime | None = None,
                       zone: str = LOCAL_ZONE) -> DataFrame:
     """One event per completed record: machine, user, local wall-clock time and verb."""

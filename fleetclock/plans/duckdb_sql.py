@@ -539,3 +539,12 @@ SELECT event_id, name, outcome, table_name,
        END AS superseded
 FROM t
 """
+
+#: Completed operations per UTC hour, project and verb, with no as_of cut.
+HOURLY_OPERATION_COUNTS_SQL = f"""
+SELECT date_trunc('hour', raw_ts) AS window_start, project_id, event, count(*) AS operations
+FROM ({_ALL_TRACED}) GROUP BY ALL
+"""
+
+#: One row per distinct record of either log.
+DISTINCT_LOG_RECORDS_SQL = f"SELECT log, log_name, insert_id, ts FROM ({DEDUPE_LOG_RECORDS_SQL})"

@@ -25,6 +25,9 @@ def duckdb_connection(tables_dir: str, as_of: datetime | None = None) -> duckdb.
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        elif any(f.startswith(name + "_") for f in os.listdir(tables_dir)):
+            pattern = os.path.join(tables_dir, f"{name}_*.parquet")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
     if as_of is not None:
         con.execute(f"SET VARIABLE as_of = TIMESTAMPTZ '{as_of.isoformat()}'")
     return con
