@@ -548,3 +548,12 @@ FROM ({_ALL_TRACED}) GROUP BY ALL
 
 #: One row per distinct record of either log.
 DISTINCT_LOG_RECORDS_SQL = f"SELECT log, log_name, insert_id, ts FROM ({DEDUPE_LOG_RECORDS_SQL})"
+
+_LATEST_RECEIPT = """(SELECT max(r) FROM (SELECT max(receiveTimestamp) AS r FROM audit_log
+                                   UNION ALL SELECT max(receiveTimestamp) FROM activity_log))"""
+
+#: The session report at the latest receive time of any log row.
+SESSIONS_AT_LATEST_RECEIPT_SQL = SESSION_AUDIT_SQL.replace(_AS_OF, _LATEST_RECEIPT)
+
+#: The daily report at the latest receive time of any log row.
+DAILY_AT_LATEST_RECEIPT_SQL = DAILY_UPTIME_SQL.replace(_AS_OF, _LATEST_RECEIPT)
