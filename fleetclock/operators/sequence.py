@@ -15,7 +15,7 @@ partitioning of the window for the join back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def neighbours(
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
     position: str | None = None,
-    key_max: Sequence[Column] = (),
+    key_max: Mapping[str, Column] | None = None,
     prefix: str = "",
 ) -> DataFrame:
     """Attach neighbour values within each ``key``'s sequence.
@@ -38,51 +38,52 @@ def neighbours(
     be non-decreasing along that order.  Adds ``{prefix}prev_<c>`` for each
     column in ``prev`` (value in the preceding row), ``{prefix}next_<c>`` for
     each in ``nxt`` (value in the following row), ``position`` (1-based rank in
-    the whole sequence) when named, and one column per aliased aggregate in
-    ``key_max`` holding its maximum over the whole key.  Rows tied on the
-    whole order must agree on the neighbour columns.
+    the whole sequence) when named, and one column per entry of ``key_max``
+    (name -> aggregate) holding its maximum over the whole key.
+
+    The per-bucket summary is read off the windowed rows themselves (first
+    and last row of each bucket), so the input is scanned and shuffled once
+    and both branches reuse that exchange.
     """
-    w = Window.partitionBy(key, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    rows = df
     tmp = "__nb_"
+    w = Window.partitionBy(key, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    whole_bucket = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = [F.row_number().over(w).alias(tmp + "rn")]
     if prev:
-        rows = rows.withColumn(tmp + "p", F.lag(F.struct(*prev)).over(w))
+        cols.append(F.lag(F.struct(*prev)).over(w).alias(tmp + "p"))
+        cols.append(F.last(F.struct(*prev)).over(whole_bucket).alias(tmp + "last"))
     if nxt:
-        rows = rows.withColumn(tmp + "n", F.lead(F.struct(*nxt)).over(w))
+        cols.append(F.lead(F.struct(*nxt)).over(w).alias(tmp + "n"))
+        cols.append(F.first(F.struct(*nxt)).over(whole_bucket).alias(tmp + "first"))
     if position:
-        rows = rows.withColumn(tmp + "rn", F.row_number().over(w))
-
-    sort_key = F.struct(*order)
-    aggs = [F.count(F.lit(1)).alias(tmp + "cnt")]
-    if prev:
-        aggs.append(F.max_by(F.struct(*prev), sort_key).alias(tmp + "last"))
-    if nxt:
-        aggs.append(F.min_by(F.struct(*nxt), sort_key).alias(tmp + "first"))
-    aggs.extend(key_max)
-    summary = df.groupBy(key, bucket).agg(*aggs)
+        cols.append(F.count(F.lit(1)).over(whole_bucket).alias(tmp + "cnt"))
+    key_max = dict(key_max or {})
+    for name, agg in key_max.items():
+        cols.append(agg.over(whole_bucket).alias(tmp + "max_" + name))
+    rows = df.select("*", *cols)
 
     sw = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first())
-    whole = Window.partitionBy(key)
-    cols = [F.col(key), F.col(bucket)]
+    whole_key = Window.partitionBy(key)
+    scols = [F.col(key), F.col(bucket)]
     if prev:
-        cols.append(F.lag(tmp + "last").over(sw).alias(tmp + "bp"))
+        scols.append(F.lag(tmp + "last").over(sw).alias(tmp + "bp"))
     if nxt:
-        cols.append(F.lead(tmp + "first").over(sw).alias(tmp + "bn"))
+        scols.append(F.lead(tmp + "first").over(sw).alias(tmp + "bn"))
     if position:
         before = F.sum(tmp + "cnt").over(sw.rowsBetween(Window.unboundedPreceding, -1))
-        cols.append(F.coalesce(before, F.lit(0)).alias(tmp + "off"))
-    extra = [c for c in summary.columns if c not in (key, bucket) and not c.startswith(tmp)]
-    cols.extend(F.max(c).over(whole).alias(c) for c in extra)
-    summary = summary.select(*cols)
+        scols.append(F.coalesce(before, F.lit(0)).alias(tmp + "off"))
+    scols.extend(F.max(tmp + "max_" + n).over(whole_key).alias(tmp + "key_" + n) for n in key_max)
+    summary = rows.where(F.col(tmp + "rn") == 1).select(*scols)
 
-    joined = rows.join(summary, [key, bucket], "left")
-    out = joined
+    out = rows.join(summary, [key, bucket], "left")
     for c in prev:
         out = out.withColumn(f"{prefix}prev_{c}", F.coalesce(F.col(tmp + "p"), F.col(tmp + "bp"))[c])
     for c in nxt:
         out = out.withColumn(f"{prefix}next_{c}", F.coalesce(F.col(tmp + "n"), F.col(tmp + "bn"))[c])
     if position:
         out = out.withColumn(position, (F.col(tmp + "rn") + F.col(tmp + "off")).cast("long"))
+    for n in key_max:
+        out = out.withColumn(n, F.col(tmp + "key_" + n))
     return out.drop(*[c for c in out.columns if c.startswith(tmp)])
 
 
@@ -93,7 +94,7 @@ def neighbours_in_one_window(
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
     position: str | None = None,
-    key_max: Sequence[Column] = (),
+    key_max: Mapping[str, Column] | None = None,
     prefix: str = "",
 ) -> DataFrame:
     """The same result from one window per key; a plain reference for tests."""
@@ -106,7 +107,7 @@ def neighbours_in_one_window(
     if position:
         out = out.withColumn(position, F.row_number().over(w).cast("long"))
     if key_max:
-        summary = df.groupBy(key).agg(*key_max)
+        summary = df.groupBy(key).agg(*[agg.alias(n) for n, agg in key_max.items()])
         out = out.join(summary, key, "left")
     return out
 

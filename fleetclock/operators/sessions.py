@@ -35,15 +35,26 @@ HISTORY_COLUMNS = (
 )
 
 
-def _lifecycle_maxima() -> list[Column]:
+def _lifecycle_maxima() -> dict[str, Column]:
+    """Creator and deleter, each field a separate maximum over the machine's rows."""
     is_insert = F.col("event") == F.lit("insert")
     is_delete = F.col("event") == F.lit("delete")
-    return [
-        F.max(F.when(is_insert, F.col("username"))).alias("insert_by"),
-        F.max(F.when(is_insert, F.col("ts"))).alias("insert_ts"),
-        F.max(F.when(is_delete, F.col("username"))).alias("delete_by"),
-        F.max(F.when(is_delete, F.col("ts"))).alias("delete_ts"),
-    ]
+    return {
+        "insert_by": F.max(F.when(is_insert, F.col("username"))),
+        "insert_ts": F.max(F.when(is_insert, F.col("ts"))),
+        "delete_by": F.max(F.when(is_delete, F.col("username"))),
+        "delete_ts": F.max(F.when(is_delete, F.col("ts"))),
+    }
+
+
+def sequenced(df: DataFrame, key: str, bucket: str, order: tuple[str, ...]) -> DataFrame:
+    """``df`` hash-partitioned by (key, bucket), sorted along ``order``, and checkpointed.
+
+    Both the per-bucket windows and their summaries read this one copy; the
+    checkpoint keeps its partitioning and order, so neither needs another
+    shuffle or sort, and it cuts the lineage in the cluster's shared folder.
+    """
+    return df.repartition(key, bucket).sortWithinPartitions(key, bucket, *order).checkpoint()
 
 
 def collapsed_events(events: DataFrame, bucket_hours: int = 1) -> DataFrame:
@@ -59,13 +70,14 @@ def collapsed_events(events: DataFrame, bucket_hours: int = 1) -> DataFrame:
         .withColumn("machine", machine_key())
         .withColumn("bucket", hour_bucket("ts", bucket_hours))
     )
+    ev = sequenced(ev, "machine", "bucket", EVENT_ORDER)
     with_prev = neighbours(ev, "machine", "bucket", EVENT_ORDER, prev=["action"])
     keep = (
         F.col("prev_action").isNull()
         | (F.col("action") != F.col("prev_action"))
         | F.coalesce(F.col("event").isin("insert", "delete"), F.lit(False))
     )
-    kept = with_prev.where(keep)
+    kept = sequenced(with_prev.where(keep), "machine", "bucket", EVENT_ORDER)
     return neighbours(
         kept, "machine", "bucket", EVENT_ORDER,
         nxt=["username", "ts", "action", "event"], position="seq", key_max=_lifecycle_maxima(),
@@ -113,6 +125,6 @@ def lifecycle(collapsed: DataFrame) -> DataFrame:
     """One row per machine: creator, deleter and their times, and kept-event count."""
     return (
         collapsed.groupBy(*MACHINE_COLUMNS)
-        .agg(*_lifecycle_maxima(), F.count(F.lit(1)).alias("events"))
+        .agg(*[agg.alias(n) for n, agg in _lifecycle_maxima().items()], F.count(F.lit(1)).alias("events"))
         .select(*MACHINE_COLUMNS, "insert_by", "insert_ts", "delete_by", "delete_ts", "events")
     )

@@ -36,12 +36,16 @@ def read_audit_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.schema(AUDIT_LOG_SCHEMA).format(fmt).load(path)
 
 
-def read_activity_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_activity_log(spark: SparkSession, path: str, fmt: str = "parquet",
+                      shard_from_file_name: bool = False) -> DataFrame:
     """All activity-log shards under ``path`` (a folder, file or glob) as one relation.
 
-    Shards written without a ``shard`` column get it from their file name.
+    With ``shard_from_file_name``, shards written without a ``shard`` column
+    take it from the ``YYYYMMDD`` in their file name.
     """
     df = spark.read.schema(ACTIVITY_LOG_SCHEMA).format(fmt).load(path)
+    if not shard_from_file_name:
+        return df
     from_name = F.nullif(F.regexp_extract(F.col("_metadata.file_name"), r"(\d{8})", 1), F.lit(""))
     return df.withColumn("shard", F.coalesce(F.col("shard"), from_name))
 
