@@ -20,6 +20,7 @@ from fleetclock.operators import events as event_ops
 from fleetclock.operators import sessions as session_ops
 from fleetclock.session import apply_settings, resolve_as_of, run_dir
 from fleetclock.sources import logs as log_sources
+from fleetclock.sources.tables import rebalanced
 
 
 @dataclass
@@ -79,9 +80,10 @@ class Run:
     def store(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a table of this run, replacing it, and read it back."""
         target = self.path(name)
-        writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = rebalanced(df, *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(target)
         return self.spark.read.parquet(target)
 

@@ -57,6 +57,15 @@ def day_of(column: str, dtype) -> Column:
     return F.to_date(column)
 
 
+def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a day that holds very
+    many rows and merge small ones, so each partition gets few, full files.
+    """
+    return df.hint("rebalance", *columns)
+
+
 class TableStore:
     """Tables stored under ``root``."""
 
@@ -120,7 +129,7 @@ class TableStore:
 
         if one_day is not None:
             return self.write_day(staged, table, one_day, day_column, overwrite)
-        staged.write.mode(mode).partitionBy(day_column).parquet(path)
+        rebalanced(staged, day_column).write.mode(mode).partitionBy(day_column).parquet(path)
         return self.read(table)
 
     def write_day(self, df: DataFrame, table: str, day: date, day_column: str = "dt",
@@ -143,7 +152,9 @@ class TableStore:
         if os.path.normpath(src) == os.path.normpath(dst):
             raise WriteRefused("source and destination are the same table")
         parts = partition_columns(self.spark, src)
-        writer = self.spark.read.parquet(src).write.mode("overwrite" if overwrite else "append")
+        source_df = self.spark.read.parquet(src)
+        writer = (rebalanced(source_df, *parts) if parts else source_df).write.mode(
+            "overwrite" if overwrite else "append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(dst)
