@@ -52,15 +52,21 @@ def session_days(sessions: DataFrame, now: Column) -> DataFrame:
 
 
 def daily_uptime(sessions: DataFrame, now: Column) -> DataFrame:
-    """Hours each machine ran on each local date; no rounding, no zero fill."""
-    return (
-        session_days(sessions, now)
-        .groupBy(*MACHINE_COLUMNS, "dt")
-        .agg(F.sum("seconds").alias("seconds"))
-        .select(
-            *MACHINE_COLUMNS,
-            instance_label().alias("instance"),
-            "dt",
-            (F.col("seconds") / F.lit(60) / F.lit(60)).alias("uptime_hr"),
-        )
+    """Hours each machine ran on each local date; no rounding, no zero fill.
+
+    A machine's sessions never overlap, so a day strictly inside a session
+    belongs to that session alone and is a full 86400 seconds.  Only the
+    first and last day of each session can meet another session's edge;
+    just those rows are summed per (machine, day), and the inner days skip
+    the shuffle.
+    """
+    days = session_days(sessions, now)
+    edge = (F.col("dt") == F.to_date("start_ts")) | (F.col("dt") == F.coalesce(F.to_date("stop_ts"), now.cast("date")))
+    edges = days.where(edge).groupBy(*MACHINE_COLUMNS, "dt").agg(F.sum("seconds").alias("seconds"))
+    inner = days.where(~edge).select(*MACHINE_COLUMNS, "dt", "seconds")
+    return edges.unionByName(inner).select(
+        *MACHINE_COLUMNS,
+        instance_label().alias("instance"),
+        "dt",
+        (F.col("seconds") / F.lit(60) / F.lit(60)).alias("uptime_hr"),
     )
