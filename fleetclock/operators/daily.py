@@ -51,6 +51,27 @@ def session_days(sessions: DataFrame, now: Column) -> DataFrame:
     return exploded.select(*MACHINE_COLUMNS, "start_ts", "stop_ts", "dt", seconds.cast("long").alias("seconds"))
 
 
+def session_day_detail(sessions: DataFrame, now: Column) -> DataFrame:
+    """Every session and covered date with its numbers from both ends and the seconds rules.
+
+    ``day_from_start`` and ``day_from_end`` are 1 on the first and last day;
+    they come from date arithmetic, since a session covers consecutive dates.
+    """
+    today = now.cast("date")
+    d0 = F.to_date("start_ts")
+    d1 = F.coalesce(F.to_date("stop_ts"), today)
+    first_sec = seconds_between("start_ts", midnight(F.date_add(d0, 1)))
+    last_sec = F.when(F.col("stop_ts").isNull(), seconds_between(midnight(today), now)).otherwise(
+        seconds_between(midnight(F.to_date("stop_ts")), "stop_ts"))
+    days = session_days(sessions, now)
+    return days.select(
+        *MACHINE_COLUMNS, "start_ts", "stop_ts", "dt",
+        (F.datediff("dt", d0) + 1).alias("day_from_start"),
+        (F.datediff(d1, "dt") + 1).alias("day_from_end"),
+        first_sec.alias("first_dt_sec"), last_sec.alias("last_dt_sec"), "seconds",
+    )
+
+
 def daily_uptime(sessions: DataFrame, now: Column) -> DataFrame:
     """Hours each machine ran on each local date; no rounding, no zero fill.
 

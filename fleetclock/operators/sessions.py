@@ -116,6 +116,23 @@ def sessions_from_collapsed(collapsed: DataFrame, now: Column) -> DataFrame:
     )
 
 
+def endpoints(collapsed: DataFrame, now: Column) -> DataFrame:
+    """Every kept event with ``start_by``/``start_ts`` (its own, if it opens a session),
+    ``stop_by``/``stop_ts`` (the next kept event's, if that closes it) and ``uptime_sec``."""
+    is_start = F.col("action") == F.lit("start")
+    closed = is_start & (F.col("next_action") == F.lit("stop"))
+    still_open = is_start & F.col("next_action").isNull()
+    return collapsed.select(
+        *MACHINE_COLUMNS, "seq", "ts", "event", "action", "next_action",
+        F.when(is_start, F.col("username")).alias("start_by"),
+        F.when(is_start, F.col("ts")).alias("start_ts"),
+        F.when(closed, F.col("next_username")).alias("stop_by"),
+        F.when(closed, F.col("next_ts")).alias("stop_ts"),
+        F.when(closed, seconds_between("ts", "next_ts")).when(still_open, seconds_between("ts", now))
+        .cast("long").alias("uptime_sec"),
+    )
+
+
 def sessions(events: DataFrame, now: Column, bucket_hours: int = 1) -> DataFrame:
     """The session report from normalized events."""
     return sessions_from_collapsed(collapsed_events(events, bucket_hours), now)

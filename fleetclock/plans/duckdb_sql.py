@@ -557,3 +557,32 @@ SESSIONS_AT_LATEST_RECEIPT_SQL = SESSION_AUDIT_SQL.replace(_AS_OF, _LATEST_RECEI
 
 #: The daily report at the latest receive time of any log row.
 DAILY_AT_LATEST_RECEIPT_SQL = DAILY_UPTIME_SQL.replace(_AS_OF, _LATEST_RECEIPT)
+
+#: Every audit record with its leaves as flat columns.
+SCAN_AUDIT_LOG_SQL = """
+SELECT insertId AS insert_id, resource.type AS resource_type, resource.labels.project_id AS project_id,
+       resource.labels.instance_id AS instance_id, protopayload_auditlog.resourceName AS resource_name,
+       protopayload_auditlog.methodName AS method_name,
+       protopayload_auditlog.authenticationInfo.principalEmail AS principal_email,
+       operation."first" AS op_first, operation."last" AS op_last, "timestamp" AS ts
+FROM audit_log
+"""
+
+#: Every activity record of every shard with its leaves as flat columns.
+SCAN_ACTIVITY_SHARDS_SQL = """
+SELECT shard, insertId AS insert_id, resource.labels.project_id AS project_id,
+       resource.labels.instance_id AS instance_id, jsonPayload.event_type AS event_type,
+       jsonPayload.event_subtype AS event_subtype, jsonPayload.resource.name AS resource_name,
+       jsonPayload.actor."user" AS actor_user, jsonPayload.error.code AS error_code, "timestamp" AS ts
+FROM activity_log
+"""
+
+#: Completed audit records as events.
+AUDIT_EVENTS_SQL = f"""
+SELECT project_id, instance_id, instance_name, username, ts, event FROM ({TRACED_EVENTS_SQL}) WHERE log = 'audit'
+"""
+
+#: Completed activity records as events.
+ACTIVITY_EVENTS_SQL = f"""
+SELECT project_id, instance_id, instance_name, username, ts, event FROM ({TRACED_EVENTS_SQL}) WHERE log = 'activity'
+"""

@@ -11,6 +11,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetclock.functions.columns import classify_action
+from fleetclock.operators import daily as daily_ops
+from fleetclock.operators import events as event_ops
 from fleetclock.operators import sessions as session_ops
 from fleetclock.plans.run import Run
 from fleetclock.sources import logs as log_sources
@@ -77,8 +80,6 @@ def register_views(spark: SparkSession, tables_dir: str, as_of: datetime | str |
     ``normalized_events``, ``session_audit`` and ``daily_uptime``.  The
     reports are plans, computed when a query reads them.
     """
-    from fleetclock.operators import daily as daily_ops
-
     run = Run.start(spark, tables_dir, as_of)
     audit, activity = run.raw_logs()
     sessions = run.sessions()
@@ -101,3 +102,62 @@ def sql_over_views(spark: SparkSession, tables_dir: str, query: str = LONG_RUNNI
     """Run caller-supplied Spark SQL (CTEs and subqueries allowed) over the named views."""
     register_views(spark, tables_dir, as_of)
     return spark.sql(query)
+
+
+# -- single steps of the session pipeline, each over the whole tables -----------
+
+def completed_audit_records(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Audit records of machines whose operation finished (flat columns)."""
+    run = Run.start(spark, tables_dir, as_of)
+    audit, _ = run.raw_logs()
+    return log_sources.flatten_audit_log(event_ops.completed_audit(event_ops.cut_at(audit, run.as_of)))
+
+
+def completed_activity_records(spark: SparkSession, tables_dir: str,
+                               as_of: datetime | str | None = None) -> DataFrame:
+    """Activity records of finished operations, all shards (flat columns)."""
+    run = Run.start(spark, tables_dir, as_of)
+    _, activity = run.raw_logs()
+    return log_sources.flatten_activity_log(event_ops.completed_activity(event_ops.cut_at(activity, run.as_of)))
+
+
+def audit_events(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Completed audit records as events: machine from labels and resource path, verb from method."""
+    run = Run.start(spark, tables_dir, as_of)
+    audit, _ = run.raw_logs()
+    done = event_ops.completed_audit(event_ops.cut_at(audit, run.as_of))
+    return event_ops.normalize_audit(done, run.zone).select(*event_ops.EVENT_COLUMNS)
+
+
+def activity_events(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Completed activity records as events: machine from labels and resource name, verb from subtype."""
+    run = Run.start(spark, tables_dir, as_of)
+    _, activity = run.raw_logs()
+    done = event_ops.completed_activity(event_ops.cut_at(activity, run.as_of))
+    return event_ops.normalize_activity(done, run.zone).select(*event_ops.EVENT_COLUMNS)
+
+
+def classified_events(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
+                      keep_ignored: bool = False) -> DataFrame:
+    """Events with their action class; ignored verbs removed unless ``keep_ignored``."""
+    events = Run.start(spark, tables_dir, as_of).events()
+    if keep_ignored:
+        return events.withColumn("action", classify_action("event"))
+    return event_ops.classified(events).drop("verb_rank")
+
+
+def ignored_verbs_kept(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Every event with its action class, metadata edits included (class ``filter_out``)."""
+    return classified_events(spark, tables_dir, as_of, keep_ignored=True)
+
+
+def session_endpoints(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Each kept event with the endpoints and length it gives if it opens a session."""
+    run = Run.start(spark, tables_dir, as_of)
+    return session_ops.endpoints(run.collapsed(), run.now)
+
+
+def session_day_split(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Every session and local date it covers: day numbers from both ends, edge-day and allotted seconds."""
+    run = Run.start(spark, tables_dir, as_of)
+    return daily_ops.session_day_detail(run.stored_sessions(), run.now)

@@ -168,6 +168,11 @@ def backfill_daily_partition(spark: SparkSession, tables_dir: str, as_of: AsOf =
     return store.write_day(fresh, "reports.daily_uptime", day).select(*DAILY_COLUMNS)
 
 
+def stamped_sessions(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The session report with the run's ``last_updated_ts`` on every row."""
+    return _session_snapshot(Run.start(spark, tables_dir, as_of))
+
+
 REFRESH_SCHEMA = StructType([
     StructField("table_name", StringType()),
     StructField("row_count", LongType()),
