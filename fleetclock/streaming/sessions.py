@@ -3,18 +3,24 @@
 Stored state, each table partitioned by a hash bucket ``mb`` of the
 machine key:
 
-* ``events``   completed events, also partitioned by the micro-batch that
-  brought them, so a replayed batch overwrites its own rows;
-* ``receipts`` the latest receive time of each micro-batch;
+* ``events``      completed events, also partitioned by local date and by
+  the micro-batch that brought them, so a replayed batch overwrites its
+  own rows and reads of recent history prune by date;
+* ``lifecycle``   the insert and delete events alone, for the creator and
+  deleter attribution, which spans a machine's whole history;
+* ``receipts``    the latest receive time of each micro-batch;
 * ``sessions`` and ``daily``, the two reports.
 
 For each micro-batch the affected machines are those with a new record
-and those with an open session (whose length moves with the clock).  Their
-histories are re-read from ``events`` (only their buckets), their sessions
-and days recomputed, and only those buckets of the report tables are
-rewritten; rows of other machines in them are carried over unchanged.
-A late record that splits, closes, erases or reattributes a session is
-therefore handled like any other.
+and those with an open session (whose length moves with the clock).  A
+machine's sessions before its last stored session start preceding its
+earliest new record cannot change, so only the events from that start on
+are re-read and re-paired; a late record that splits, closes, erases or
+reattributes a session is handled like any other.  Creator and deleter
+come from the small ``lifecycle`` table and are re-applied to all of the
+machine's sessions.  Days from the first recomputed date on are summed
+again; earlier days are kept.  Only the touched buckets of each table are
+rewritten, carrying other machines' rows over unchanged.
 """
 
 from __future__ import annotations
@@ -27,14 +33,16 @@ from pyspark.sql import functions as F
 
 from fleetclock.functions.columns import LOCAL_ZONE, MACHINE_COLUMNS, machine_key, wall_clock_literal
 from fleetclock.operators import daily as daily_ops
+from fleetclock.operators import rollups
 from fleetclock.operators import sessions as session_ops
 from fleetclock.operators.daily import DAILY_COLUMNS
 from fleetclock.operators.events import EVENT_COLUMNS, events_with_status
-from fleetclock.operators import rollups
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.session import apply_settings, resolve_as_of, run_dir
 from fleetclock.streaming.sources import activity_stream, audit_stream, run_until_caught_up
 
+LIFECYCLE_COLUMNS = ("insert_by", "insert_ts", "delete_by", "delete_ts")
+
 
 def machine_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in MACHINE_COLUMNS]), F.lit(buckets)).cast("int")
@@ -77,46 +85,125 @@ class SessionStore:
         batch = batch.withColumn("mb", machine_bucket(self.buckets)).withColumn("ingest_batch", F.lit(batch_id))
         self._overwrite_parts(batch.groupBy("ingest_batch").agg(F.max("received").alias("received")),
                               "receipts", ["ingest_batch"])
-        completed = batch.where("completed").select(*EVENT_COLUMNS, "raw_ts", "mb", "ingest_batch")
-        self._overwrite_parts(completed, "events", ["mb", "ingest_batch"])
-        touched = completed.select(*MACHINE_COLUMNS, "mb")
+        completed = (batch.where("completed").select(*EVENT_COLUMNS, "raw_ts", "mb", "ingest_batch")
+                     .withColumn("dt", F.to_date("ts")))
+        self._overwrite_parts(completed, "events", ["mb", "dt", "ingest_batch"])
+        self._overwrite_parts(completed.where(F.col("event").isin("insert", "delete")).drop("dt"),
+                              "lifecycle", ["mb", "ingest_batch"])
+        touched = completed.select(machine_key().alias("machine"), "mb", "ts")
         sessions = self._read("sessions")
         if sessions is not None:
-            touched = touched.unionByName(sessions.where(F.col("stop_ts").isNull()).select(*MACHINE_COLUMNS, "mb"))
-        affected = touched.select(machine_key().alias("machine"), "mb").distinct().checkpoint()
+            running = sessions.where(F.col("stop_ts").isNull()).select(
+                machine_key().alias("machine"), "mb", F.lit(None).cast("timestamp_ntz").alias("ts"))
+            touched = touched.unionByName(running)
+        affected = touched.groupBy("machine", "mb").agg(F.min("ts").alias("first_new"))
+        if sessions is not None:
+            starts = sessions.select(machine_key().alias("machine"), "start_ts")
+            anchors = affected.join(starts, "machine", "left").where(
+                F.col("start_ts").isNull() | F.col("first_new").isNull() | (F.col("start_ts") < F.col("first_new")))
+            affected = affected.join(
+                anchors.groupBy("machine").agg(F.max("start_ts").alias("redo_from")), "machine", "left")
+        else:
+            affected = affected.withColumn("redo_from", F.lit(None).cast("timestamp_ntz"))
+        affected = affected.select("machine", "mb", "redo_from").checkpoint()
         if affected.isEmpty():
             return
         self.refresh(affected)
 
     def refresh(self, affected: DataFrame) -> None:
-        """Recompute sessions and days of the ``affected`` machines (``machine``, ``mb``)."""
+        """Recompute the ``affected`` machines (``machine``, ``mb``, ``redo_from``).
+
+        ``redo_from`` is the start of the last session that is kept as it is
+        up to that point; NULL recomputes the machine's whole history.
+        """
         as_of = self.report_as_of()
+        cut = F.col("raw_ts") <= F.lit(as_of.isoformat()).cast("timestamp")
         now = wall_clock_literal(as_of, self.zone)
-        mbs = [r[0] for r in affected.select("mb").distinct().collect()]
+        bounds = affected.groupBy("mb").agg(
+            F.min(F.to_date("redo_from")).alias("d_lo"), F.max(F.col("redo_from").isNull()).alias("whole"))
+        pruning = None
+        for mb, d_lo, whole in bounds.collect():
+            part = F.col("mb") == F.lit(mb)
+            if not whole and d_lo is not None:
+                part = part & (F.col("dt") >= F.lit(d_lo))
+            pruning = part if pruning is None else pruning | part
         events = (
-            self._read("events").where(F.col("mb").isin(mbs))
-            .where(F.col("raw_ts") <= F.lit(as_of.isoformat()).cast("timestamp"))
+            self._read("events").where(pruning).where(cut)
             .withColumn("machine", machine_key())
-            .join(affected.select("machine"), "machine", "left_semi")
+            .join(affected, ["machine", "mb"])
+            .where(F.col("redo_from").isNull() | (F.col("ts") >= F.col("redo_from")))
             .select(*EVENT_COLUMNS)
         )
-        fresh = session_ops.sessions(events, now, self.bucket_hours).withColumn("mb", machine_bucket(self.buckets))
-        self._replace("sessions", fresh.select(*SESSION_COLUMNS, "mb"), affected, mbs)
-        fresh_daily = daily_ops.daily_uptime(fresh, now).withColumn("mb", machine_bucket(self.buckets))
-        self._replace("daily", fresh_daily.select(*DAILY_COLUMNS, "mb"), affected, mbs)
-
-    def _replace(self, name: str, fresh: DataFrame, affected: DataFrame, mbs: list[int]) -> None:
-        old = self._read(name)
-        merged = fresh
+        life = self._lifecycle(affected, cut)
+        fresh = (
+            session_ops.sessions(events, now, self.bucket_hours).drop(*LIFECYCLE_COLUMNS)
+            .withColumn("machine", machine_key())
+        )
+        mbs = [r[0] for r in bounds.select("mb").collect()]
+        old = self._read("sessions")
         if old is not None:
-            kept = (old.where(F.col("mb").isin(mbs)).withColumn("machine", machine_key())
-                    .join(affected.select("machine"), "machine", "left_anti").drop("machine"))
-            merged = kept.unionByName(fresh)
+            old = old.where(F.col("mb").isin(mbs)).withColumn("machine", machine_key())
+            others = old.join(affected.select("machine"), "machine", "left_anti")
+            earlier = old.join(affected, ["machine", "mb"]).where(
+                F.col("redo_from").isNotNull() & (F.col("start_ts") < F.col("redo_from")))
+            mine = earlier.select(*SESSION_COLUMNS, "machine").drop(*LIFECYCLE_COLUMNS).unionByName(fresh)
+        else:
+            others, mine = None, fresh
+        mine = (mine.join(life, "machine", "left").withColumn("mb", machine_bucket(self.buckets))
+                .select(*SESSION_COLUMNS, "mb"))
+        merged = mine if others is None else others.select(*SESSION_COLUMNS, "mb").unionByName(mine)
         merged = merged.checkpoint()
+        self._write_buckets(merged, "sessions", mbs)
+        self._refresh_daily(merged, affected, mbs, now)
+
+    def _lifecycle(self, affected: DataFrame, cut) -> DataFrame:
+        """Creator and deleter of each affected machine over its whole history up to ``as_of``."""
+        life = self._read("lifecycle")
+        empty = affected.select("machine").withColumns({c: F.lit(None) for c in LIFECYCLE_COLUMNS})
+        if life is None:
+            return empty.select("machine", *[F.col(c).cast("string" if c.endswith("by") else "timestamp_ntz")
+                                             for c in LIFECYCLE_COLUMNS])
+        is_insert = F.col("event") == F.lit("insert")
+        is_delete = F.col("event") == F.lit("delete")
+        return (
+            life.where(cut).withColumn("machine", machine_key())
+            .join(affected.select("machine", "mb"), ["machine", "mb"], "left_semi")
+            .groupBy("machine").agg(
+                F.max(F.when(is_insert, F.col("username"))).alias("insert_by"),
+                F.max(F.when(is_insert, F.col("ts"))).alias("insert_ts"),
+                F.max(F.when(is_delete, F.col("username"))).alias("delete_by"),
+                F.max(F.when(is_delete, F.col("ts"))).alias("delete_ts"),
+            )
+        )
+
+    def _refresh_daily(self, sessions: DataFrame, affected: DataFrame, mbs: list[int], now) -> None:
+        """Re-sum the affected machines' days from their first recomputed date on."""
+        since = affected.select("machine", F.to_date("redo_from").alias("d_lo"))
+        mine = sessions.withColumn("machine", machine_key()).join(since, "machine")
+        covering = mine.where(F.col("d_lo").isNull()
+                              | (F.coalesce(F.to_date("stop_ts"), now.cast("date")) >= F.col("d_lo")))
+        fresh = (daily_ops.daily_uptime(covering.drop("machine", "d_lo"), now)
+                 .withColumn("machine", machine_key()).join(since, "machine")
+                 .where(F.col("d_lo").isNull() | (F.col("dt") >= F.col("d_lo"))))
+        old = self._read("daily")
+        parts = [fresh.select(*DAILY_COLUMNS)]
+        if old is not None:
+            old = old.where(F.col("mb").isin(mbs)).withColumn("machine", machine_key())
+            parts.append(old.join(affected.select("machine"), "machine", "left_anti").select(*DAILY_COLUMNS))
+            parts.append(old.join(since, "machine").where(F.col("d_lo").isNotNull() & (F.col("dt") < F.col("d_lo")))
+                         .select(*DAILY_COLUMNS))
+        merged = parts[0]
+        for part in parts[1:]:
+            merged = merged.unionByName(part)
+        merged = merged.withColumn("mb", machine_bucket(self.buckets)).checkpoint()
+        self._write_buckets(merged, "daily", mbs)
+
+    def _write_buckets(self, merged: DataFrame, name: str, mbs: list[int]) -> None:
+        """Overwrite exactly the buckets ``mbs`` of a table with ``merged`` (emptied buckets too)."""
         self._overwrite_parts(merged, name, ["mb"])
         emptied = set(mbs) - {r[0] for r in merged.select("mb").distinct().collect()}
         for mb in emptied:
-            self.spark.createDataFrame([], fresh.drop("mb").schema).write.mode("overwrite").parquet(
+            self.spark.createDataFrame([], merged.drop("mb").schema).write.mode("overwrite").parquet(
                 os.path.join(self.path(name), f"mb={mb}"))
 
     def sessions(self) -> DataFrame:
