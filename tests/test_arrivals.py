@@ -123,3 +123,28 @@ def test_load_declared_schema_writes_accepted(spark, load_tables, scratch):
     assert rows == [(1, "alpha", date(2024, 1, 5)), (1, "alpha", date(2024, 1, 5)),
                     (2, None, date(2024, 1, 5)), (2, None, date(2024, 1, 5))]
     assert dict(table.dtypes)["id"] == "bigint"
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+cell_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\tZü☃')), max_size=8)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(cell_text, min_size=1, max_size=5), min_size=1, max_size=6),
+       st.sampled_from(["\n", "\r\n"]), st.booleans())
+def test_split_records_round_trips_csv_writer(rows, line_end, final_break):
+    import csv
+    import io
+
+    out = io.StringIO()
+    csv.writer(out, lineterminator=line_end, quoting=csv.QUOTE_MINIMAL).writerows(rows)
+    text = out.getvalue()
+    if not final_break:
+        text = text[: -len(line_end)]
+    records, open_quote = split_records(text)
+    # The writer quotes a lone empty field, so only empty cells next to others come back NULL.
+    expected = [row if row == [""] else [c if c != "" else None for c in row] for row in rows]
+    assert not open_quote
+    assert records == expected
