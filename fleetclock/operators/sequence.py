@@ -42,8 +42,10 @@ def neighbours(
     (name -> aggregate) holding its maximum over the whole key.
 
     The per-bucket summary is read off the windowed rows themselves (first
-    and last row of each bucket), so the input is scanned and shuffled once
-    and both branches reuse that exchange.
+    and last row of each bucket), so no aggregation is needed.  Both the rows
+    and the summary read ``df``; hand in a checkpointed input partitioned by
+    (key, bucket) and sorted along the order (see ``sessions.sequenced``) so
+    that neither recomputes it nor shuffles it again.
     """
     tmp = "__nb_"
     w = Window.partitionBy(key, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -97,7 +99,7 @@ def neighbours_in_one_window(
     key_max: Mapping[str, Column] | None = None,
     prefix: str = "",
 ) -> DataFrame:
-    """The same result from one window per key; a plain reference for tests."""
+    """The same result from one window per key; a plain version to test against."""
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     out = df
     for c in prev:
