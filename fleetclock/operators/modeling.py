@@ -91,32 +91,38 @@ def idle_stop_schedule(hourly: DataFrame, sessions: DataFrame, max_window: int =
     (wrapping past midnight) in which nobody ever started the machine, so
     a stop then would not have met a start.  ``saved_hr`` is the running
     time the machine actually spent in the window over its history.
+
+    Each machine's history is first folded into 24 hour-of-day totals; the
+    candidate windows are then scored inside that one row with array
+    functions, so the work per machine is fixed and nothing is exploded.
     """
     run = hourly.withColumn("machine", machine_key()).groupBy("machine", F.hour("hour").alias("h")).agg(
         (F.sum("running_sec") / F.lit(3600)).alias("run_hr"))
     starts = sessions.withColumn("machine", machine_key()).groupBy("machine", F.hour("start_ts").alias("h")).agg(
         F.count(F.lit(1)).alias("starts"))
     per_hour = run.join(starts, ["machine", "h"], "full").na.fill({"run_hr": 0.0, "starts": 0})
-    machines = per_hour.select("machine").distinct()
-    windows = machines.select(
-        "machine", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("first"),
-    ).select("machine", "first", F.explode(F.sequence(F.lit(1), F.lit(max_window))).alias("length"))
-    cells = windows.select("machine", "first", "length",
-                           F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("k")).withColumn(
-        "h", F.pmod(F.col("first") + F.col("k"), F.lit(24)))
-    scored = cells.join(per_hour, ["machine", "h"], "left").groupBy("machine", "first", "length").agg(
-        F.sum(F.coalesce("run_hr", F.lit(0.0))).alias("saved_hr"),
-        F.sum(F.coalesce("starts", F.lit(0))).alias("starts"))
-    best = scored.where((F.col("starts") == 0) & (F.col("saved_hr") > 0)).groupBy("machine").agg(
-        F.max_by(F.struct("first", "length", "saved_hr"),
-                 F.struct(F.col("saved_hr"), -F.col("length"), -F.col("first"))).alias("b"))
-    return best.select(
+    profile = per_hour.groupBy("machine").agg(
+        F.array(*[F.coalesce(F.max(F.when(F.col("h") == i, F.col("run_hr"))), F.lit(0.0))
+                  for i in range(24)]).alias("run"),
+        F.array(*[F.coalesce(F.max(F.when(F.col("h") == i, F.col("starts"))), F.lit(0)).cast("long")
+                  for i in range(24)]).alias("starts"),
+    )
+
+    def window_sum(arr: str, first, length, zero):
+        return F.aggregate(F.sequence(F.lit(0), length - 1), zero,
+                           lambda acc, k: acc + F.element_at(F.col(arr), F.pmod(first + k, F.lit(24)) + 1))
+
+    # Ordered so the largest struct is the most saved time, then the shortest, then the earliest window.
+    candidates = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda a: F.transform(
+        F.sequence(F.lit(1), F.lit(max_window)),
+        lambda n: F.struct(window_sum("run", a, n, F.lit(0.0)).alias("saved_hr"), (-n).alias("neg_length"),
+                           (-a).alias("neg_first"), window_sum("starts", a, n, F.lit(0).cast("long")).alias("starts")))))
+    usable = F.filter(candidates, lambda c: (c["starts"] == 0) & (c["saved_hr"] > 0))
+    chosen = profile.select("machine", F.array_max(usable).alias("b")).where(F.col("b").isNotNull())
+    return chosen.select(
         *[F.col("machine")[c].alias(c) for c in MACHINE_COLUMNS],
-        F.col("b.first").alias("stop_hour"),
-        F.pmod(F.col("b.first") + F.col("b.length"), F.lit(24)).alias("start_hour"),
-        F.col("b.length").alias("window_hours"),
+        (-F.col("b.neg_first")).alias("stop_hour"),
+        F.pmod(-F.col("b.neg_first") - F.col("b.neg_length"), F.lit(24)).alias("start_hour"),
+        (-F.col("b.neg_length")).alias("window_hours"),
         F.col("b.saved_hr").alias("saved_hr"),
     )
-
-
-
