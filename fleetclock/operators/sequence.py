@@ -140,3 +140,29 @@ def running_total(
         .withColumn(name, F.col("__rt_local") + F.col("__rt_off"))
         .drop("__rt_local", "__rt_off")
     )
+
+
+def prior_max(
+    df: DataFrame,
+    key: str,
+    bucket: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Largest ``value`` among the rows before each row in its ``key``'s order (NULL for the first).
+
+    Computed per (key, bucket) and combined with the maxima of earlier
+    buckets, so a key with very many rows is spread over many tasks.
+    """
+    w = Window.partitionBy(key, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = df.withColumn("__pm_local", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    tops = df.groupBy(key, bucket).agg(F.max(value).alias("__pm_top"))
+    sw = (Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_first())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = tops.select(key, bucket, F.max("__pm_top").over(sw).alias("__pm_before"))
+    return (
+        rows.join(earlier, [key, bucket], "left")
+        .withColumn(name, F.greatest("__pm_local", "__pm_before"))
+        .drop("__pm_local", "__pm_before")
+    )

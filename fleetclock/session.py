@@ -27,9 +27,19 @@ SESSION_SETTINGS = {
 }
 
 
+#: Settings fixed when the context starts: checkpoint files of DataFrames
+#: that are no longer referenced are removed, so long-lived sessions do not
+#: fill the shared folder.
+CONTEXT_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "fleetclock", **extra: str) -> SparkSession:
     """Create or reuse a session configured for the jobs in this package."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    for key, value in CONTEXT_SETTINGS.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_SETTINGS, **extra}.items():

@@ -79,3 +79,30 @@ def test_top_starters_shares(spark):
             assert abs(got[(project, starter)] - share) <= 0.01
         if share < 0.04:
             assert (project, starter) not in got
+
+
+def test_overlapping_pairs_are_found(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from fleetclock.operators.intervals import overlapping_sessions
+
+    # Sessions made up for the test: a long one that two later ones start inside, and a clean machine.
+    rows = [
+        ("p", "1", "a", datetime(2024, 1, 1, 0), datetime(2024, 1, 3, 0), "u"),
+        ("p", "1", "a", datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 6), "u"),
+        ("p", "1", "a", datetime(2024, 1, 2, 23), None, "u"),
+        ("p", "1", "a", datetime(2024, 1, 3, 0), datetime(2024, 1, 3, 1), "u"),
+        ("p", "2", "b", datetime(2024, 1, 1, 0), datetime(2024, 1, 1, 1), "u"),
+        ("p", "2", "b", datetime(2024, 1, 1, 1), datetime(2024, 1, 1, 2), "u"),
+    ]
+    s = spark.createDataFrame(rows, "project_id string, instance_id string, instance_name string, "
+                                    "start_ts timestamp_ntz, stop_ts timestamp_ntz, start_by string")
+    now = F.lit("2024-01-05 00:00:00").cast("timestamp_ntz")
+    got = sorted((r.start_a, r.start_b) for r in overlapping_sessions(s, now).collect())
+    assert got == [
+        (datetime(2024, 1, 1, 0), datetime(2024, 1, 1, 5)),
+        (datetime(2024, 1, 1, 0), datetime(2024, 1, 2, 23)),
+        (datetime(2024, 1, 2, 23), datetime(2024, 1, 3, 0)),
+    ]
