@@ -10,7 +10,9 @@ pass; the first failing check gives the reason:
 ``duplicate_name``  a column name twice;
 ``cell_count``      a record whose cell count differs from the schema;
 ``bad_cast``        a non-NULL cell that a strict cast rejects;
-``other_day``       a ``$YYYYMMDD`` target receiving a row of another day.
+``other_day``       a ``$YYYYMMDD`` target receiving a row of another day;
+``bad_partition_field``  a day-partitioned request whose partition field is
+                    not a DATE, TIMESTAMP or DATETIME column of the schema.
 
 Only then is anything written, so a refused request leaves its
 destination untouched.
@@ -46,7 +48,11 @@ SQL_TYPE_PATTERN = (
     r"|(DECIMAL|DEC|NUMERIC)\(\s*\d+\s*(,\s*\d+\s*)?\)|(VARCHAR|CHAR)\(\s*\d+\s*\))$"
 )
 
-REASONS = ("missing_source", "unknown_type", "duplicate_name", "cell_count", "bad_cast", "other_day")
+REASONS = ("missing_source", "unknown_type", "duplicate_name", "cell_count", "bad_cast", "other_day",
+           "bad_partition_field")
+
+#: Types a day-partitioning field may have.
+DAY_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 _DECORATED = r"^(.+)\$(\d{8})$"
 
@@ -103,7 +109,7 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
         .withColumn("dup_col", dup)
         .withColumn("bad_count", F.exists(F.coalesce("records", F.array()), lambda r: F.size(r) != F.col("n_fields")))
         .withColumn("target_day", F.try_to_date(F.nullif(F.regexp_extract("destination_table", _DECORATED, 2), F.lit("")), "yyyyMMdd"))
-        .withColumn("part_idx", F.array_position(names, F.col("partition_field")))
+        .withColumn("part_idx", F.array_position(names, F.col("partition_field")).cast("int"))
         .withColumn("rows", F.coalesce(F.size("records"), F.lit(0)).cast("long"))
     )
 
@@ -136,6 +142,10 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
         .when(F.col("bad_count"), F.lit("cell_count"))
         .when(F.col("bad_idx").isNotNull(), F.lit("bad_cast"))
         .when(F.col("other_day").isNotNull(), F.lit("other_day"))
+        .when(F.coalesce(F.col("time_partitioning"), F.lit(False)) & F.col("partition_field").isNotNull()
+              & ~F.coalesce(F.when(F.col("part_idx") > 0, F.try_element_at("fields", F.col("part_idx"))["type"]
+                                   .isin(*DAY_TYPES)), F.lit(False)),
+              F.lit("bad_partition_field"))
     )
     column = (
         F.when(F.col("unknown_col").isNotNull(), F.col("unknown_col"))

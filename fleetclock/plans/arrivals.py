@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetclock.operators import arrivals, loads
 from fleetclock.plans.run import Run
 from fleetclock.sources import logs as log_sources
-from fleetclock.sources.tables import TableStore
+from fleetclock.sources.tables import TableStore, split_decorator
 
 log = logging.getLogger(__name__)
 
@@ -97,8 +97,9 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
         typed = loads.typed_records(staged.where(F.col("job_id") == job["job_id"]), fields)
         field = job["partition_field"]
         day_column = field if field and dict(fields).get(field) == "date" else "partition_date"
+        decorated = split_decorator(job["destination_table"])[1] is not None
         store.write(typed, job["destination_table"], overwrite=job["overwrite"],
-                    time_partitioning=job["time_partitioning"], partition_field=field,
+                    time_partitioning=bool(job["time_partitioning"]) or decorated, partition_field=field,
                     day_column=day_column, load_time=job["submitted_at"])
         log.info("loaded request %s into %s", job["job_id"], job["destination_table"])
     return validated.select(

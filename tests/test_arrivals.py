@@ -148,3 +148,20 @@ def test_split_records_round_trips_csv_writer(rows, line_end, final_break):
     expected = [row if row == [""] else [c if c != "" else None for c in row] for row in rows]
     assert not open_quote
     assert records == expected
+
+
+def test_bad_partition_field_is_refused(spark, load_tables, scratch):
+    import os
+
+    from fleetclock.sources.schemas import LOAD_JOBS_SCHEMA
+
+    # A request made up for the test: day-partitioned on a text column.
+    schema = [("id", "INT64"), ("name", "string"), ("day", "DATE")]
+    jobs = [(1, _ts("2024-01-07T01:00"), "b", "in/good.csv", 1, "ds.t", schema, True, True, "name")]
+    folder = os.path.join(scratch, "bad-field")
+    os.makedirs(folder)
+    spark.createDataFrame(jobs, LOAD_JOBS_SCHEMA).write.parquet(os.path.join(folder, "load_jobs.parquet"))
+    spark.read.parquet(os.path.join(load_tables, "bucket_events.parquet")).write.parquet(
+        os.path.join(folder, "bucket_events.parquet"))
+    got = [(r.job_id, r.reason) for r in arrivals.load_rejections(spark, folder).collect()]
+    assert got == [(1, "bad_partition_field")]
