@@ -7,6 +7,7 @@ Each job takes the session and a folder holding ``audit_log.parquet`` and
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,34 +74,46 @@ GROUP BY project_id
 """
 
 
-def register_views(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None) -> list[str]:
+VIEW_NAMES = ("audit_log", "activity_log", "bucket_events", "load_jobs", "normalized_events", "session_audit",
+              "daily_uptime")
+
+
+def register_views(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
+                   names: tuple[str, ...] = VIEW_NAMES) -> list[str]:
     """Name the inputs and reports as temporary views for SQL text.
 
     Views: ``audit_log``, ``activity_log``, ``bucket_events``, ``load_jobs``,
-    ``normalized_events``, ``session_audit`` and ``daily_uptime``.  The
-    reports are plans, computed when a query reads them.
+    ``normalized_events``, ``session_audit`` and ``daily_uptime`` (or the
+    subset in ``names``).  The reports are plans, computed when a query
+    reads them; the session views share one session build.
     """
     run = Run.start(spark, tables_dir, as_of)
     audit, activity = run.raw_logs()
-    sessions = run.sessions()
-    views = {
-        "audit_log": audit,
-        "activity_log": activity,
-        "bucket_events": log_sources.read_bucket_events(spark, run.table(log_sources.BUCKET_EVENTS)),
-        "load_jobs": log_sources.read_load_jobs(spark, run.table(log_sources.LOAD_JOBS)),
-        "normalized_events": run.events(),
-        "session_audit": sessions,
-        "daily_uptime": daily_ops.daily_uptime(sessions, run.now),
+    builders = {
+        "audit_log": lambda: audit,
+        "activity_log": lambda: activity,
+        "bucket_events": lambda: log_sources.read_bucket_events(spark, run.table(log_sources.BUCKET_EVENTS)),
+        "load_jobs": lambda: log_sources.read_load_jobs(spark, run.table(log_sources.LOAD_JOBS)),
+        "normalized_events": run.events,
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+    if {"session_audit", "daily_uptime"} & set(names):
+        sessions = run.sessions()
+        builders["session_audit"] = lambda: sessions
+        builders["daily_uptime"] = lambda: daily_ops.daily_uptime(sessions, run.now)
+    for name in names:
+        builders[name]().createOrReplaceTempView(name)
+    return list(names)
 
 
 def sql_over_views(spark: SparkSession, tables_dir: str, query: str = LONG_RUNNING_PROJECTS_SQL,
                    as_of: datetime | str | None = None) -> DataFrame:
-    """Run caller-supplied Spark SQL (CTEs and subqueries allowed) over the named views."""
-    register_views(spark, tables_dir, as_of)
+    """Run caller-supplied Spark SQL (CTEs and subqueries allowed) over the named views.
+
+    Only the views the text mentions are set up, so SQL over the raw logs
+    does not build the reports.
+    """
+    wanted = tuple(n for n in VIEW_NAMES if re.search(rf"\b{n}\b", query))
+    register_views(spark, tables_dir, as_of, wanted)
     return spark.sql(query)
 
 

@@ -74,3 +74,18 @@ def test_stamp_is_the_run_clock(spark):
     stamped = storage.stamped_sessions(spark, data_dir("sf0.001"), AS_OF)
     assert {r[0] for r in stamped.select("last_updated_ts").distinct().collect()} == {
         __import__("datetime").datetime(2024, 11, 30, 16, 0)}
+
+
+def test_sql_over_views(spark):
+    tables = data_dir("sf0.001")
+    text = """
+        WITH done AS (SELECT project_id, count(*) AS n FROM normalized_events GROUP BY project_id)
+        SELECT d.project_id, d.n, (SELECT count(*) FROM session_audit s WHERE s.project_id = d.project_id) AS sessions
+        FROM done d WHERE d.n > (SELECT min(n) FROM done)
+    """
+    got = {r.project_id: (r.n, r.sessions) for r in reports.sql_over_views(spark, tables, text, AS_OF).collect()}
+    events = reports.normalized_events(spark, tables, AS_OF).groupBy("project_id").count().collect()
+    counts = {r.project_id: r["count"] for r in events}
+    assert set(got) == {p for p, n in counts.items() if n > min(counts.values())}
+    assert reports.sql_over_views(spark, tables, "SELECT count(*) AS c FROM audit_log").first().c > 0
+    assert reports.sql_over_views(spark, tables, as_of=AS_OF).count() > 0
