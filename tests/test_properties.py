@@ -84,3 +84,22 @@ def test_partition_count_does_not_change_sessions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_copies_and_metadata_edits_change_no_session(spark):
+    from pyspark.sql import functions as F
+
+    tables = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="fleetclock-dup-")
+    audit = spark.read.parquet(os.path.join(tables, "audit_log.parquet"))
+    # Extra rows made up for the test: every record delivered again, plus a metadata edit after each one.
+    edits = audit.withColumn("insertId", F.concat(F.col("insertId"), F.lit("-edit"))).withColumn(
+        "protopayload_auditlog", F.col("protopayload_auditlog").withField(
+            "methodName", F.lit("v1.compute.instances.setMetadata"))).withColumn(
+        "timestamp", F.col("timestamp") + F.expr("INTERVAL 1 SECOND"))
+    audit.unionByName(audit).unionByName(edits).write.parquet(os.path.join(folder, "audit_log.parquet"))
+    spark.read.parquet(os.path.join(tables, "activity_log.parquet")).write.parquet(
+        os.path.join(folder, "activity_log.parquet"))
+    before = sorted(map(tuple, reports.session_audit(spark, tables, AS_OF).collect()), key=repr)
+    after = sorted(map(tuple, reports.session_audit(spark, folder, AS_OF).collect()), key=repr)
+    assert before == after
