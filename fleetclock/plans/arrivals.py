@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,10 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
     Files are cast to their declared schema and written with the requested
     mode and day partitioning (by the day of ``partition_field``, else by
     load day) into tables under ``output_dir`` (default: the run's folder).
-    A ``$YYYYMMDD`` target touches only that day.  Returns one row per
-    request: accepted, and the records loaded.
+    A ``$YYYYMMDD`` target touches only that day.  Each written request is
+    recorded under ``_loaded_requests``, so a rerun into the same
+    ``output_dir`` after a stop skips what was already loaded.  Returns one
+    row per request: accepted, and the records loaded.
     """
     run = Run.start(spark, tables_dir)
     validated, parsed = _validated(run)
@@ -90,9 +93,16 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
         "load_records", partition_by=["job_id"],
     )
     store = TableStore(spark, output_dir or run.path("loaded"))
+    ledger = os.path.join(store.root, "_loaded_requests")
+    try:
+        done = {r[0] for r in spark.read.parquet(ledger).select("job_id").collect()}
+    except Exception:
+        done = set()
     plan = accepted.select("job_id", "destination_table", "overwrite", "time_partitioning", "partition_field",
                            "fields", "submitted_at").orderBy("submitted_at", "job_id").collect()
     for job in plan:
+        if job["job_id"] in done:
+            continue
         fields = [(f["name"], f["type"]) for f in job["fields"]]
         typed = loads.typed_records(staged.where(F.col("job_id") == job["job_id"]), fields)
         field = job["partition_field"]
@@ -101,6 +111,7 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
         store.write(typed, job["destination_table"], overwrite=job["overwrite"],
                     time_partitioning=bool(job["time_partitioning"]) or decorated, partition_field=field,
                     day_column=day_column, load_time=job["submitted_at"])
+        spark.createDataFrame([(job["job_id"],)], "job_id bigint").write.mode("append").parquet(ledger)
         log.info("loaded request %s into %s", job["job_id"], job["destination_table"])
     return validated.select(
         "job_id", "destination_table", F.col("reason").isNull().alias("accepted"),

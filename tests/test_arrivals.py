@@ -165,3 +165,20 @@ def test_bad_partition_field_is_refused(spark, load_tables, scratch):
         os.path.join(folder, "bucket_events.parquet"))
     got = [(r.job_id, r.reason) for r in arrivals.load_rejections(spark, folder).collect()]
     assert got == [(1, "bad_partition_field")]
+
+
+def test_rerun_loads_nothing_twice(spark, load_tables, scratch):
+    import os
+
+    out = os.path.join(scratch, "warehouse-rerun")
+    arrivals.load_declared_schema(spark, load_tables, output_dir=out)
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, fs in os.walk(os.path.join(out, "ds")) for f in fs}
+
+    before = files()
+    arrivals.load_declared_schema(spark, load_tables, output_dir=out)
+    assert files() == before
+    assert spark.read.parquet(os.path.join(out, "ds", "t")).count() == 4
+    assert sorted(r.job_id for r in spark.read.parquet(os.path.join(out, "_loaded_requests")).collect()) == [1, 8]
