@@ -586,3 +586,37 @@ SELECT project_id, instance_id, instance_name, username, ts, event FROM ({TRACED
 ACTIVITY_EVENTS_SQL = f"""
 SELECT project_id, instance_id, instance_name, username, ts, event FROM ({TRACED_EVENTS_SQL}) WHERE log = 'activity'
 """
+
+#: Completed audit records, leaves as flat columns.
+COMPLETED_AUDIT_RECORDS_SQL = f"""
+SELECT * FROM ({SCAN_AUDIT_LOG_SQL}) WHERE resource_type = 'gce_instance' AND op_last = TRUE AND ts <= {_AS_OF}
+"""
+
+#: Completed activity records of all shards, leaves as flat columns.
+COMPLETED_ACTIVITY_RECORDS_SQL = f"""
+SELECT * FROM ({SCAN_ACTIVITY_SHARDS_SQL}) WHERE event_type = 'GCE_OPERATION_DONE' AND ts <= {_AS_OF}
+"""
+
+_ACTION = """CASE WHEN event IN ('start', 'insert') THEN 'start' WHEN event IN ('stop', 'delete') THEN 'stop'
+              WHEN event = 'setMetadata' THEN 'filter_out' ELSE 'OTHER' END"""
+
+#: Every event with its action class, metadata edits included.
+EVENTS_WITH_ACTION_SQL = f"SELECT *, {_ACTION} AS action FROM ({NORMALIZED_EVENTS_SQL})"
+
+#: Events with their action class, metadata edits removed.
+CLASSIFIED_EVENTS_SQL = f"SELECT * FROM ({EVENTS_WITH_ACTION_SQL}) WHERE action <> 'filter_out'"
+
+#: The event history written twice by appending.
+EVENTS_TWICE_SQL = f"SELECT * FROM ({NORMALIZED_EVENTS_SQL}) UNION ALL SELECT * FROM ({NORMALIZED_EVENTS_SQL})"
+
+#: The event history with its wall-clock date.
+EVENTS_BY_DAY_SQL = f"SELECT *, CAST(ts AS DATE) AS dt FROM ({NORMALIZED_EVENTS_SQL})"
+
+#: The day-partitioned event history after its latest day is replaced by that day's starts.
+EVENTS_LATEST_DAY_REPLACED_SQL = f"""
+WITH e AS ({EVENTS_BY_DAY_SQL}), last AS (SELECT max(dt) AS d FROM e)
+SELECT e.* FROM e, last WHERE e.dt <> last.d OR e.event = 'start'
+"""
+
+#: Every activity-log row, flattened, with its shard as a date.
+ACTIVITY_ROWS_BY_SHARD_SQL = f"SELECT *, strptime(shard, '%Y%m%d')::DATE AS dt FROM ({SCAN_ACTIVITY_SHARDS_SQL})"
