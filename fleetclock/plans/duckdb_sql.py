@@ -620,3 +620,29 @@ SELECT e.* FROM e, last WHERE e.dt <> last.d OR e.event = 'start'
 
 #: Every activity-log row, flattened, with its shard as a date.
 ACTIVITY_ROWS_BY_SHARD_SQL = f"SELECT *, strptime(shard, '%Y%m%d')::DATE AS dt FROM ({SCAN_ACTIVITY_SHARDS_SQL})"
+
+#: Names and ids linked per project through shared pairs; identity = smallest id of the component.
+MACHINE_IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS (
+  SELECT DISTINCT project_id, instance_id, instance_name FROM ({NORMALIZED_EVENTS_SQL})
+  WHERE project_id IS NOT NULL AND instance_id IS NOT NULL AND instance_name IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.project_id, a.instance_id AS src, b.instance_id AS dst
+  FROM pairs a JOIN pairs b ON a.project_id = b.project_id AND a.instance_name = b.instance_name
+),
+reach(project_id, src, dst) AS (
+  SELECT project_id, src, dst FROM links
+  UNION
+  SELECT r.project_id, r.src, l.dst FROM reach r JOIN links l ON r.project_id = l.project_id AND r.dst = l.src
+),
+labels AS (SELECT project_id, src AS instance_id, min(dst) AS identity FROM reach GROUP BY ALL),
+sized AS (
+  SELECT l.project_id, l.identity, count(DISTINCT p.instance_id) AS ids, count(DISTINCT p.instance_name) AS names
+  FROM pairs p JOIN labels l ON p.project_id = l.project_id AND p.instance_id = l.instance_id
+  GROUP BY ALL
+)
+SELECT p.project_id, p.instance_id, p.instance_name, l.identity, s.ids, s.names
+FROM pairs p JOIN labels l ON p.project_id = l.project_id AND p.instance_id = l.instance_id
+JOIN sized s ON s.project_id = l.project_id AND s.identity = l.identity
+"""
