@@ -31,6 +31,8 @@ class Run:
     zone: str = LOCAL_ZONE
     bucket_hours: int = 1
     _folder: str | None = field(default=None, repr=False)
+    _sessions: DataFrame | None = field(default=None, repr=False)
+    _daily: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def start(cls, spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
@@ -89,7 +91,7 @@ class Run:
 
     def stored_sessions(self) -> DataFrame:
         """The session report, stored once per run."""
-        if not hasattr(self, "_sessions"):
+        if self._sessions is None:
             self._sessions = self.store(self.sessions(), "sessions")
         return self._sessions
 
@@ -98,6 +100,6 @@ class Run:
         return daily_ops.daily_uptime(self.stored_sessions(), self.now)
 
     def stored_daily(self) -> DataFrame:
-        if not hasattr(self, "_daily"):
+        if self._daily is None:
             self._daily = self.store(self.daily(), "daily_uptime")
         return self._daily

@@ -1,0 +1 @@
+"""Input schemas and readers, stored tables and exports."""

@@ -1,0 +1 @@
+"""Streaming and incremental jobs over arriving log and notification files."""
