@@ -103,3 +103,17 @@ def test_copies_and_metadata_edits_change_no_session(spark):
     before = sorted(map(tuple, reports.session_audit(spark, tables, AS_OF).collect()), key=repr)
     after = sorted(map(tuple, reports.session_audit(spark, folder, AS_OF).collect()), key=repr)
     assert before == after
+
+
+def test_daily_report_reads_the_stored_sessions(spark):
+    from fleetclock.plans.run import Run
+
+    run = Run.start(spark, data_dir("sf0.001"), AS_OF)
+    daily = run.daily()
+    out = io.StringIO()
+    with redirect_stdout(out):
+        daily.explain("formatted")
+    plan = out.getvalue()
+    scans = [line for line in plan.splitlines() if line.startswith("Location")]
+    assert scans and all("sessions" in line for line in scans)
+    assert "audit_log" not in plan and "activity_log" not in plan
