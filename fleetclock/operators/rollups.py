@@ -18,6 +18,7 @@ from fleetclock.functions.columns import (
     seconds_between,
 )
 from fleetclock.operators.sequence import neighbours
+from fleetclock.operators.sessions import sequenced
 from fleetclock.operators.topk import top_k_per_group
 
 # -- daily rollups -------------------------------------------------------------
@@ -122,6 +123,7 @@ def downtime_gaps(sessions: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Idle time between a closed session's stop and the machine's next start."""
     s = sessions.select(*MACHINE_COLUMNS, "start_ts", "stop_ts").withColumn("machine", machine_key()) \
         .withColumn("bucket", hour_bucket("start_ts", bucket_hours))
+    s = sequenced(s, "machine", "bucket", ("start_ts",))
     paired = neighbours(s, "machine", "bucket", ["start_ts"], nxt=["start_ts"])
     return paired.where(F.col("stop_ts").isNotNull() & F.col("next_start_ts").isNotNull()).select(
         *MACHINE_COLUMNS, "stop_ts", "next_start_ts",
