@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -131,10 +132,10 @@ class SpeculativeBpe:
         return [t for t in ids if t >= 0]
 
     # -- texts ---------------------------------------------------------------
-    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each piece, a text without white space."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces (texts without white space) in a row, and the number of ids of each."""
         words: list[str] = []
-        parts: list[list] = []  # per piece: a number of words, or the id of a special token
+        parts: list[list[tuple[int, int]]] = []  # per piece: ranges of words, or (-1, id) for a special token
         for piece in pieces:
             text, part = piece.decode("utf-8"), []
             for chunk in self.special_parts.split(text) if self.special and "<" in text else (text,):
@@ -148,8 +149,8 @@ class SpeculativeBpe:
         tokens = [self.longest_match(w) for w in words]
         for i in np.flatnonzero(self.failing(tokens)) if tokens else ():
             tokens[i] = self.merge(words[i])
-        ids = [np.array(t, "<u4").tobytes() for t in tokens]
-        return [b"".join([np.array([b], "<u4").tobytes() if a < 0 else b"".join(ids[a:b]) for a, b in part]) for part in parts]
+        ids = [[t for a, b in part for t in ((b,) if a < 0 else chain.from_iterable(tokens[a:b]))] for part in parts]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.array([len(i) for i in ids], np.int64)
 
     def decode(self, ids: bytes) -> str:
         """The text of the ids, as the library gives it for definitions without a decoder: tokens joined by spaces."""

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetclock.llm.common import prepare
-from fleetclock.llm.pieces import PieceEncoder, once_per_worker
+from fleetclock.llm.pieces import PieceEncoder, gather, library_encoder, once_per_worker
 
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, lengths array<long>, terminals int, "
                 "left binary, right binary, sizes binary, sequence binary")
@@ -84,13 +84,6 @@ def compress(ids: np.ndarray, terminals: int, least: int = 6) -> tuple[np.ndarra
     return np.concatenate(left), np.concatenate(right), np.concatenate(sizes), sequence
 
 
-def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slices of ``values`` that begin at ``starts``, one after another."""
-    ends = np.cumsum(lengths)
-    shift = np.repeat(starts - ends + lengths, lengths)
-    return values[shift + np.arange(len(shift))]
-
-
 def expansions(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids' expansions in one array, and where each id's expansion starts."""
     sizes = sizes.astype(np.int64)
@@ -104,7 +97,7 @@ def expansions(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, terminals
         stop = done + int(np.argmax(needs)) if needs.any() else len(left)
         pair = np.stack([left[done:stop], right[done:stop]], 1).ravel().astype(np.int64)
         at = int(starts[terminals + done])
-        text = _gather(flat, starts[pair], every[pair])
+        text = gather(flat, starts[pair], every[pair])
         flat[at:at + len(text)] = text
         done = stop
     return flat, starts
@@ -120,7 +113,7 @@ def expand(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sequence: np.
     if stop <= start:
         return np.empty(0, np.uint32)
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    ids = _gather(flat, starts[sequence[lo:hi].astype(np.int64)], every[lo:hi])
+    ids = gather(flat, starts[sequence[lo:hi].astype(np.int64)], every[lo:hi])
     before = int(ends[lo] - every[lo])
     return ids[start - before:stop - before]
 
@@ -137,9 +130,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     def make():
         library = Tokenizer.from_str(definition)
-        encode = lambda new: [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(
-            [p.decode("utf-8") for p in new], add_special_tokens=False)]
-        return PieceEncoder(encode), library.get_vocab_size()
+        return PieceEncoder(library_encoder(library)), library.get_vocab_size()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, terminals = once_per_worker(("library", hash(definition)), make)

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain
 
-#: Pieces that a Python worker remembers, about 100 MB.  At the limit it
-#: starts afresh, which costs time but changes no result.
-REMEMBERED = 400_000
+import numpy as np
+from tokenizers import Tokenizer
+
+#: Pieces that a Python worker remembers, about 110 MB.  At the limit it
+#: forgets those met only once, which costs time later but changes no result.
+REMEMBERED = 600_000
 
 _workers: dict = {}
 
@@ -33,18 +37,74 @@ def once_per_worker(key, make: Callable):
     return _workers[key]
 
 
+class _Places(dict):
+    """Gives every new piece the next place and notes it."""
+
+    def __init__(self, known=()):
+        super().__init__(known)
+        self.new: list[bytes] = []
+
+    def __missing__(self, piece: bytes) -> int:
+        self[piece] = place = len(self)
+        self.new.append(piece)
+        return place
+
+
 class PieceEncoder:
-    """Encodes texts with ``encode_new``, which maps new pieces (UTF-8) to little-endian 32-bit ids."""
+    """Encodes texts with ``encode_new``, which maps new pieces (UTF-8) to all their ids and the number of ids of each."""
 
-    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self.encode_new = encode_new
-        self.known: dict[bytes, bytes] = {}
+        self.places = _Places()
+        self.ids, self.sizes, self.met = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian 32-bit ids of every text."""
         split = [text.encode("utf-8").split() if text else [] for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self.encode_new(new)))
-        ids_of = self.known.__getitem__
-        return [b"".join(map(ids_of, pieces)) for pieces in split]
+        if len(self.places) > REMEMBERED:
+            self._forget()
+        at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        if new := self.places.new:
+            ids, sizes = self.encode_new(new)
+            self.ids, self.sizes = np.r_[self.ids, ids.astype(np.uint32)], np.r_[self.sizes, sizes]
+            self.met = np.r_[self.met, np.zeros(len(new), np.int64)]
+            self.places.new = []
+        self.met += np.bincount(at, minlength=len(self.met))
+        data = memoryview(gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]).astype("<u4").tobytes())
+        ends = np.r_[0, np.cumsum(self.sizes[at])][np.cumsum([len(s) for s in split], dtype=np.int64)] * 4
+        return [bytes(data[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def _forget(self) -> None:
+        keep = self.met > 1
+        starts = np.cumsum(self.sizes) - self.sizes
+        kept = [piece for piece, stays in zip(self.places, keep.tolist()) if stays]
+        self.ids = gather(self.ids, starts[keep], self.sizes[keep])
+        self.sizes, self.met = self.sizes[keep], self.met[keep] // 4
+        self.places = _Places(zip(kept, range(len(kept))))
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices of ``values`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(lengths)
+    shift = np.repeat(starts - ends + lengths, lengths)
+    return values[shift + np.arange(len(shift))]
+
+
+def library_encoder(library: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """New pieces encoded by the tokenizers library.
+
+    One long text is far cheaper for it than many short ones, so the pieces
+    are joined by a special token, which is matched before anything else.
+    """
+    mark, token = next(((i, t.content) for i, t in library.get_added_tokens_decoder().items() if not t.normalized), (None, ""))
+
+    def encode_new(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        joined = token.encode("utf-8").join(pieces).decode("utf-8")
+        if mark is None or joined.count(token) != len(pieces) - 1:  # a piece holds the special token itself
+            found = [e.ids for e in library.encode_batch_fast([p.decode("utf-8") for p in pieces], add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(i) for i in found], np.int64)
+        ids = np.array(library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(np.r_[-1, marks, len(ids)]) - 1
+
+    return encode_new
