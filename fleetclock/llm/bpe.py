@@ -166,12 +166,16 @@ def _worker(definition: str) -> tuple[SpeculativeBpe, PieceEncoder]:
 
 
 def encoded(text: Column, definition: str) -> Column:
-    """Token ids of a text as little-endian unsigned 32-bit integers; NULL and empty texts have none."""
+    """Token ids of a text as little-endian unsigned 32-bit integers; NULL and empty texts have none.
+
+    The function is declared non-deterministic, though it is not, because
+    Spark then runs it once even if the ids are used in several places.
+    """
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series(_worker(definition)[1].encode(texts.tolist()), dtype=object)
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, definition: str) -> Column:
