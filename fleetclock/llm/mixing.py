@@ -56,8 +56,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_epochs: int)
         sizes.withColumn("weight", given)
         .withColumn("cap", F.col("source_size") * F.lit(float(max_epochs)))
         .withColumn("rate", (total - spent) / F.sum("weight").over(onward))
+        .withColumn("place", F.row_number().over(by_cap))
         .withColumn("capped", F.col("cap") <= F.col("rate") * F.col("weight"))
-        .withColumn("level", F.min(F.when(~F.col("capped"), F.struct(F.col("cap") / F.col("weight"), "rate"))).over(everything))
+        .withColumn("level", F.min(F.when(~F.col("capped"), F.struct("place", "rate"))).over(everything))
         .select("source", "source_size",
                 F.when(F.col("capped"), F.col("cap")).otherwise(F.col("level.rate") * F.col("weight")).alias("target"))
     )

@@ -6,16 +6,14 @@ vectors that list it, compares all of these with one another, and tells each
 the best it found.  Neighbours of neighbours are likely neighbours, so a few
 rounds do; they end when few lists still change.
 
-Search.  A query starts from known vectors near it (its own neighbours, when it is
-in the graph), scores them, expands the best unexpanded ones through the
+Search.  A query starts from its own neighbours in the graph and from the
+longest vectors, which large inner products favour.  It scores them, expands the best unexpanded ones through the
 graph, and repeats.  The result is scored anew in double precision.
 
-Inner products favour long vectors.  The graph compares vectors extended by
-one component that makes all lengths equal, which keeps the order of inner
-products with a query.  It holds them in one signed byte a component.
+The graph compares directions, held in one signed byte a component; lengths
+count in the search.
 
-Scale.  A vector takes part in at most ``2 * width`` comparisons groups a
-round, however popular it is; equal vectors are one node.  Messages are one
+Scale.  A vector takes part in at most ``2 * width`` groups a round, however popular it is; equal vectors are one node.  Messages are one
 row per edge with the vector in it, so no task sees more than its share.
 """
 
@@ -33,6 +31,8 @@ from fleetclock.llm.common import prepare, stored, whole_groups
 GRAPH = "node long, code binary, near array<long>, scores array<float>, changed int"
 FOUND = "node long, near array<long>, scores array<float>"
 BLOCK = 512
+#: Longest vectors, from which every query starts as well.
+STARTS = 64
 
 
 def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -107,13 +107,10 @@ def build_graph(vectors: DataFrame, width: int = 64, best: int = 4, settled: flo
     Each node gets up to ``width`` neighbours in ``near``, nearest first.
     Rounds end when less than the share ``settled`` of all entries is new.
     """
-    longest = vectors.agg(F.max(inner_product("vector", "vector"))).first()[0] or 1.0
-
     def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = np.array(batch.column(1).to_pylist())
-                x = np.c_[x, np.sqrt(np.maximum(0, longest - (x * x).sum(axis=1)))] / np.sqrt(longest)
                 peak = np.abs(x).max(axis=1, keepdims=True)
                 code = np.round(x / np.maximum(peak, 1e-300) * 127).astype(np.int8)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([c.tobytes() for c in code], pa.binary())], ["node", "code"])
@@ -219,9 +216,10 @@ def nearest(rows: DataFrame, is_query, wanted: int = 20, id_column: str = "vec_i
     holders = points.select("node", "vec_id").withColumn("at", F.row_number().over(by_id)).where(F.col("at") <= wanted + 1).drop("at")
     vectors = points.groupBy("node").agg(F.first("vector").alias("vector"))
     graph = build_graph(vectors, **options)
+    longest = [r.node for r in vectors.orderBy(inner_product("vector", "vector").desc(), "node").limit(STARTS).collect()]
     asked = points.where(is_query).select(F.col("node"), F.col("vec_id").alias("query_id"))
     queries = asked.select("node").distinct().join(vectors, "node").join(graph, "node").select(
-        F.col("node").alias("query"), F.col("vector").alias("wish"), F.concat("near", F.array("node")).alias("near"))
+        F.col("node").alias("query"), F.col("vector").alias("wish"), F.concat("near", F.array("node", *map(F.lit, longest))).alias("near"))
     found = search(graph, vectors, queries, wanted + 1)
     pairs = found.withColumnRenamed("query", "q").join(asked.withColumnRenamed("node", "q"), "q").join(holders, "node").where(
         "vec_id <> query_id")

@@ -56,38 +56,47 @@ class PieceEncoder:
     def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
         self.encode_new = encode_new
         self.places = _Places()
-        self.ids, self.sizes, self.met = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+        self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32)
+        self.again = np.empty(0, bool)  # met in more than one call
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
         split = [text.encode("utf-8").split() if text else [] for text in texts]
         if len(self.places) > REMEMBERED:
             self._forget()
+        known = len(self.places)
         at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        self.again[at[at < known]] = True
         if new := self.places.new:
             ids, sizes = self.encode_new(new)
-            self.ids, self.sizes = np.r_[self.ids, ids.astype(np.uint32)], np.r_[self.sizes, sizes]
-            self.met = np.r_[self.met, np.zeros(len(new), np.int64)]
+            self._add(ids, sizes)
             self.places.new = []
-        self.met += np.bincount(at, minlength=len(self.met))
-        data = memoryview(gather(self.ids, (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]).astype("<u4").tobytes())
-        ends = np.r_[0, np.cumsum(self.sizes[at])][np.cumsum([len(s) for s in split], dtype=np.int64)] * 4
+        sizes = self.sizes[at]
+        data = memoryview(gather(self.ids, self.starts[at], sizes).astype("<u4", copy=False)).cast("B")
+        ends = np.r_[0, np.cumsum(sizes)][np.cumsum([len(s) for s in split], dtype=np.int64)] * 4
         return [bytes(data[a:b]) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
+        self.ids, self.sizes = np.r_[self.ids, ids.astype(np.uint32)], np.r_[self.sizes, sizes.astype(np.int32)]
+        self.again = np.r_[self.again, np.zeros(len(sizes), bool)]
+
     def _forget(self) -> None:
-        keep = self.met > 1
-        starts = np.cumsum(self.sizes) - self.sizes
+        keep, starts, sizes, ids = self.again, self.starts, self.sizes, self.ids
         kept = [piece for piece, stays in zip(self.places, keep.tolist()) if stays]
-        self.ids = gather(self.ids, starts[keep], self.sizes[keep])
-        self.sizes, self.met = self.sizes[keep], self.met[keep] // 4
+        self.__init__(self.encode_new)
         self.places = _Places(zip(kept, range(len(kept))))
+        self._add(gather(ids, starts[keep], sizes[keep]), sizes[keep])
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The slices of ``values`` that begin at ``starts``, one after another."""
-    ends = np.cumsum(lengths)
-    shift = np.repeat(starts - ends + lengths, lengths)
-    return values[shift + np.arange(len(shift))]
+    ends = np.cumsum(lengths, dtype=np.int64)
+    kind = np.int32 if len(values) + (int(ends[-1]) if len(ends) else 0) < 1 << 31 else np.int64
+    places = np.repeat((starts - ends + lengths).astype(kind), lengths)
+    places += np.arange(len(places), dtype=kind)
+    return values[places]
 
 
 def library_encoder(library: Tokenizer) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
