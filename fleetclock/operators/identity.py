@@ -4,10 +4,8 @@ Per project, every instance id and every instance name is a node, and each
 (id, name) pair seen in the logs links the two.  A connected component is
 one identity, labelled by its smallest instance id (code-point order).
 
-Labels are found by alternating minimum propagation, id -> name -> id,
-until no label shrinks.  Each round is two aggregations over the distinct
-pairs; the labels are checkpointed every round to cut the lineage, and the
-number of rounds is bounded by the longest rename chain.
+The components come from alternating star steps, whose number grows with the
+logarithm of the longest rename chain.
 """
 
 from __future__ import annotations
@@ -15,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetclock.operators.components import connected_components
 
-def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def identity_components(events: DataFrame) -> DataFrame:
     """One row per (project_id, instance_id, instance_name) pair with its identity and its size."""
     pairs = (
         events.where(F.col("project_id").isNotNull() & F.col("instance_id").isNotNull()
@@ -25,19 +25,11 @@ def identity_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    labels = pairs.select("project_id", "instance_id").distinct().withColumn("label", F.col("instance_id"))
-    for _ in range(max_rounds):
-        by_name = pairs.join(labels, ["project_id", "instance_id"]).groupBy("project_id", "instance_name").agg(
-            F.min("label").alias("label"))
-        fresh = pairs.join(by_name, ["project_id", "instance_name"]).groupBy("project_id", "instance_id").agg(
-            F.min("label").alias("label")).checkpoint()
-        shrunk = fresh.alias("n").join(labels.alias("o"), ["project_id", "instance_id"]).where(
-            F.col("n.label") < F.col("o.label")).limit(1).count()
-        labels = fresh
-        if not shrunk:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
+    node = lambda kind, column: F.struct("project_id", F.lit(kind).alias("kind"), F.col(column).alias("value"))
+    # Ids sort before names, so the smallest node of a component is its smallest id.
+    parts = connected_components(pairs.select(node(0, "instance_id").alias("a"), node(1, "instance_name").alias("b")))
+    labels = parts.where("node.kind = 0").select(
+        "node.project_id", F.col("node.value").alias("instance_id"), F.col("component.value").alias("label"))
     labelled = pairs.join(labels, ["project_id", "instance_id"])
     sizes = labelled.groupBy("project_id", "label").agg(
         F.count_distinct("instance_id").alias("ids"), F.count_distinct("instance_name").alias("names"))

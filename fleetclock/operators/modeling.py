@@ -17,19 +17,18 @@ def _day_index(dt: Column) -> Column:
     return F.datediff(dt, F.lit("1970-01-01").cast("date"))
 
 
-def forecast_project_hours(project_days: DataFrame, horizon_days: int = 28, history_days: int = 56) -> DataFrame:
+def forecast_project_hours(project_days: DataFrame, today: Column, horizon_days: int = 28) -> DataFrame:
     """Daily machine-hour forecast per project: linear trend plus a weekday effect.
 
-    ``project_days`` holds (project_id, dt, uptime_hr).  Days without rows
-    count as zero hours.  The model is fitted on the last ``history_days``
-    days of each project; ``lower``/``upper`` are the fit's residual
+    ``project_days`` holds (project_id, dt, uptime_hr).  The forecast covers
+    the days after ``today``.  The model is fitted on all whole days from each
+    project's first to yesterday, those without rows as zero hours; ``lower``/``upper`` are the fit's residual
     spread (one standard deviation), and forecasts are clipped at zero.
     """
     pkey = F.struct("project_id")
-    span = project_days.groupBy("project_id").agg(F.max("dt").alias("last_dt"))
+    span = project_days.groupBy("project_id").agg(F.min("dt").alias("first_dt"))
     grid = span.select(
-        "project_id", "last_dt",
-        F.explode(F.sequence(F.date_sub("last_dt", history_days - 1), F.col("last_dt"))).alias("dt"))
+        "project_id", F.explode(F.sequence(F.col("first_dt"), F.greatest(F.col("first_dt"), F.date_sub(today, 1)))).alias("dt"))
     hist = (
         grid.withColumn("pkey", pkey)
         .join(project_days.withColumn("pkey", pkey).select("pkey", "dt", "uptime_hr"), ["pkey", "dt"], "left")
@@ -40,16 +39,15 @@ def forecast_project_hours(project_days: DataFrame, horizon_days: int = 28, hist
     trend = hist.groupBy("pkey").agg(
         F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
         F.coalesce(F.regr_intercept("y", "x"), F.avg("y")).alias("intercept"),
-        F.max("last_dt").alias("last_dt"),
     )
-    resid = hist.join(trend.drop("last_dt"), "pkey").withColumn(
+    resid = hist.join(trend, "pkey").withColumn(
         "r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")))
     season = resid.groupBy("pkey", "weekday").agg(F.avg("r").alias("effect"))
     spread = resid.join(season, ["pkey", "weekday"]).groupBy("pkey").agg(
         F.coalesce(F.stddev_pop(F.col("r") - F.col("effect")), F.lit(0.0)).alias("sd"))
     future = trend.select(
         "pkey", "slope", "intercept",
-        F.explode(F.sequence(F.date_add("last_dt", 1), F.date_add("last_dt", horizon_days))).alias("dt"),
+        F.explode(F.sequence(F.date_add(today, 1), F.date_add(today, horizon_days))).alias("dt"),
     ).withColumn("weekday", F.weekday("dt"))
     fc = (future.join(season, ["pkey", "weekday"], "left").join(spread, "pkey")
           .withColumn("mean", F.col("intercept") + F.col("slope") * _day_index(F.col("dt"))
@@ -62,29 +60,31 @@ def forecast_project_hours(project_days: DataFrame, horizon_days: int = 28, hist
     )
 
 
-def anomalous_days(daily: DataFrame, threshold: float = 4.0, min_days: int = 7, floor_hr: float = 1.0) -> DataFrame:
+def anomalous_days(daily: DataFrame, now: Column, threshold: float = 4.0, floor_hr: float = 1.0) -> DataFrame:
     """Machine-days whose hours stray from the machine's usual day.
 
     The usual day is the median of the machine's daily hours; the spread is
     the median absolute deviation, scaled to a standard deviation and never
     below ``floor_hr``.  Days more than ``threshold`` spreads away are
-    flagged, for machines with at least ``min_days`` reported days.
+    flagged.  The day of ``now`` is unfinished and compared with the same
+    part of a usual day.
     """
+    passed = F.when(F.col("dt") == F.to_date(now), (F.hour(now) + F.minute(now) / 60) / 24).otherwise(1.0)
     keyed = daily.withColumn("machine", machine_key())
     centre = keyed.groupBy("machine").agg(
-        F.percentile_approx("uptime_hr", 0.5, 1000).alias("typical_hr"), F.count(F.lit(1)).alias("days"))
-    dev = keyed.join(centre, "machine").withColumn("dev", F.abs(F.col("uptime_hr") - F.col("typical_hr")))
+        F.percentile_approx("uptime_hr", 0.5, 1000).alias("typical_hr"))
+    dev = keyed.join(centre, "machine").withColumn("typical_hr", F.col("typical_hr") * passed).withColumn("dev", F.abs(F.col("uptime_hr") - F.col("typical_hr")))
     mad = dev.groupBy("machine").agg(F.percentile_approx("dev", 0.5, 1000).alias("mad"))
     scored = dev.join(mad, "machine").withColumn(
         "spread", F.greatest(F.col("mad") * F.lit(1.4826), F.lit(floor_hr))
     ).withColumn("score", (F.col("uptime_hr") - F.col("typical_hr")) / F.col("spread"))
-    return scored.where((F.col("days") >= min_days) & (F.abs(F.col("score")) > threshold)).select(
+    return scored.where(F.abs(F.col("score")) > threshold).select(
         *MACHINE_COLUMNS, "dt", "uptime_hr", "typical_hr", "score",
         F.when(F.col("score") > 0, F.lit("runaway")).otherwise(F.lit("unusually_short")).alias("kind"),
     )
 
 
-def idle_stop_schedule(hourly: DataFrame, sessions: DataFrame, max_window: int = 12) -> DataFrame:
+def idle_stop_schedule(hourly: DataFrame, sessions: DataFrame, max_window: int = 23) -> DataFrame:
     """Per machine, the daily stop window that would have saved the most running hours.
 
     Candidates are windows of 1 to ``max_window`` whole local hours

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetclock.operators import arrivals, loads
 from fleetclock.plans.run import Run
 from fleetclock.sources import logs as log_sources
-from fleetclock.sources.tables import TableStore, split_decorator
+from fleetclock.sources.published import published_table, write_published
+from fleetclock.sources.tables import TableStore, read_stored, split_decorator
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +49,11 @@ def publish_csv_object(spark: SparkSession, tables_dir: str, bucket: str | None
             return spark.createDataFrame([], "record_no bigint, cells array<string>")
         bucket, name, generation = pick
     one = files.where((F.col("bucket") == bucket) & (F.col("name") == name) & (F.col("generation") == generation))
-    recs = arrivals.records(arrivals.parsed_files(one)).select("record_no", "cells")
     table = name.rsplit("/", 1)[-1].removesuffix(arrivals.CSV_SUFFIX)
-    store = TableStore(spark, output_dir or run.path("published"))
-    return store.write(recs, table.replace(".", "_"), overwrite=True)
+    recs = arrivals.records(arrivals.parsed_files(one)).withColumn("table_name", F.lit(table))
+    root = output_dir or run.path("published")
+    write_published(root, one.select(F.lit(table).alias("table_name"), "name", "generation"), recs)
+    return published_table(spark, root, table)
 
 
 def _validated(run: Run) -> DataFrame:
@@ -94,10 +96,8 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
     )
     store = TableStore(spark, output_dir or run.path("loaded"))
     ledger = os.path.join(store.root, "_loaded_requests")
-    try:
-        done = {r[0] for r in spark.read.parquet(ledger).select("job_id").collect()}
-    except Exception:
-        done = set()
+    loaded = read_stored(spark, ledger)
+    done = set() if loaded is None else {r[0] for r in loaded.select("job_id").collect()}
     plan = accepted.select("job_id", "destination_table", "overwrite", "time_partitioning", "partition_field",
                            "fields", "submitted_at").orderBy("submitted_at", "job_id").collect()
     for job in plan:

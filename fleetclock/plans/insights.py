@@ -20,13 +20,14 @@ def machine_identity_components(spark: SparkSession, tables_dir: str, as_of: AsO
 def forecast_project_uptime(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
                             horizon_days: int = 28) -> DataFrame:
     """Each project's daily machine hours for the next ``horizon_days`` days, with a spread."""
-    daily = Run.start(spark, tables_dir, as_of).daily()
-    return modeling.forecast_project_hours(rollups.uptime_by_project_day(daily), horizon_days)
+    run = Run.start(spark, tables_dir, as_of)
+    return modeling.forecast_project_hours(rollups.uptime_by_project_day(run.daily()), run.today, horizon_days)
 
 
 def anomalous_uptime_days(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Machine-days far from the machine's usual running hours: forgotten or runaway machines."""
-    return modeling.anomalous_days(Run.start(spark, tables_dir, as_of).daily())
+    run = Run.start(spark, tables_dir, as_of)
+    return modeling.anomalous_days(run.daily(), run.now)
 
 
 def idle_shutdown_schedule(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

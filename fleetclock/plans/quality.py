@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetclock.operators import quality
 from fleetclock.plans.run import Run
+from fleetclock.sources import logs as log_sources
 
 
 def dedupe_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,8 +17,8 @@ def dedupe_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = Run.start(spark, tables_dir)
     audit, activity = run.raw_logs()
-    run.store(quality.deduplicated(audit), "dedup/audit_log")
-    run.store(quality.deduplicated(activity), "dedup/activity_log")
+    for name in (log_sources.AUDIT_LOG, log_sources.ACTIVITY_LOG):  # with every column, declared or not
+        run.store(quality.deduplicated(spark.read.parquet(run.table(name))), f"dedup/{name}")
     return quality.record_copies(audit, activity)
 
 

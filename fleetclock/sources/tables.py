@@ -14,6 +14,7 @@ import os
 import re
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
@@ -66,6 +67,21 @@ def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was stored there yet.
+
+    Only a missing path or a folder without data files means that; any other
+    error is raised, so a storage or permission fault never looks like an empty store.
+    """
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class TableStore:
     """Tables stored under ``root``."""
 
@@ -78,11 +94,7 @@ class TableStore:
         return os.path.join(self.root, *table.split("."))
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        return read_stored(self.spark, self.path(name)) is not None
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

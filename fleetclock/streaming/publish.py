@@ -2,8 +2,8 @@
 
 Only finalized objects whose name ends in ``.csv`` count; each replaces the
 table named after its base name, if it is newer (larger generation) than
-the file the table was last published from.  Published tables are the
-``table_name`` partitions of one dataset, so one micro-batch rewrites all
+the file the table was last published from.  Published tables are
+partitions of one dataset, so one micro-batch rewrites all
 the tables it touches in a single write and leaves the others alone.
 """
 
@@ -16,34 +16,19 @@ from pyspark.sql import functions as F
 
 from fleetclock.operators import arrivals
 from fleetclock.session import apply_settings, run_dir
+from fleetclock.sources.published import published_index, write_published
 from fleetclock.streaming.sources import bucket_stream, run_until_caught_up
 
-INDEX_COLUMNS = ("table_name", "source_name", "source_generation")
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def _overwrite_tables(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name").parquet(path))
-
-
 def publish_csv_arrivals(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Publish arriving ``.csv`` objects; returns which file each table was published from.
 
-    Each table (under ``tables/table_name=<name>``) holds the records of its
-    newest file (``record_no``, ``cells``).  Rerunning with the same
+    ``published_table`` reads the records (``record_no``, ``cells``) of a
+    table's newest file.  Rerunning with the same
     ``output_dir`` resumes from the stream checkpoint.
     """
     apply_settings(spark)
     root = output_dir or run_dir(spark, "published")
-    index_path, tables_path = os.path.join(root, "index"), os.path.join(root, "tables")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         candidates = (
@@ -54,27 +39,20 @@ def publish_csv_arrivals(spark: SparkSession, tables_dir: str, output_dir: str |
             .agg(F.max_by(F.struct("bucket", "name", "generation", "content"), F.col("generation")).alias("f"))
             .select("table_name", "f.*")
         )
-        index = _read(spark, index_path)
+        index = published_index(spark, root)
         if index is not None:
             candidates = candidates.join(index, "table_name", "left").where(
                 F.col("source_generation").isNull() | (F.col("generation") > F.col("source_generation"))
-            ).drop(*INDEX_COLUMNS[1:])
+            ).drop("source_name", "source_generation")
         chosen = candidates.checkpoint()
         if chosen.isEmpty():
             return
         recs = arrivals.records(arrivals.parsed_files(chosen.select("table_name", *arrivals.FILE_KEY, "content")))
-        _overwrite_tables(recs.select("table_name", "record_no", "cells"), tables_path)
-        _overwrite_tables(chosen.select("table_name", F.col("name").alias("source_name"),
-                                        F.col("generation").alias("source_generation")), index_path)
+        write_published(root, chosen, recs)
 
     run_until_caught_up(bucket_stream(spark, tables_dir, max_files), batch_fn, os.path.join(root, "_checkpoint"))
-    index = _read(spark, index_path)
+    index = published_index(spark, root)
     if index is None:
         return spark.createDataFrame([], "table_name string, source_name string, source_generation bigint")
-    return index.select(*INDEX_COLUMNS)
-
+    return index
 
-def published_table(spark: SparkSession, output_dir: str, table_name: str) -> DataFrame:
-    """Records of one published table."""
-    return spark.read.parquet(os.path.join(output_dir, "tables")).where(F.col("table_name") == table_name).select(
-        "record_no", "cells")

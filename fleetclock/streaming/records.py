@@ -23,18 +23,12 @@ from fleetclock.functions.columns import wall_clock
 from fleetclock.operators.events import events_with_status
 from fleetclock.session import apply_settings, run_dir
 from fleetclock.sources.logs import flatten_activity_log
+from fleetclock.sources.tables import read_stored
 from fleetclock.streaming.sources import activity_stream, audit_stream, run_until_caught_up
 
 RECORD_COLUMNS = ("log", "log_name", "insert_id", "ts")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def record_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Identifying columns of every record of both logs, as one stream."""
     def keys(df: DataFrame, log: str) -> DataFrame:
@@ -53,14 +47,14 @@ def stream_dedupe_log_records(spark: SparkSession, tables_dir: str, output_dir:
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(list(RECORD_COLUMNS)).withColumn("day", wall_clock("ts", "UTC").cast("date"))
-        seen = _read(spark, table)
+        seen = read_stored(spark, table)
         if seen is not None:
             days = [r[0] for r in new.select("day").distinct().collect()]
             new = new.join(seen.where(F.col("day").isin(days)), [*RECORD_COLUMNS, "day"], "left_anti")
         new.write.mode("append").partitionBy("log", "day").parquet(table)
 
     run_until_caught_up(record_stream(spark, tables_dir, max_files), batch_fn, os.path.join(root, "_checkpoint"))
-    out = _read(spark, table)
+    out = read_stored(spark, table)
     return out.select(*RECORD_COLUMNS) if out is not None else spark.createDataFrame(
         [], "log string, log_name string, insert_id string, ts timestamp")
 
@@ -103,7 +97,7 @@ def stream_hourly_operation_counts(spark: SparkSession, tables_dir: str, output_
 
     def batch_fn(changed: DataFrame, batch_id: int) -> None:
         changed = changed.withColumn("day", wall_clock("window_start", "UTC").cast("date"))
-        old = _read(spark, table)
+        old = read_stored(spark, table)
         merged = changed
         if old is not None:
             days = [r[0] for r in changed.select("day").distinct().collect()]

@@ -39,6 +39,7 @@ from fleetclock.operators.daily import DAILY_COLUMNS
 from fleetclock.operators.events import EVENT_COLUMNS, events_with_status
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.session import apply_settings, resolve_as_of, run_dir
+from fleetclock.sources.tables import read_stored
 from fleetclock.streaming.sources import activity_stream, audit_stream, run_until_caught_up
 
 LIFECYCLE_COLUMNS = ("insert_by", "insert_ts", "delete_by", "delete_ts")
@@ -64,10 +65,7 @@ class SessionStore:
         return os.path.join(self.root, name)
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except Exception:
-            return None
+        return read_stored(self.spark, self.path(name))
 
     def _overwrite_parts(self, df: DataFrame, name: str, parts: list[str]) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -17,6 +17,7 @@ import pytest
 from conftest import AS_OF
 from helpers import assert_same_rows, data_dir
 
+from fleetclock.sources.published import published_table
 from fleetclock.plans import duckdb_sql as S
 from fleetclock.streaming import publish, records, sessions
 
@@ -137,5 +138,5 @@ def test_publish_arrivals_keeps_newest_and_restarts(spark, scratch):
     from fleetclock.functions.csvtext import split_records
     for t, r in newest.items():
         recs = split_records(r["content"])[0][1:]
-        got = sorted((x.record_no, tuple(x.cells)) for x in publish.published_table(spark, out, t).collect())
+        got = sorted((x.record_no, tuple(x.cells)) for x in published_table(spark, out, t).collect())
         assert got == [(i, tuple(c)) for i, c in enumerate(recs, start=1)]
