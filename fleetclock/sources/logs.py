@@ -59,10 +59,10 @@ def read_load_jobs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The audit and activity logs of a tables folder."""
+    """The audit log and all activity-log shards of a tables folder, found by their name's beginning."""
     return (
         read_audit_log(spark, table_path(tables_dir, AUDIT_LOG)),
-        read_activity_log(spark, table_path(tables_dir, ACTIVITY_LOG)),
+        read_activity_log(spark, os.path.join(tables_dir, f"{ACTIVITY_LOG}*"), shard_from_file_name=True),
     )
 
 
