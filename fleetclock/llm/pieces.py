@@ -14,9 +14,9 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces that a Python worker remembers, about 220 MB.  At the limit it
+#: Pieces that a Python worker remembers, about 100 MB.  At the limit it
 #: forgets those met only once, which costs time later but changes no result.
-REMEMBERED = 1_200_000
+REMEMBERED = 500_000
 
 _workers: dict = {}
 
