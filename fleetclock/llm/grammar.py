@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     def make():
         library = Tokenizer.from_str(definition)
-        return PieceEncoder(library_encoder(library)), library.get_vocab_size()
+        return PieceEncoder(library_encoder(library), 1_200_000), library.get_vocab_size()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, terminals = once_per_worker(("library", hash(definition)), make)

@@ -53,8 +53,9 @@ class _Places(dict):
 class PieceEncoder:
     """Encodes texts with ``encode_new``, which maps new pieces (UTF-8) to all their ids and the number of ids of each."""
 
-    def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], remembered: int | None = None):
         self.encode_new = encode_new
+        self.remembered = remembered or REMEMBERED
         self.places = _Places()
         self.ids = np.empty(0, np.uint32)
         self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32)
@@ -63,7 +64,7 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
         split = [text.encode("utf-8").split() if text else [] for text in texts]
-        if len(self.places) > REMEMBERED:
+        if len(self.places) > self.remembered:
             self._forget()
         known = len(self.places)
         at = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
@@ -85,7 +86,7 @@ class PieceEncoder:
     def _forget(self) -> None:
         keep, starts, sizes, ids = self.again, self.starts, self.sizes, self.ids
         kept = [piece for piece, stays in zip(self.places, keep.tolist()) if stays]
-        self.__init__(self.encode_new)
+        self.__init__(self.encode_new, self.remembered)
         self.places = _Places(zip(kept, range(len(kept))))
         self._add(gather(ids, starts[keep], sizes[keep]), sizes[keep])
 
