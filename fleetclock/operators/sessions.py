@@ -35,7 +35,7 @@ HISTORY_COLUMNS = (
 )
 
 
-def _lifecycle_maxima() -> dict[str, Column]:
+def lifecycle_maxima() -> dict[str, Column]:
     """Creator and deleter, each field a separate maximum over the machine's rows."""
     is_insert = F.col("event") == F.lit("insert")
     is_delete = F.col("event") == F.lit("delete")
@@ -80,7 +80,7 @@ def collapsed_events(events: DataFrame, bucket_hours: int = 1) -> DataFrame:
     kept = sequenced(with_prev.where(keep), "machine", "bucket", EVENT_ORDER)
     return neighbours(
         kept, "machine", "bucket", EVENT_ORDER,
-        nxt=["username", "ts", "action", "event"], position="seq", key_max=_lifecycle_maxima(),
+        nxt=["username", "ts", "action", "event"], position="seq", key_max=lifecycle_maxima(),
     )
 
 
@@ -142,6 +142,6 @@ def lifecycle(collapsed: DataFrame) -> DataFrame:
     """One row per machine: creator, deleter and their times, and kept-event count."""
     return (
         collapsed.groupBy(*MACHINE_COLUMNS)
-        .agg(*[agg.alias(n) for n, agg in _lifecycle_maxima().items()], F.count(F.lit(1)).alias("events"))
+        .agg(*[agg.alias(n) for n, agg in lifecycle_maxima().items()], F.count(F.lit(1)).alias("events"))
         .select(*MACHINE_COLUMNS, "insert_by", "insert_ts", "delete_by", "delete_ts", "events")
     )

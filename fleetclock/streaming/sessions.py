@@ -1,62 +1,83 @@
 """Keeping the session and daily reports current as log records stream in.
 
-Stored state, each table partitioned by a hash bucket ``mb`` of the
-machine key:
-
-* ``events``      completed events, also partitioned by local date and by
-  the micro-batch that brought them, so a replayed batch overwrites its
-  own rows and reads of recent history prune by date;
-* ``lifecycle``   the insert and delete events alone, for the creator and
-  deleter attribution, which spans a machine's whole history;
-* ``receipts``    the latest receive time of each micro-batch;
-* ``sessions`` and ``daily``, the two reports.
-
-For each micro-batch the affected machines are those with a new record
-and those with an open session (whose length moves with the clock).  A
-machine's sessions before its last stored session start preceding its
-earliest new record cannot change, so only the events from that start on
-are re-read and re-paired; a late record that splits, closes, erases or
-reattributes a session is handled like any other.  Creator and deleter
-come from the small ``lifecycle`` table and are re-applied to all of the
-machine's sessions.  Days from the first recomputed date on are summed
-again; earlier days are kept.  Only the touched buckets of each table are
-rewritten, carrying other machines' rows over unchanged.
+The store holds only facts that no later report time can change.  How long an
+open session has run, and which records lie ahead of a report's ``as_of``, is
+worked out when the report is read, so a restart with a later ``as_of`` needs
+no new records to be right.
+
+Every micro-batch adds its own files and changes none of the earlier ones:
+
+* ``events``    completed events, by machine bucket and month;
+* ``lifecycle`` the insert and delete events alone, for creator and deleter;
+* ``redone``    machines with new events, and from which time on their
+  sessions were built again (NULL: from the beginning);
+* ``periods``   the sessions built again;
+* ``days``      seconds of closed sessions per machine and local date, summed again;
+* ``receipts``  the batch's latest receive time, written last.
+
+A machine's sessions before the last one that starts ahead of its earliest new
+event cannot change, so only events from that start on are read and paired
+again.  A stored session or day counts until a later batch has redone its
+machine from that time or earlier.  A batch without a receipt does not count:
+one that was stopped midway is invisible, and is written again on restart.
 """
 
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetclock.functions.columns import LOCAL_ZONE, MACHINE_COLUMNS, machine_key, wall_clock_literal
-from fleetclock.operators import daily as daily_ops
+from fleetclock.functions.columns import (
+    LOCAL_ZONE,
+    MACHINE_COLUMNS,
+    format_duration,
+    instance_label,
+    instant_literal,
+    machine_key,
+    seconds_between,
+    wall_clock_literal,
+)
 from fleetclock.operators import rollups
 from fleetclock.operators import sessions as session_ops
-from fleetclock.operators.daily import DAILY_COLUMNS
+from fleetclock.operators.daily import DAILY_COLUMNS, session_days
 from fleetclock.operators.events import EVENT_COLUMNS, events_with_status
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.session import apply_settings, resolve_as_of, run_dir
 from fleetclock.sources.tables import read_stored
 from fleetclock.streaming.sources import activity_stream, audit_stream, run_until_caught_up
 
-LIFECYCLE_COLUMNS = ("insert_by", "insert_ts", "delete_by", "delete_ts")
+_NAMES = "project_id string, instance_id string, instance_name string"
+_MACHINE = f"machine struct<{_NAMES.replace(' string', ': string')}>"
+_EVENTS = f"{_NAMES}, username string, ts timestamp_ntz, event string, raw_ts timestamp, ingest_batch bigint, mb int"
 
+SCHEMAS = {
+    "events": f"{_EVENTS}, month date",
+    "lifecycle": _EVENTS,
+    "redone": f"{_MACHINE}, mb int, redo_from timestamp_ntz, ingest_batch bigint",
+    "periods": f"{_MACHINE}, start_by string, start_ts timestamp_ntz, stop_by string, stop_ts timestamp_ntz, ingest_batch bigint",
+    "days": f"{_MACHINE}, dt date, seconds bigint, ingest_batch bigint",
+    "receipts": "received timestamp, ingest_batch bigint",
+}
+PERIOD_COLUMNS = ("machine", "start_by", "start_ts", "stop_by", "stop_ts")
 
-def machine_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in MACHINE_COLUMNS]), F.lit(buckets)).cast("int")
+
+def _month(day: Column) -> Column:
+    return F.trunc(day, "month")
+
+
+def _unpacked(df: DataFrame) -> DataFrame:
+    return df.select("*", *[F.col(f"machine.{c}").alias(c) for c in MACHINE_COLUMNS])
 
 
 class SessionStore:
     """Session and daily reports maintained from a stream of log records."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None, buckets: int = 64,
-                 zone: str = LOCAL_ZONE, bucket_hours: int = 1):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, zone: str = LOCAL_ZONE, bucket_hours: int = 1):
         self.spark = spark
         self.root = root
-        self.as_of = as_of
         self.buckets = buckets
         self.zone = zone
         self.bucket_hours = bucket_hours
@@ -64,153 +85,138 @@ class SessionStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _read(self, name: str) -> DataFrame | None:
-        return read_stored(self.spark, self.path(name))
+    def _read(self, name: str, upto: int | None = None) -> DataFrame:
+        """Rows of a table that batches up to ``upto`` (default: the last finished one) brought."""
+        stored = read_stored(self.spark, self.path(name), SCHEMAS[name])
+        if stored is None:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return stored.where(F.col("ingest_batch") <= (self.last_batch() if upto is None else upto))
 
-    def _overwrite_parts(self, df: DataFrame, name: str, parts: list[str]) -> None:
+    def _add(self, df: DataFrame, name: str, *parts: str) -> None:
+        """Store a batch's rows; a batch that is repeated replaces its own."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(name)))
+         .partitionBy("ingest_batch", *parts).parquet(self.path(name)))
 
-    def report_as_of(self) -> datetime:
-        """The fixed ``as_of``, else the latest receive time seen so far."""
-        if self.as_of is not None:
-            return self.as_of
+    def last_batch(self) -> int:
+        """The last finished micro-batch, -1 before the first."""
+        receipts = read_stored(self.spark, self.path("receipts"), SCHEMAS["receipts"])
+        last = None if receipts is None else receipts.agg(F.max("ingest_batch")).first()[0]
+        return -1 if last is None else last
+
+    def latest_receipt(self) -> datetime:
+        """The latest receive time seen so far; now, if nothing was received."""
         micros = self._read("receipts").agg(F.max(F.unix_micros("received"))).first()[0]
-        return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
+        return datetime.now(timezone.utc) if micros is None else datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
 
+    # -- writing ---------------------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of records and refresh the affected machines."""
-        batch = batch.withColumn("mb", machine_bucket(self.buckets)).withColumn("ingest_batch", F.lit(batch_id))
-        self._overwrite_parts(batch.groupBy("ingest_batch").agg(F.max("received").alias("received")),
-                              "receipts", ["ingest_batch"])
-        completed = (batch.where("completed").select(*EVENT_COLUMNS, "raw_ts", "mb", "ingest_batch")
-                     .withColumn("dt", F.to_date("ts")))
-        self._overwrite_parts(completed, "events", ["mb", "dt", "ingest_batch"])
-        self._overwrite_parts(completed.where(F.col("event").isin("insert", "delete")).drop("dt"),
-                              "lifecycle", ["mb", "ingest_batch"])
-        touched = completed.select(machine_key().alias("machine"), "mb", "ts")
-        sessions = self._read("sessions")
-        if sessions is not None:
-            running = sessions.where(F.col("stop_ts").isNull()).select(
-                machine_key().alias("machine"), "mb", F.lit(None).cast("timestamp_ntz").alias("ts"))
-            touched = touched.unionByName(running)
-        affected = touched.groupBy("machine", "mb").agg(F.min("ts").alias("first_new"))
-        if sessions is not None:
-            starts = sessions.select(machine_key().alias("machine"), "start_ts")
-            anchors = affected.join(starts, "machine", "left").where(
-                F.col("start_ts").isNull() | F.col("first_new").isNull() | (F.col("start_ts") < F.col("first_new")))
-            affected = affected.join(
-                anchors.groupBy("machine").agg(F.max("start_ts").alias("redo_from")), "machine", "left")
-        else:
-            affected = affected.withColumn("redo_from", F.lit(None).cast("timestamp_ntz"))
-        affected = affected.select("machine", "mb", "redo_from").checkpoint()
-        if affected.isEmpty():
+        """Store one micro-batch of records and redo the machines it touches."""
+        if batch_id <= self.last_batch():
             return
-        self.refresh(affected)
-
-    def refresh(self, affected: DataFrame) -> None:
-        """Recompute the ``affected`` machines (``machine``, ``mb``, ``redo_from``).
-
-        ``redo_from`` is the start of the last session that is kept as it is
-        up to that point; NULL recomputes the machine's whole history.
+        batch = batch.withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+        completed = batch.where("completed and raw_ts is not null").select(
+            *EVENT_COLUMNS, "raw_ts", "ingest_batch",
+            F.pmod(F.xxhash64(*MACHINE_COLUMNS), F.lit(self.buckets)).cast("int").alias("mb"))
+        self._add(completed.withColumn("month", _month(F.to_date("ts"))), "events", "mb", "month")
+        events = self._read("events", batch_id).withColumn("machine", machine_key())
+        new = events.where(F.col("ingest_batch") == batch_id)
+        self._add(new.where(F.col("event").isin("insert", "delete")).drop("machine", "month"), "lifecycle")
+        self._add(self._to_redo(new, batch_id), "redone")
+        redone = self._read("redone", batch_id).where(F.col("ingest_batch") == batch_id)
+        self._add(self._rebuilt_periods(events, redone, batch_id), "periods")
+        self._add(self._rebuilt_days(redone, batch_id), "days")
+        self._add(batch.groupBy("ingest_batch").agg(F.max("received").alias("received")), "receipts")
+
+    def _to_redo(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Machines with new events, and the start of the session from which each is built again."""
+        first = new.groupBy("machine", "mb").agg(F.min("ts").alias("first_new"))
+        starts = self._current("periods", "start_ts", batch_id - 1).select("machine", "start_ts")
+        anchors = first.join(starts, "machine").where("start_ts < first_new").groupBy("machine").agg(
+            F.max("start_ts").alias("anchor"))
+        known = self._read("redone", batch_id - 1).select("machine", F.lit(True).alias("known")).distinct()
+        return first.join(anchors, "machine", "left").join(known, "machine", "left").select(
+            "machine", "mb", F.coalesce("anchor", F.when(F.col("known").isNull(), F.col("first_new"))).alias("redo_from"),
+            F.lit(batch_id).cast("long").alias("ingest_batch"))
+
+    def _rebuilt_periods(self, events: DataFrame, redone: DataFrame, batch_id: int) -> DataFrame:
+        bounds = redone.groupBy("mb").agg(
+            F.min(_month(F.to_date("redo_from"))).alias("since"), F.max(F.col("redo_from").isNull()).alias("whole"))
+        needed = F.lit(False)
+        for mb, since, whole in bounds.collect():  # one row per machine bucket
+            part = F.col("mb") == mb
+            needed = needed | (part if whole else part & (F.col("month") >= F.lit(since)))
+        history = events.where(needed).join(redone.select("machine", "redo_from"), "machine").where(
+            "redo_from is null or ts >= redo_from")
+        return self._periods(history).withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+
+    def _periods(self, history: DataFrame) -> DataFrame:
+        """Start and stop of every session; the moment that measures open ones does not matter here."""
+        built = session_ops.sessions(history.select(*EVENT_COLUMNS), F.col("ts"), self.bucket_hours)
+        return built.withColumn("machine", machine_key()).select(*PERIOD_COLUMNS)
+
+    def _rebuilt_days(self, redone: DataFrame, batch_id: int) -> DataFrame:
+        since = redone.select("machine", F.to_date("redo_from").alias("since"))
+        closed = self._current("periods", "start_ts", batch_id).where("stop_ts is not null").join(since, "machine").where(
+            "since is null or to_date(stop_ts) >= since")
+        return self._day_seconds(closed, F.lit("0001-01-01").cast("timestamp_ntz")).join(since, "machine").where(
+            "since is null or dt >= since").groupBy("machine", "dt").agg(F.sum("seconds").alias("seconds")).withColumn(
+            "ingest_batch", F.lit(batch_id).cast("long"))
+
+    @staticmethod
+    def _day_seconds(periods: DataFrame, now: Column) -> DataFrame:
+        lengths = _unpacked(periods.select(*PERIOD_COLUMNS)).withColumn(
+            "uptime_sec", seconds_between("start_ts", F.coalesce("stop_ts", now)))
+        return session_days(lengths, now).select(machine_key().alias("machine"), "dt", "seconds")
+
+    # -- reading ---------------------------------------------------------------
+    def _current(self, name: str, time: str, upto: int | None = None) -> DataFrame:
+        """Stored rows that no later batch has redone."""
+        later = Window.partitionBy("machine").orderBy("ingest_batch").rowsBetween(1, Window.unboundedFollowing)
+        beginning = F.lit("0001-01-01").cast("timestamp_ntz")
+        until = self._read("redone", upto).select(
+            "machine", "ingest_batch", F.min(F.coalesce("redo_from", beginning)).over(later).alias("until"))
+        limit = F.col("until") if time == "start_ts" else F.to_date("until")
+        return self._read(name, upto).join(until, ["machine", "ingest_batch"]).where(
+            F.col("until").isNull() | (F.col(time) < limit)).drop("until", "ingest_batch")
+
+    def _at(self, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+        """Sessions at ``as_of``, and seconds per day of those closed sessions that are not marked ``moving``.
+
+        Machines with events after ``as_of`` are paired again from their earlier ones.
         """
-        as_of = self.report_as_of()
-        cut = F.col("raw_ts") <= F.lit(as_of.isoformat()).cast("timestamp")
+        cut = F.col("raw_ts") <= instant_literal(as_of)
+        events = self._read("events").withColumn("machine", machine_key())
+        day_before = (as_of - timedelta(days=1)).date()
+        ahead = events.where(~cut & (F.col("month") >= _month(F.lit(day_before)))).select("machine").distinct().checkpoint()
+        periods = self._current("periods", "start_ts").select(*PERIOD_COLUMNS, F.col("stop_ts").isNull().alias("moving"))
+        days = self._current("days", "dt")
+        if not ahead.isEmpty():
+            again = self._periods(events.where(cut).join(ahead, "machine", "left_semi"))
+            periods = periods.join(ahead, "machine", "left_anti").unionByName(again.withColumn("moving", F.lit(True)))
+            days = days.join(ahead, "machine", "left_anti")
+        return periods, days
+
+    def sessions(self, as_of: datetime | None = None) -> DataFrame:
+        """The session report at ``as_of`` (default: the latest receive time)."""
+        as_of = as_of or self.latest_receipt()
         now = wall_clock_literal(as_of, self.zone)
-        bounds = affected.groupBy("mb").agg(
-            F.min(F.to_date("redo_from")).alias("d_lo"), F.max(F.col("redo_from").isNull()).alias("whole"))
-        pruning = None
-        for mb, d_lo, whole in bounds.collect():
-            part = F.col("mb") == F.lit(mb)
-            if not whole and d_lo is not None:
-                part = part & (F.col("dt") >= F.lit(d_lo))
-            pruning = part if pruning is None else pruning | part
-        events = (
-            self._read("events").where(pruning).where(cut)
-            .withColumn("machine", machine_key())
-            .join(affected, ["machine", "mb"])
-            .where(F.col("redo_from").isNull() | (F.col("ts") >= F.col("redo_from")))
-            .select(*EVENT_COLUMNS)
-        )
-        life = self._lifecycle(affected, cut)
-        fresh = (
-            session_ops.sessions(events, now, self.bucket_hours).drop(*LIFECYCLE_COLUMNS)
-            .withColumn("machine", machine_key())
-        )
-        mbs = [r[0] for r in bounds.select("mb").collect()]
-        old = self._read("sessions")
-        if old is not None:
-            old = old.where(F.col("mb").isin(mbs)).withColumn("machine", machine_key())
-            others = old.join(affected.select("machine"), "machine", "left_anti")
-            earlier = old.join(affected, ["machine", "mb"]).where(
-                F.col("redo_from").isNotNull() & (F.col("start_ts") < F.col("redo_from")))
-            mine = earlier.select(*SESSION_COLUMNS, "machine").drop(*LIFECYCLE_COLUMNS).unionByName(fresh)
-        else:
-            others, mine = None, fresh
-        mine = (mine.join(life, "machine", "left").withColumn("mb", machine_bucket(self.buckets))
-                .select(*SESSION_COLUMNS, "mb"))
-        merged = mine if others is None else others.select(*SESSION_COLUMNS, "mb").unionByName(mine)
-        merged = merged.checkpoint()
-        self._write_buckets(merged, "sessions", mbs)
-        self._refresh_daily(merged, affected, mbs, now)
-
-    def _lifecycle(self, affected: DataFrame, cut) -> DataFrame:
-        """Creator and deleter of each affected machine over its whole history up to ``as_of``."""
-        life = self._read("lifecycle")
-        empty = affected.select("machine").withColumns({c: F.lit(None) for c in LIFECYCLE_COLUMNS})
-        if life is None:
-            return empty.select("machine", *[F.col(c).cast("string" if c.endswith("by") else "timestamp_ntz")
-                                             for c in LIFECYCLE_COLUMNS])
-        is_insert = F.col("event") == F.lit("insert")
-        is_delete = F.col("event") == F.lit("delete")
-        return (
-            life.where(cut).withColumn("machine", machine_key())
-            .join(affected.select("machine", "mb"), ["machine", "mb"], "left_semi")
-            .groupBy("machine").agg(
-                F.max(F.when(is_insert, F.col("username"))).alias("insert_by"),
-                F.max(F.when(is_insert, F.col("ts"))).alias("insert_ts"),
-                F.max(F.when(is_delete, F.col("username"))).alias("delete_by"),
-                F.max(F.when(is_delete, F.col("ts"))).alias("delete_ts"),
-            )
-        )
-
-    def _refresh_daily(self, sessions: DataFrame, affected: DataFrame, mbs: list[int], now) -> None:
-        """Re-sum the affected machines' days from their first recomputed date on."""
-        since = affected.select("machine", F.to_date("redo_from").alias("d_lo"))
-        mine = sessions.withColumn("machine", machine_key()).join(since, "machine")
-        covering = mine.where(F.col("d_lo").isNull()
-                              | (F.coalesce(F.to_date("stop_ts"), now.cast("date")) >= F.col("d_lo")))
-        fresh = (daily_ops.daily_uptime(covering.drop("machine", "d_lo"), now)
-                 .withColumn("machine", machine_key()).join(since, "machine")
-                 .where(F.col("d_lo").isNull() | (F.col("dt") >= F.col("d_lo"))))
-        old = self._read("daily")
-        parts = [fresh.select(*DAILY_COLUMNS)]
-        if old is not None:
-            old = old.where(F.col("mb").isin(mbs)).withColumn("machine", machine_key())
-            parts.append(old.join(affected.select("machine"), "machine", "left_anti").select(*DAILY_COLUMNS))
-            parts.append(old.join(since, "machine").where(F.col("d_lo").isNotNull() & (F.col("dt") < F.col("d_lo")))
-                         .select(*DAILY_COLUMNS))
-        merged = parts[0]
-        for part in parts[1:]:
-            merged = merged.unionByName(part)
-        merged = merged.withColumn("mb", machine_bucket(self.buckets)).checkpoint()
-        self._write_buckets(merged, "daily", mbs)
-
-    def _write_buckets(self, merged: DataFrame, name: str, mbs: list[int]) -> None:
-        """Overwrite exactly the buckets ``mbs`` of a table with ``merged`` (emptied buckets too)."""
-        self._overwrite_parts(merged, name, ["mb"])
-        emptied = set(mbs) - {r[0] for r in merged.select("mb").distinct().collect()}
-        for mb in emptied:
-            self.spark.createDataFrame([], merged.drop("mb").schema).write.mode("overwrite").parquet(
-                os.path.join(self.path(name), f"mb={mb}"))
-
-    def sessions(self) -> DataFrame:
-        df = self._read("sessions")
-        return df.select(*SESSION_COLUMNS) if df is not None else None
-
-    def daily(self) -> DataFrame:
-        df = self._read("daily")
-        return df.select(*DAILY_COLUMNS) if df is not None else None
+        periods, _ = self._at(as_of)
+        life = self._read("lifecycle").where(F.col("raw_ts") <= instant_literal(as_of)).groupBy(
+            machine_key().alias("machine")).agg(*[agg.alias(name) for name, agg in session_ops.lifecycle_maxima().items()])
+        return _unpacked(periods.join(life, "machine", "left")).withColumn(
+            "uptime_sec", seconds_between("start_ts", F.coalesce("stop_ts", now)).cast("long")).withColumns({
+                "instance": instance_label(), "last_action_ts": F.coalesce("stop_ts", "start_ts"),
+                "uptime": format_duration("uptime_sec")}).select(*SESSION_COLUMNS)
+
+    def daily(self, as_of: datetime | None = None) -> DataFrame:
+        """The daily report at ``as_of`` (default: the latest receive time)."""
+        as_of = as_of or self.latest_receipt()
+        periods, days = self._at(as_of)
+        moving = self._day_seconds(periods.where("moving"), wall_clock_literal(as_of, self.zone))
+        total = days.select("machine", "dt", "seconds").unionByName(moving).groupBy("machine", "dt").agg(
+            F.sum("seconds").alias("seconds"))
+        return _unpacked(total).withColumns({
+            "instance": instance_label(), "uptime_hr": F.col("seconds") / F.lit(60) / F.lit(60)}).select(*DAILY_COLUMNS)
 
     def follow(self, tables_dir: str, max_files: int | None = None) -> "SessionStore":
         """Consume both log streams under ``tables_dir`` until caught up."""
@@ -220,8 +226,9 @@ class SessionStore:
         return self
 
 
-def _store(spark: SparkSession, store_dir: str | None, as_of: datetime | None) -> SessionStore:
-    return SessionStore(spark, store_dir or run_dir(spark, "session-store"), as_of)
+def _followed(spark: SparkSession, tables_dir: str, store_dir: str | None, max_files: int | None) -> SessionStore:
+    apply_settings(spark)
+    return SessionStore(spark, store_dir or run_dir(spark, "session-store")).follow(tables_dir, max_files)
 
 
 def incremental_session_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
@@ -232,34 +239,31 @@ def incremental_session_refresh(spark: SparkSession, tables_dir: str, store_dir:
     records received so far, at the latest receive time.  Rerunning with the
     same ``store_dir`` resumes after the last consumed file.
     """
-    apply_settings(spark)
-    return _store(spark, store_dir, None).follow(tables_dir, max_files).sessions()
+    return _followed(spark, tables_dir, store_dir, max_files).sessions()
 
 
 def upsert_daily_uptime(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                         max_files: int | None = None) -> DataFrame:
-    """Keep a stored daily table current in place as late log rows change past days."""
-    apply_settings(spark)
-    return _store(spark, store_dir, None).follow(tables_dir, max_files).daily()
+    """Keep a stored daily table current as late log rows change past days."""
+    return _followed(spark, tables_dir, store_dir, max_files).daily()
 
 
 def stream_session_audit(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
                          store_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The session report at ``as_of`` (default: now), maintained while records stream in."""
-    apply_settings(spark)
-    return _store(spark, store_dir, resolve_as_of(as_of)).follow(tables_dir, max_files).sessions()
+    moment = resolve_as_of(as_of)
+    return _followed(spark, tables_dir, store_dir, max_files).sessions(moment)
 
 
 def stream_daily_uptime(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
                         store_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """The daily report at ``as_of`` (default: now), maintained while records stream in."""
-    apply_settings(spark)
-    return _store(spark, store_dir, resolve_as_of(as_of)).follow(tables_dir, max_files).daily()
+    moment = resolve_as_of(as_of)
+    return _followed(spark, tables_dir, store_dir, max_files).daily(moment)
 
 
 def stream_open_sessions(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None,
                          store_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Machines running at ``as_of``, kept current from streaming records."""
-    apply_settings(spark)
-    store = _store(spark, store_dir, resolve_as_of(as_of)).follow(tables_dir, max_files)
-    return rollups.running_at_as_of(store.sessions())
+    moment = resolve_as_of(as_of)
+    return rollups.running_at_as_of(_followed(spark, tables_dir, store_dir, max_files).sessions(moment))

@@ -17,6 +17,9 @@ import pytest
 from conftest import AS_OF
 from helpers import assert_same_rows, data_dir
 
+from pyspark.sql import functions as F
+
+from fleetclock.functions.columns import wall_clock
 from fleetclock.sources.published import published_table
 from fleetclock.plans import duckdb_sql as S
 from fleetclock.streaming import publish, records, sessions
@@ -82,6 +85,55 @@ def test_stream_reports_at_fixed_as_of(spark, arrivals_dir, scratch):
     assert_same_rows(running, S.RUNNING_AT_AS_OF_SQL, arrivals_dir, AS_OF)
 
 
+def test_stored_sessions_serve_any_report_time(spark, arrivals_dir, scratch):
+    _arrive(arrivals_dir)
+    store = os.path.join(scratch, "store")
+    for as_of in (datetime(2024, 7, 3, 12, tzinfo=timezone.utc), AS_OF, datetime(2024, 12, 24, tzinfo=timezone.utc)):
+        assert_same_rows(sessions.stream_session_audit(spark, arrivals_dir, as_of, store, max_files=2), S.SESSION_AUDIT_SQL, arrivals_dir, as_of)
+        assert_same_rows(sessions.stream_daily_uptime(spark, arrivals_dir, as_of, store, max_files=2), S.DAILY_UPTIME_SQL, arrivals_dir, as_of)
+
+
+def _batch(spark, *rows):
+    """Made-up completed records: machine, verb, time and receive time."""
+    values = [("p", "1234567", m, "ann", verb, at, received) for m, verb, at, received in rows]
+    found = spark.createDataFrame(values, "project_id string, instance_id string, instance_name string, username string, "
+                                  "event string, at string, got string")
+    instant = F.to_timestamp("at")
+    return found.select("*", instant.alias("raw_ts"), wall_clock(instant).alias("ts"), F.to_timestamp("got").alias("received"),
+                        F.lit(True).alias("completed"))
+
+
+def _lengths(report):
+    return {(r.instance_name, r.uptime_sec, r.stop_ts is None) for r in report.collect()}
+
+
+def test_a_stopped_batch_is_invisible_and_written_again(spark, scratch, monkeypatch):
+    store = sessions.SessionStore(spark, scratch)
+    store.apply_batch(_batch(spark, ("a", "start", "2024-05-01 10:00:00", "2024-05-01 10:01:00"),
+                             ("b", "start", "2024-05-01 12:00:00", "2024-05-01 10:01:00")), 0)  # b is stamped ahead of its receipt
+    assert _lengths(store.sessions()) == {("a", 60, True)}
+    before = {os.path.join(d, f) for d, _, files in os.walk(scratch) for f in files if f.endswith(".parquet")}
+
+    late = _batch(spark, ("a", "stop", "2024-05-01 11:00:00", "2024-05-01 13:00:00"))
+    add = store._add
+
+    def fails(df, name, *parts):
+        if name == "days":
+            raise OSError("disk lost")
+        add(df, name, *parts)
+
+    monkeypatch.setattr(store, "_add", fails)
+    with pytest.raises(OSError):
+        store.apply_batch(late, 1)
+    assert _lengths(store.sessions()) == {("a", 60, True)}
+    monkeypatch.setattr(store, "_add", add)
+    store.apply_batch(late, 1)
+    store.apply_batch(late, 1)
+    assert _lengths(store.sessions()) == {("a", 3600, False), ("b", 3600, True)}
+    assert {(r.instance_name, r.uptime_hr) for r in store.daily().collect()} == {("a", 1.0), ("b", 1.0)}
+    assert all(map(os.path.exists, before))
+
+
 def test_stream_dedupe_across_batches(spark, arrivals_dir, scratch):
     _arrive(arrivals_dir, upto=2)
     out = os.path.join(scratch, "dedupe")
