@@ -8,7 +8,7 @@ notifications share an ``event_id`` and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetclock.functions.csvtext import parse_csv
@@ -52,12 +52,10 @@ def arrival_audit(bucket_events: DataFrame) -> DataFrame:
     with_table = n.withColumn("outcome", outcome).withColumn(
         "table_name", F.when(published, table_name("name"))
     )
-    newest = F.max(F.when(F.col("outcome") == "published", F.col("generation"))).over(
-        Window.partitionBy("table_name")
-    )
-    return with_table.select(
+    newest = with_table.where("outcome = 'published'").groupBy("table_name").agg(F.max("generation").alias("newest"))
+    return with_table.join(newest, "table_name", "left").select(
         "event_id", "name", "outcome", "table_name",
-        F.when(F.col("outcome") == "published", F.coalesce(newest > F.col("generation"), F.lit(False)))
+        F.when(F.col("outcome") == "published", F.coalesce(F.col("newest") > F.col("generation"), F.lit(False)))
         .alias("superseded"),
     )
 

@@ -10,7 +10,7 @@ pass; the first failing check gives the reason:
 ``duplicate_name``  a column name twice;
 ``cell_count``      a record whose cell count differs from the schema;
 ``bad_cast``        a non-NULL cell that a strict cast rejects;
-``other_day``       a ``$YYYYMMDD`` target receiving a row of another day;
+``other_day``       a ``$YYYYMMDD`` target receiving a row of another day, or naming no real day;
 ``bad_partition_field``  a day-partitioned request whose partition field is
                     not a DATE, TIMESTAMP or DATETIME column of the schema.
 
@@ -20,7 +20,10 @@ destination untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+from pyspark.errors import AnalysisException, ArithmeticException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetclock.functions.columns import wall_clock
@@ -42,11 +45,8 @@ DECLARED_TYPES = {
     "DATE": "date",
 }
 
-#: Further Spark SQL type names accepted as they are (upper-cased text).
-SQL_TYPE_PATTERN = (
-    r"^(TINYINT|SMALLINT|INT|BIGINT|LONG|SHORT|BYTE|REAL|DOUBLE|BINARY|TIMESTAMP_NTZ|TIMESTAMP_LTZ"
-    r"|(DECIMAL|DEC|NUMERIC)\(\s*\d+\s*(,\s*\d+\s*)?\)|(VARCHAR|CHAR)\(\s*\d+\s*\))$"
-)
+#: Types that Spark knows but Parquet cannot hold.
+NOT_STORED = ("void", "interval")
 
 REASONS = ("missing_source", "unknown_type", "duplicate_name", "cell_count", "bad_cast", "other_day",
            "bad_partition_field")
@@ -57,11 +57,21 @@ DAY_TYPES = ("date", "timestamp", "timestamp_ntz")
 _DECORATED = r"^(.+)\$(\d{8})$"
 
 
-def resolve_type(type_name: Column) -> Column:
-    """Spark type text for a declared type name; NULL when unknown."""
-    upper = F.upper(type_name)
-    mapping = F.create_map(*[F.lit(x) for kv in DECLARED_TYPES.items() for x in kv])
-    return F.coalesce(mapping[upper], F.when(upper.rlike(SQL_TYPE_PATTERN), F.lower(type_name)))
+def accepted_types(spark: SparkSession, names: Iterable[str]) -> dict[str, str]:
+    """Spark type text for every name (upper case) that cells can be loaded as.
+
+    Names outside ``DECLARED_TYPES`` are left to Spark's own type parser.
+    """
+    found = {}
+    nothing = spark.range(0)
+    for name in {*names, *DECLARED_TYPES}:
+        try:
+            kind = nothing.select(F.lit("").try_cast(DECLARED_TYPES.get(name, name)).alias("cell")).dtypes[0][1]
+        except (AnalysisException, ArithmeticException):  # no such type, or not one that text casts to
+            continue
+        if kind not in NOT_STORED:
+            found[name] = kind
+    return found
 
 
 def _typed_ok(cell: Column, type_col: Column, types: list[str]) -> Column:
@@ -82,11 +92,11 @@ def _day_of_cell(cell: Column, type_col: Column) -> Column:
     )
 
 
-def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataFrame:
+def validate(jobs: DataFrame, parsed: DataFrame, types: dict[str, str]) -> DataFrame:
     """One row per request with ``reason`` and ``column`` of its first failing check, ``rows`` and ``fields``.
 
     ``parsed`` holds parsed files (see ``arrivals.parsed_files``);
-    ``type_names`` lists the Spark type texts the requests resolve to.
+    ``types`` comes from ``accepted_types`` over all type names of the requests.
     """
     files = parsed.select(
         *[F.col(c).alias(f"src_{c}") for c in FILE_KEY], "records", F.lit(True).alias("found")
@@ -94,7 +104,9 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
     cond = [jobs[f"source_{c}"] == files[f"src_{c}"] for c in FILE_KEY]
     j = jobs.join(files, cond, "left").drop(*[f"src_{c}" for c in FILE_KEY])
 
-    fields = F.transform("schema", lambda f: F.struct(f["name"].alias("name"), resolve_type(f["field_type"]).alias("type")))
+    type_of = F.create_map(*[F.lit(x) for pair in types.items() for x in pair])
+    fields = F.transform("schema", lambda f: F.struct(
+        f["name"].alias("name"), F.try_element_at(type_of, F.upper(f["field_type"])).alias("type")))
     j = j.withColumn("fields", fields).withColumn("n_fields", F.size("schema"))
     names = F.transform("schema", lambda f: f["name"])
     unknown = F.try_element_at(F.filter("fields", lambda f: f["type"].isNull()), F.lit(1))["name"]
@@ -109,6 +121,8 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
         .withColumn("dup_col", dup)
         .withColumn("bad_count", F.exists(F.coalesce("records", F.array()), lambda r: F.size(r) != F.col("n_fields")))
         .withColumn("target_day", F.try_to_date(F.nullif(F.regexp_extract("destination_table", _DECORATED, 2), F.lit("")), "yyyyMMdd"))
+        .withColumn("one_day", F.col("destination_table").rlike(_DECORATED))
+        .withColumn("by_day", F.col("one_day") | F.coalesce("time_partitioning", F.lit(False)))
         .withColumn("part_idx", F.array_position(names, F.col("partition_field")).cast("int"))
         .withColumn("rows", F.coalesce(F.size("records"), F.lit(0)).cast("long"))
     )
@@ -118,17 +132,15 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
     )
     cells = (
         j.where(shape_ok)
-        .select("job_id", "fields", "part_idx", "target_day", "time_partitioning",
-                F.explode("records").alias("cells"))
-        .select("job_id", "fields", "part_idx", "target_day", "time_partitioning",
-                F.posexplode("cells").alias("idx", "cell"))
+        .select("job_id", "fields", "part_idx", "target_day", "one_day", F.explode("records").alias("cells"))
+        .select("job_id", "fields", "part_idx", "target_day", "one_day", F.posexplode("cells").alias("idx", "cell"))
         .withColumn("type", F.try_element_at("fields", F.col("idx") + 1)["type"])
     )
-    bad_cast = cells.where(~_typed_ok(F.col("cell"), F.col("type"), type_names)).groupBy("job_id").agg(
+    bad_cast = cells.where(~_typed_ok(F.col("cell"), F.col("type"), sorted(set(types.values())))).groupBy("job_id").agg(
         F.min("idx").alias("bad_idx")
     )
     day_checked = cells.where(
-        F.col("target_day").isNotNull() & F.col("time_partitioning") & (F.col("idx") + 1 == F.col("part_idx"))
+        F.col("one_day") & (F.col("idx") + 1 == F.col("part_idx")) & F.col("type").isin(*DAY_TYPES)
     )
     other_day = day_checked.where(
         F.coalesce(_day_of_cell(F.col("cell"), F.col("type")) != F.col("target_day"), F.lit(True))
@@ -141,8 +153,8 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
         .when(F.col("dup_col").isNotNull(), F.lit("duplicate_name"))
         .when(F.col("bad_count"), F.lit("cell_count"))
         .when(F.col("bad_idx").isNotNull(), F.lit("bad_cast"))
-        .when(F.col("other_day").isNotNull(), F.lit("other_day"))
-        .when(F.coalesce(F.col("time_partitioning"), F.lit(False)) & F.col("partition_field").isNotNull()
+        .when(F.col("other_day").isNotNull() | (F.col("one_day") & F.col("target_day").isNull()), F.lit("other_day"))
+        .when(F.col("by_day") & F.col("partition_field").isNotNull()
               & ~F.coalesce(F.when(F.col("part_idx") > 0, F.try_element_at("fields", F.col("part_idx"))["type"]
                                    .isin(*DAY_TYPES)), F.lit(False)),
               F.lit("bad_partition_field"))
@@ -162,3 +174,31 @@ def validate(jobs: DataFrame, parsed: DataFrame, type_names: list[str]) -> DataF
 def typed_records(records: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     """Records (``cells``) as columns of their declared types."""
     return records.select(*[F.col("cells")[i].cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+
+
+def with_declared_types(df: DataFrame, schema: Iterable[tuple[str, str]]) -> DataFrame:
+    """The columns of ``df``, in order, under the declared names and types; a value that does not cast stops the job."""
+    schema = list(schema)
+    types = accepted_types(df.sparkSession, {kind.upper() for _, kind in schema})
+    if unknown := [kind for _, kind in schema if kind.upper() not in types]:
+        raise ValueError(f"unknown types {unknown}")
+    if len(schema) != len(df.columns):
+        raise ValueError(f"{len(schema)} columns declared, {len(df.columns)} given")
+    return df.toDF(*[name for name, _ in schema]).select(*[F.col(f"`{name}`").cast(types[kind.upper()]) for name, kind in schema])
+
+
+def joint_writes(requests: Iterable[Row]) -> Iterator[list[Row]]:
+    """Requests that can be written together, in an order that gives the same tables.
+
+    ``requests`` are sorted by table and time.  Requests in a row that add
+    records of one schema to one destination are one write.
+    """
+    together: list[Row] = []
+    for job in requests:
+        if together and (job["overwrite"] or any(job[c] != together[0][c] for c in (
+                "destination_table", "fields", "time_partitioning", "partition_field", "load_day"))):
+            yield together
+            together = []
+        together.append(job)
+    if together:
+        yield together

@@ -56,13 +56,12 @@ def publish_csv_object(spark: SparkSession, tables_dir: str, bucket: str | None
     return published_table(spark, root, table)
 
 
-def _validated(run: Run) -> DataFrame:
+def _validated(run: Run) -> tuple[DataFrame, DataFrame]:
     events = _bucket_events(run)
     jobs = log_sources.read_load_jobs(run.spark, run.table(log_sources.LOAD_JOBS))
     parsed = arrivals.parsed_files(arrivals.finalized_files(events))
-    type_names = sorted({t for (t,) in jobs.select(F.explode(F.transform(
-        "schema", lambda f: loads.resolve_type(f["field_type"]))).alias("t")).distinct().collect() if t})
-    return loads.validate(jobs, parsed, type_names), parsed
+    names = jobs.select(F.explode("schema.field_type").alias("t")).select(F.upper("t")).distinct().collect()  # type names only
+    return loads.validate(jobs, parsed, loads.accepted_types(run.spark, {t for (t,) in names if t})), parsed
 
 
 def load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every load request: validate all of them, then write each accepted file in request order.
+    """Run every load request: validate all of them, then write the accepted files in request order.
 
     Files are cast to their declared schema and written with the requested
     mode and day partitioning (by the day of ``partition_field``, else by
@@ -97,22 +96,23 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
     store = TableStore(spark, output_dir or run.path("loaded"))
     ledger = os.path.join(store.root, "_loaded_requests")
     loaded = read_stored(spark, ledger)
-    done = set() if loaded is None else {r[0] for r in loaded.select("job_id").collect()}
-    plan = accepted.select("job_id", "destination_table", "overwrite", "time_partitioning", "partition_field",
-                           "fields", "submitted_at").orderBy("submitted_at", "job_id").collect()
-    for job in plan:
-        if job["job_id"] in done:
-            continue
+    pending = accepted if loaded is None else accepted.join(loaded, "job_id", "left_anti")
+    requests = pending.select(
+        "job_id", "destination_table", "overwrite", "time_partitioning", "partition_field", "fields", "submitted_at",
+        F.to_date("submitted_at").alias("load_day")).orderBy(
+        F.regexp_replace("destination_table", r"\$\d{8}$", ""), "submitted_at", "job_id").toLocalIterator()
+    for together in loads.joint_writes(requests):
+        job, ids = together[0], [r["job_id"] for r in together]
         fields = [(f["name"], f["type"]) for f in job["fields"]]
-        typed = loads.typed_records(staged.where(F.col("job_id") == job["job_id"]), fields)
+        typed = loads.typed_records(staged.where(F.col("job_id").isin(ids)), fields)
         field = job["partition_field"]
         day_column = field if field and dict(fields).get(field) == "date" else "partition_date"
         decorated = split_decorator(job["destination_table"])[1] is not None
-        store.write(typed, job["destination_table"], overwrite=job["overwrite"],
-                    time_partitioning=bool(job["time_partitioning"]) or decorated, partition_field=field,
-                    day_column=day_column, load_time=job["submitted_at"])
-        spark.createDataFrame([(job["job_id"],)], "job_id bigint").write.mode("append").parquet(ledger)
-        log.info("loaded request %s into %s", job["job_id"], job["destination_table"])
+        store.save(typed, job["destination_table"], overwrite=job["overwrite"],
+                   time_partitioning=bool(job["time_partitioning"]) or decorated, partition_field=field,
+                   day_column=day_column, load_time=job["submitted_at"])
+        spark.createDataFrame([(i,) for i in ids], "job_id bigint").write.mode("append").parquet(ledger)
+        log.info("loaded %s requests into %s", len(ids), job["destination_table"])
     return validated.select(
         "job_id", "destination_table", F.col("reason").isNull().alias("accepted"),
         F.when(F.col("reason").isNull(), F.col("rows")).otherwise(F.lit(0)).cast("long").alias("rows"),

@@ -18,6 +18,7 @@ from fleetclock.operators import events as event_ops
 from fleetclock.operators import sessions as session_ops
 from fleetclock.plans.run import Run
 from fleetclock.sources import logs as log_sources
+from fleetclock.sources.tables import TableStore
 
 
 def scan_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,15 +107,18 @@ def register_views(spark: SparkSession, tables_dir: str, as_of: datetime | str |
 
 
 def sql_over_views(spark: SparkSession, tables_dir: str, query: str = LONG_RUNNING_PROJECTS_SQL,
-                   as_of: datetime | str | None = None) -> DataFrame:
+                   as_of: datetime | str | None = None, store: TableStore | None = None, destination: str | None = None,
+                   **options) -> DataFrame:
     """Run caller-supplied Spark SQL (CTEs and subqueries allowed) over the named views.
 
     Only the views the text mentions are set up, so SQL over the raw logs
-    does not build the reports.
+    does not build the reports.  With a ``destination``, the result is written
+    to that table of ``store`` (``options`` as in ``TableStore.save``) and the stored table is returned.
     """
     wanted = tuple(n for n in VIEW_NAMES if re.search(rf"\b{n}\b", query))
     register_views(spark, tables_dir, as_of, wanted)
-    return spark.sql(query)
+    result = spark.sql(query)
+    return result if store is None or destination is None else store.write(result, destination, **options)
 
 
 # -- single steps of the session pipeline, each over the whole tables -----------

@@ -99,7 +99,12 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(
+    def write(self, df: DataFrame, name: str, overwrite: bool = True, **options) -> DataFrame:
+        """Store ``df`` as table ``name`` and return the stored table; ``options`` are those of ``save``."""
+        self.save(df, name, overwrite, **options)
+        return self.read(name)
+
+    def save(
         self,
         df: DataFrame,
         name: str,
@@ -108,8 +113,8 @@ class TableStore:
         partition_field: str | None = None,
         day_column: str | None = None,
         load_time: datetime | None = None,
-    ) -> DataFrame:
-        """Store ``df`` as table ``name`` and return the stored table.
+    ) -> None:
+        """Store ``df`` as table ``name``.
 
         Without ``time_partitioning`` the table is unpartitioned.  With it,
         rows go to one partition per day: of ``partition_field`` when named,
@@ -124,7 +129,7 @@ class TableStore:
             if one_day is not None:
                 raise WriteRefused("a day partition needs a day-partitioned table")
             df.write.mode(mode).parquet(path)
-            return self.read(table)
+            return
 
         if partition_field:
             dtype = df.schema[partition_field].dataType
@@ -140,9 +145,9 @@ class TableStore:
             staged = df.withColumn(day_column, F.lit(one_day or loaded).cast("date"))
 
         if one_day is not None:
-            return self.write_day(staged, table, one_day, day_column, overwrite)
-        rebalanced(staged, day_column).write.mode(mode).partitionBy(day_column).parquet(path)
-        return self.read(table)
+            self._save_day(staged, table, one_day, day_column, overwrite)
+        else:
+            rebalanced(staged, day_column).write.mode(mode).partitionBy(day_column).parquet(path)
 
     def write_day(self, df: DataFrame, table: str, day: date, day_column: str = "dt",
                   overwrite: bool = True) -> DataFrame:
@@ -151,12 +156,15 @@ class TableStore:
         Every row must belong to ``day``; this is checked in a separate action
         before the partition is cleared.  No rows leave the day empty.
         """
+        self._save_day(df, table, day, day_column, overwrite)
+        return self.read(table)
+
+    def _save_day(self, df: DataFrame, table: str, day: date, day_column: str, overwrite: bool) -> None:
         others = df.where(F.col(day_column).isNull() | (F.col(day_column) != F.lit(day))).limit(1).count()
         if others:
             raise WriteRefused(f"rows of another day than {day.isoformat()} in a write to that day")
         target = os.path.join(self.path(table), f"{day_column}={day.isoformat()}")
         df.drop(day_column).write.mode("overwrite" if overwrite else "append").parquet(target)
-        return self.read(table)
 
     def copy(self, source: str, destination: str, overwrite: bool = True) -> DataFrame:
         """Copy a table, replacing or appending, with the source's partition columns."""

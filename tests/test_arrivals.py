@@ -9,6 +9,7 @@ import pytest
 from helpers import assert_same_rows, data_dir
 
 from fleetclock.functions.csvtext import split_records
+from fleetclock.operators import loads
 from fleetclock.plans import arrivals
 from fleetclock.plans import duckdb_sql as S
 from fleetclock.sources.schemas import BUCKET_EVENTS_SCHEMA, LOAD_JOBS_SCHEMA
@@ -182,3 +183,38 @@ def test_rerun_loads_nothing_twice(spark, load_tables, scratch):
     assert files() == before
     assert spark.read.parquet(os.path.join(out, "ds", "t")).count() == 4
     assert sorted(r.job_id for r in spark.read.parquet(os.path.join(out, "_loaded_requests")).collect()) == [1, 8]
+
+
+def test_targets_types_and_joint_writes(spark, load_tables, scratch):
+    # Requests made up for the test: one-day targets without the partitioning flag, SQL type names, requests written together.
+    schema = [("id", "INT64"), ("name", "string"), ("day", "DATE")]
+    typed = lambda kind: [("id", kind), ("name", "STRING"), ("day", "DATE")]
+    good, other = ("b", "in/good.csv", 1), ("b", "in/other.csv", 2)
+    jobs = [
+        (1, _ts("2024-01-07T01:00"), *other, "ds.v$20240105", schema, True, False, "day"),
+        (2, _ts("2024-01-07T02:00"), *good, "ds.v$20240105", schema, True, False, "day"),
+        (3, _ts("2024-01-07T03:00"), *good, "ds.v$20241399", schema, True, False, None),
+        (4, _ts("2024-01-07T04:00"), *good, "ds.w", typed("Decimal"), True, False, None),
+        (5, _ts("2024-01-07T05:00"), *good, "ds.w", typed("DECIMAL(50,2)"), True, False, None),
+        (6, _ts("2024-01-07T06:00"), *good, "ds.w", typed("ARRAY<INT>"), True, False, None),
+        (7, _ts("2024-01-07T07:00"), *good, "ds.w", typed("decimal"), False, False, None),
+        (8, _ts("2024-01-07T08:00"), *good, "ds.v$20240105", schema, False, False, "name"),
+    ]
+    folder = os.path.join(scratch, "more")
+    spark.createDataFrame(jobs, LOAD_JOBS_SCHEMA).write.parquet(os.path.join(folder, "load_jobs.parquet"))
+    spark.read.parquet(os.path.join(load_tables, "bucket_events.parquet")).write.parquet(os.path.join(folder, "bucket_events.parquet"))
+    assert {(r.job_id, r.reason, r.column) for r in arrivals.load_rejections(spark, folder).collect()} == {
+        (1, "other_day", None), (3, "other_day", None), (5, "unknown_type", "id"), (6, "unknown_type", "id"),
+        (8, "bad_partition_field", None)}
+    out = os.path.join(scratch, "more-out")
+    assert {r.job_id for r in arrivals.load_declared_schema(spark, folder, output_dir=out).collect() if r.accepted} == {2, 4, 7}
+    assert sorted(r.id for r in spark.read.parquet(os.path.join(out, "ds", "v")).collect()) == [1, 2]
+    w = spark.read.parquet(os.path.join(out, "ds", "w"))
+    assert sorted(r.id for r in w.collect()) == [1, 1, 2, 2] and dict(w.dtypes)["id"] == "decimal(10,0)"
+
+
+def test_a_frame_under_declared_types(spark):
+    given = spark.createDataFrame([("1", "2024-01-05")], "a string, b string")
+    assert loads.with_declared_types(given, [("id", "int64"), ("day", "DATE")]).dtypes == [("id", "bigint"), ("day", "date")]
+    with pytest.raises(ValueError):
+        loads.with_declared_types(given, [("id", "int64")])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetclock.plans import duckdb_sql as S
 from fleetclock.plans import reports, storage
+from fleetclock.sources.tables import TableStore
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -89,3 +90,11 @@ def test_sql_over_views(spark):
     assert set(got) == {p for p, n in counts.items() if n > min(counts.values())}
     assert reports.sql_over_views(spark, tables, "SELECT count(*) AS c FROM audit_log").first().c > 0
     assert reports.sql_over_views(spark, tables, as_of=AS_OF).count() > 0
+
+
+def test_sql_text_into_a_destination(spark, scratch):
+    store, text = TableStore(spark, scratch), "SELECT DATE'2024-05-01' AS d, count(*) AS n FROM audit_log"
+    for overwrite, rows in ((True, 1), (False, 2), (True, 1)):
+        got = reports.sql_over_views(spark, data_dir("sf0.001"), text, store=store, destination="x.counts", overwrite=overwrite,
+                                     time_partitioning=True, partition_field="d")
+        assert got.count() == rows and set(got.columns) == {"d", "n"}
