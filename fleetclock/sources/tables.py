@@ -99,9 +99,9 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, df: DataFrame, name: str, overwrite: bool = True, **options) -> DataFrame:
-        """Store ``df`` as table ``name`` and return the stored table; ``options`` are those of ``save``."""
-        self.save(df, name, overwrite, **options)
+    def write(self, df: DataFrame, name: str, *options, **named_options) -> DataFrame:
+        """Store ``df`` as table ``name`` and return the stored table; the options are those of ``save``."""
+        self.save(df, name, *options, **named_options)
         return self.read(name)
 
     def save(
