@@ -1,8 +1,8 @@
 """Language-model scores from a weighted backoff automaton over word pairs.
 
 Model.  Tokens are lower-cased words and one end token per text.  Every word
-has a smoothed probability of its own, and a pair of words seen at least
-twice in training has one that leans on how often the second follows the first:
+has a smoothed probability of its own, and every pair of words seen in
+training has one that leans on how often the second follows the first:
 
     p(w)     = (c(w) + 1) / (N + V + 1)
     p(w | h) = LEAN * c(h, w) / c(h) + (1 - LEAN) * p(w)
@@ -11,22 +11,22 @@ As an automaton, each word that begins such a pair is a state with an arc per
 pair.  A failure arc of weight ``1 - LEAN`` leads from it to the root, whose arcs are
 the single words.  A text is scored in one traversal from left to right that
 carries the state and adds up the logarithms.  Probabilities after a word add
-up to at most 1, since pairs seen once are left to the failure arc.
+up to at most 1, since the counts of its pairs add up to its own.
 
 Scale.  The automaton of a large corpus fits no single machine, so no task
 gets all of it.  Texts are cut into blocks of about a million tokens.  A block
 asks for the counts of the distinct words and pairs it holds and gives its
 own training counts with them.  Keys are 64-bit hashes, and an owner answers
 for a range of them: it adds up what all blocks bring and replies with the totals, in
-the order asked.  Each block then builds the part of the automaton that its
-texts can reach.  A frequent word or pair is one key per block, so no owner
+the order asked.  Each block then builds the parts of the automaton that its
+texts can reach, one run of texts after another to save memory.  A frequent word or pair is one key per block, so no owner
 is hot, and shuffles carry packed arrays instead of one row per token.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from fleetclock.llm.common import prepare, stored
 
 BLOCK_TOKENS = 1 << 20
+RUN_TOKENS = 1 << 16
 LEAN = 0.1
 END = b""  # no word is empty
 
@@ -166,12 +167,11 @@ def score_texts(docs: DataFrame, trained: Column, id_column: str = "doc_id", tex
 
     def answer(asked: pa.Table) -> pa.Table:
         replies, vocabulary = [], 0
-        for kind, least in (("word", 1), ("pair", 2)):
+        for kind in ("word", "pair"):
             keys = [unpack(k) for k in asked[f"{kind}s"].to_pylist()]
             counts = np.frombuffer(b"".join(asked[f"{kind}_counts"].to_pylist()), "<u4")
             distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.bincount(at, counts, len(distinct)).astype("<u4")
-            totals[totals < least] = 0
             vocabulary = vocabulary or int((totals > 0).sum())
             replies.append([r.tobytes() for r in np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])])
         n = asked.num_rows
@@ -194,13 +194,19 @@ def score_texts(docs: DataFrame, trained: Column, id_column: str = "doc_id", tex
             root = np.log10((count + 1) / whole)
             before = np.r_[np.int64(0), codes[:-1]]
             _, one = np.unique(pair_at, return_index=True)
-            one = one[pair > 0]
             h, w = before[one], codes[one]
-            weight = np.log10(LEAN * pair[pair > 0] / count[h] + (1 - LEAN) * (count[w] + 1) / whole)
-            arcs = dict(zip((h * len(words) + w).tolist(), weight.tolist()))
+            arc = h * len(words) + w
+            weight = np.log10(LEAN * pair / np.maximum(count[h], 1) + (1 - LEAN) * (count[w] + 1) / whole)
             stops = np.cumsum(lengths)
             starts = stops - lengths
-            scores = traverse(codes.tolist(), stops.tolist(), arcs, len(words), root.tolist(), float(np.log10(1 - LEAN)))
+            scores, singles = [], root.tolist()
+            runs = np.unique(np.r_[0, np.searchsorted(stops, np.arange(RUN_TOKENS, stops[-1], RUN_TOKENS)), len(stops)])
+            for i, j in pairwise(runs.tolist()):
+                run = slice(starts[i], stops[j - 1])
+                near = np.unique(pair_at[run])
+                near = near[pair[near] > 0]
+                arcs = dict(zip(arc[near].tolist(), weight[near].tolist()))
+                scores += traverse(codes[run].tolist(), (stops[i:j] - starts[i]).tolist(), arcs, len(words), singles, float(np.log10(1 - LEAN)))
             out += zip(row["doc_ids"], row["trained"], lengths.tolist(), np.add.reduceat((count > 0)[codes], starts, dtype=np.int64).tolist(),
                        np.add.reduceat(root[codes], starts).tolist(), scores)
         return pa.Table.from_batches([_record(SCORES, out)])

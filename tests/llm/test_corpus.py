@@ -192,7 +192,7 @@ def test_language_model(docs, rows, empty):
 
     def weight(h, w):
         single = (seen[w] + 1) / (n + v + 1)
-        return 0.1 * pairs[h, w] / seen[h] + 0.9 * single if pairs[h, w] > 1 else 0.9 * single
+        return 0.1 * pairs[h, w] / seen[h] + 0.9 * single if pairs[h, w] else 0.9 * single
 
     want = [(i, t, len(words), sum(seen[w] > 0 for w in words), n, round(sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in words), 6),
              round(sum(math.log10(weight(*p)) for p in zip([b"", *words], words)), 6)) for t, words, i in texts]
@@ -200,6 +200,13 @@ def test_language_model(docs, rows, empty):
     assert scoring.score_texts(empty, trained).count() == 0
 
 
+def test_a_passage_seen_once_in_training_counts(spark):
+    texts = [invented(i, 50) for i in range(20)]
+    table = spark.createDataFrame([*enumerate(texts), (100, texts[3]), (101, " ".join(reversed(texts[3].split())))], DOCS.split(", lang")[0])
+    found = {r.doc_id: r for r in scoring.score_texts(table, F.col("doc_id") < 100).collect()}
+    assert found[100].score == pytest.approx(found[3].score) and found[100].score > found[101].score + 10
+
+
 def test_quality_on_held_out_texts(spark, docs, rows, empty):
     good = [invented(i, 60) for i in range(200)]
     bad = [" ".join(w + "###" for w in invented(i, 60).split()) if i % 2 else (invented(i, 1) + " ") * 50 for i in range(200)]
