@@ -5,8 +5,9 @@ Each partition writes blocks of about ``block_tokens`` ids, every document
 followed by an end id, so a block is decoded alone and fits in memory.
 
 Compression.  The most frequent pairs of adjacent ids are replaced by new ids
-(nonterminals), round after round, until a round shortens the block by less
-than a fiftieth.  A round replaces many pairs at once.  A block stores the
+(nonterminals), round after round, until no pair pays for its rule: a rule
+takes three numbers and each use saves one, so it pays from the fourth use on.
+A round replaces many pairs at once.  A block stores the
 pair behind each nonterminal, the number of ids it expands to, and the shortened sequence.
 Running totals of those lengths find the place of any id range, so a reader
 expands only the symbols that cover it.
@@ -38,50 +39,58 @@ from fleetclock.llm.pieces import PieceEncoder, gather, library_encoder, once_pe
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, lengths array<long>, terminals int, "
                 "left binary, right binary, sizes binary, sequence binary")
 SLOTS = 20
+PAYS = 4
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)).astype(np.int32)
 
 
-def compress(ids: np.ndarray, terminals: int, least: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``left, right, sizes, sequence``: a grammar whose only string is ``ids`` (all below ``terminals``).
 
-    A pair must occur ``least`` times to become a nonterminal.
+    In the end no pair occurs ``PAYS`` times without overlap.
     """
     sequence = ids.astype(np.uint32)
-    left, right = [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
-    sizes = [np.empty(0, np.uint32)]
-    made = 0
-    while len(sequence) > 1:
-        pairs = (sequence[:-1].astype(np.uint64) << np.uint64(32)) | sequence[1:]
-        slots = _slots(pairs)
-        # One pair speaks for each slot; a pair that loses its slot can win one in a later round.
-        speaker = np.zeros(1 << SLOTS, np.uint64)
-        speaker[slots] = pairs
-        spoken = speaker[slots] == pairs
-        counts = np.bincount(slots[spoken], minlength=1 << SLOTS)
-        frequent = np.flatnonzero(counts >= least)
-        symbol = np.zeros(1 << SLOTS, np.uint32)
-        symbol[frequent] = terminals + made + np.arange(len(frequent))
-        at = np.flatnonzero(spoken & (symbol[slots] > 0))
-        if len(at):  # of overlapping pairs in a run, every second one is replaced
-            first = np.r_[True, np.diff(at) > 1]
-            start = np.maximum.accumulate(np.where(first, at, 0))
-            at = at[(at - start) % 2 == 0]
-        if len(at) * 50 < len(sequence):
+    left, right, sizes = np.empty((3, 0), np.uint32)
+    # Places whose pair may be frequent.  A rare pair stays rare, so only places beside a new symbol are added.
+    live = np.arange(len(sequence) - 1)
+    while len(live):
+        pairs = (sequence[live].astype(np.uint64) << np.uint64(32)) | sequence[live + 1]
+        slots = _slots(pairs)  # a slot holds at least as many pairs as each pair in it, which spares sorting most rare ones
+        maybe = np.bincount(slots, minlength=1 << SLOTS)[slots] >= PAYS
+        live, pairs = live[maybe], pairs[maybe]
+        if not len(live):
             break
-        chosen = speaker[frequent]
-        a, b = (chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32)
-        known = np.concatenate(sizes)
-        size = lambda s: np.where(s < terminals, 1, np.r_[known, np.uint32(0)][np.where(s < terminals, 0, s - terminals)])
-        left.append(a), right.append(b), sizes.append((size(a) + size(b)).astype(np.uint32))
-        made += len(frequent)
-        sequence[at] = symbol[slots[at]]
-        keep = np.ones(len(sequence), bool)
+        distinct, which = np.unique(pairs, return_inverse=True)
+        order = np.arange(len(live))  # in a run of one id, every second pair counts
+        again = np.r_[False, (np.diff(live) == 1) & (pairs[1:] == pairs[:-1])]
+        free = (order - np.maximum.accumulate(np.where(again, 0, order))) % 2 == 0
+        counts = np.bincount(which[free], minlength=len(distinct))
+        frequent = counts[which] >= PAYS
+        live, which, free = live[frequent], which[frequent], free[frequent]
+        if not len(live):
+            break
+        # Where pairs overlap the more frequent one wins, so the most frequent of all is replaced everywhere.
+        rank = np.empty(len(distinct), np.int64)
+        rank[np.lexsort((distinct * np.uint64(0x9E3779B97F4A7C15), counts))] = np.arange(len(distinct))
+        at, which = live[free], which[free]
+        mine, beside = rank[which], np.diff(live[free]) == 1
+        wins = np.r_[True, ~beside | (mine[1:] > mine[:-1])] & np.r_[~beside | (mine[:-1] > mine[1:]), True]
+        at, which = at[wins], which[wins]
+        used = np.bincount(which, minlength=len(distinct)) >= PAYS
+        at, which = at[used[which]], which[used[which]]
+        a, b = (distinct[used] >> np.uint64(32)).astype(np.uint32), distinct[used].astype(np.uint32)
+        known = np.r_[sizes, np.uint32(1)]  # the last entry serves the terminals
+        size = sum(known[np.where(s < terminals, len(sizes), s.astype(np.int64) - terminals)] for s in (a, b))
+        sequence[at] = (terminals + len(left) + np.cumsum(used) - 1)[which]
+        left, right, sizes = np.r_[left, a], np.r_[right, b], np.r_[sizes, size]
+        keep, look = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
         keep[at + 1] = False
+        look[live] = look[at] = look[at[at > 0] - 1] = True
         sequence = sequence[keep]
-    return np.concatenate(left), np.concatenate(right), np.concatenate(sizes), sequence
+        live = np.flatnonzero(look[keep][:-1])
+    return left, right, sizes, sequence
 
 
 def expansions(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray]:

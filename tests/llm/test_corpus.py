@@ -168,6 +168,15 @@ def test_grammar_round_trip_and_ranges():
     assert len(rules[3]) < len(ids) / 5
 
 
+def test_grammar_goes_on_while_a_pair_pays():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 50_000, 300)
+    ids = np.concatenate([np.r_[passage, rng.integers(0, 50_000, 2000)] for _ in range(4)]).astype(np.uint32)
+    *rules, sequence = grammar.compress(ids, 50_000)
+    assert len(sequence) == 4 * 2001 and len(rules[0]) == 299
+    assert (grammar.expand(*rules, sequence, 50_000) == ids).all()
+
+
 def test_token_files(spark, docs, rows, empty, scratch, definition):
     grammar.write_token_files(docs, f"{scratch}/t", definition, block_tokens=500)
     blocks = spark.read.schema(grammar.BLOCK_SCHEMA).parquet(f"{scratch}/t")
