@@ -47,6 +47,19 @@ def text_key(text: Column | str) -> Column:
     return F.when(text.isNull(), F.lit(0)).otherwise(F.xxhash64(text))
 
 
+def first_per_label(labels: DataFrame, per_label: int, seed: int = 0, shares: int = 256) -> DataFrame:
+    """The ``per_label`` rows of every label whose ids have the smallest seeded hashes.
+
+    They are chosen in each of a label's ``shares`` first and then among those,
+    so no task sorts all ids of a common label.
+    """
+    rows = labels.withColumn("share", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(shares)))
+    for group in (["label", "share"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
+        rows = rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_label).drop("at")
+    return rows.drop("share")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, characters: int, seed: int = 0,
                     id_column: str = "doc_id", text: str = "text") -> list[tuple[str, object]]:
     """At most ``per_label`` texts of every label, for fitting a small model on the driver.
@@ -56,9 +69,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, characte
     from a place that a hash of the text decides, so labels times
     ``per_label`` times ``characters`` bounds what is collected.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    picked = labels.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")).withColumn(
-        "at", F.row_number().over(order)).where(F.col("at") <= per_label).drop("at")
+    picked = first_per_label(labels.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")),
+                             per_label, seed)
     body = F.coalesce(F.col(text), F.lit(""))
     start = F.pmod(text_key(text), F.greatest(F.length(body) - characters, F.lit(0)) + 1).cast("int") + 1
     part = docs.select(F.col(id_column).alias("id"), F.substring(body, start, F.lit(characters)).alias("text"))

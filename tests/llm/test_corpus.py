@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -216,6 +217,15 @@ def test_a_passage_seen_once_in_training_counts(spark):
     assert found[100].score == pytest.approx(found[3].score) and found[100].score > found[101].score + 10
 
 
+def test_no_task_sorts_a_whole_label(spark):
+    labels = spark.range(3000).select("id", (F.col("id") % 3 == 0).cast("int").alias("label"))
+    ranked = labels.withColumn("h", F.xxhash64(F.lit(7), "id")).collect()
+    want = {r.id for label in (0, 1) for r in sorted((r for r in ranked if r.label == label), key=lambda r: r.h)[:40]}
+    found = common.first_per_label(labels, 40, seed=7, shares=4)
+    assert {r.id for r in found.collect()} == want and found.count() == 80
+    assert re.search(r"hashpartitioning\(label#\d+, share#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_quality_on_held_out_texts(spark, docs, rows, empty):
     good = [invented(i, 60) for i in range(200)]
     bad = [" ".join(w + "###" for w in invented(i, 60).split()) if i % 2 else (invented(i, 1) + " ") * 50 for i in range(200)]
