@@ -105,3 +105,23 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     gone = stored(dropped.select(F.col("doc_id").alias("i"), F.col("text_key").alias("k")).distinct(), "dropped")
     return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("i")) & (text_key("text") == F.col("k")), "left_anti")
+
+
+def fixed_point(rows: DataFrame, *columns: Column, scale: int, vector: str = "embedding", limit: int = 1 << 26) -> DataFrame:
+    """``columns`` and ``values``: ``floor(scale * x)`` of every component of the vector, as whole numbers.
+
+    Rows whose vector is NULL, or holds a component that is NULL, not finite
+    or at ``limit`` and beyond in size, are left out.
+    """
+    v = F.col(vector).cast("array<double>")
+    usable = v.isNotNull() & F.forall(v, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < limit), F.lit(False)))
+    return rows.where(usable).select(*columns, F.transform(v, lambda x: F.floor(x * scale)).alias("values"))
+
+
+def as_matrix(values: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """Lists of whole numbers as the rows of a matrix; short lists end in zeros."""
+    column = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(column), width), np.int64)
+    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
+    return out

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetclock.llm import (
-    bpe, grammar, language, mixing, neighbours, phrases, quality, scoring, sharding, simhash,
+    bitslices, bpe, divergence, grammar, language, mixing, neighbours, phrases, quality, scoring, sharding, simhash, whitening,
 )
 from fleetclock.llm.common import table
 from fleetclock.llm.pieces import tokenizer_json
@@ -99,3 +99,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, wanted=20)
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest integer inner product for every twentieth one, exactly."""
+    return bitslices.highest_scores(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, wanted=20)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first 8 principal components, one row per component."""
+    found = whitening.whitened(table(spark, tables_dir, "embeddings"), components=8)
+    rows = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", F.expr("try_cast(deviation as long)").alias("deviation"),
+                       F.col("of.whitened").alias("whitened"), F.col("of.explained").alias("explained"), "identity_error")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"), least_documents=3, top_terms=200)
