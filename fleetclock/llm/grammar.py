@@ -24,28 +24,28 @@ any store that Spark reaches:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetclock.llm.bpe import LETTER, PLAIN, byte_symbols
 from fleetclock.llm.common import prepare
 from fleetclock.llm.pieces import PieceEncoder, gather, library_encoder, once_per_worker
 
 BLOCK_SCHEMA = ("shard int, block int, doc_ids array<long>, lengths array<long>, terminals int, "
                 "left binary, right binary, sizes binary, sequence binary")
-SLOTS = 20
 PAYS = 4
 
 
-def _slots(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)).astype(np.int32)
-
-
 def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``left, right, sizes, sequence``: a grammar whose only string is ``ids`` (all below ``terminals``).
 
@@ -57,33 +57,32 @@ def compress(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, n
     live = np.arange(len(sequence) - 1)
     while len(live):
         pairs = (sequence[live].astype(np.uint64) << np.uint64(32)) | sequence[live + 1]
-        slots = _slots(pairs)  # a slot holds at least as many pairs as each pair in it, which spares sorting most rare ones
-        maybe = np.bincount(slots, minlength=1 << SLOTS)[slots] >= PAYS
-        live, pairs = live[maybe], pairs[maybe]
-        if not len(live):
-            break
-        distinct, which = np.unique(pairs, return_inverse=True)
-        order = np.arange(len(live))  # in a run of one id, every second pair counts
-        again = np.r_[False, (np.diff(live) == 1) & (pairs[1:] == pairs[:-1])]
-        free = (order - np.maximum.accumulate(np.where(again, 0, order))) % 2 == 0
+        which, distinct = pd.factorize(pairs)
+        free = np.ones(len(live), bool)  # in a run of one id, every second pair counts
+        again = np.flatnonzero((which[1:] == which[:-1]) & (np.diff(live) == 1)) + 1
+        first = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) > 1, again, 0))
+        free[again] = (again - first) % 2 == 1
         counts = np.bincount(which[free], minlength=len(distinct))
         frequent = counts[which] >= PAYS
         live, which, free = live[frequent], which[frequent], free[frequent]
         if not len(live):
             break
         # Where pairs overlap the more frequent one wins, so the most frequent of all is replaced everywhere.
-        rank = np.empty(len(distinct), np.int64)
-        rank[np.lexsort((distinct * np.uint64(0x9E3779B97F4A7C15), counts))] = np.arange(len(distinct))
+        rank, common = np.empty(len(distinct), np.int64), np.flatnonzero(counts >= PAYS)
+        rank[common[np.lexsort((distinct[common] * np.uint64(0x9E3779B97F4A7C15), counts[common]))]] = np.arange(len(common))
         at, which = live[free], which[free]
         mine, beside = rank[which], np.diff(live[free]) == 1
         wins = np.r_[True, ~beside | (mine[1:] > mine[:-1])] & np.r_[~beside | (mine[:-1] > mine[1:]), True]
         at, which = at[wins], which[wins]
-        used = np.bincount(which, minlength=len(distinct)) >= PAYS
-        at, which = at[used[which]], which[used[which]]
+        used = np.flatnonzero(np.bincount(which, minlength=len(distinct)) >= PAYS)
+        used = used[np.argsort(distinct[used])]
+        rule = np.full(len(distinct), -1, np.int64)
+        rule[used] = np.arange(len(used))
+        at, which = at[rule[which] >= 0], rule[which[rule[which] >= 0]]
         a, b = (distinct[used] >> np.uint64(32)).astype(np.uint32), distinct[used].astype(np.uint32)
         known = np.r_[sizes, np.uint32(1)]  # the last entry serves the terminals
         size = sum(known[np.where(s < terminals, len(sizes), s.astype(np.int64) - terminals)] for s in (a, b))
-        sequence[at] = (terminals + len(left) + np.cumsum(used) - 1)[which]
+        sequence[at] = terminals + len(left) + which
         left, right, sizes = np.r_[left, a], np.r_[right, b], np.r_[sizes, size]
         keep, look = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
         keep[at + 1] = False
@@ -112,19 +111,75 @@ def expansions(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, terminals
     return flat, starts
 
 
-def expand(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sequence: np.ndarray, terminals: int,
-           start: int = 0, stop: int | None = None) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of what ``compress`` was given."""
+def expand(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sequence: np.ndarray, terminals: int) -> np.ndarray:
+    """The ids that ``compress`` was given."""
     flat, starts = expansions(left, right, sizes, terminals)
-    every = np.r_[np.ones(terminals, np.int64), sizes.astype(np.int64)][sequence]
-    ends = np.cumsum(every)
-    stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
-    if stop <= start:
-        return np.empty(0, np.uint32)
-    lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    ids = gather(flat, starts[sequence[lo:hi].astype(np.int64)], every[lo:hi])
-    before = int(ends[lo] - every[lo])
-    return ids[start - before:stop - before]
+    return gather(flat, starts[sequence.astype(np.int64)], np.r_[np.ones(terminals, np.int64), sizes.astype(np.int64)][sequence])
+
+
+def expand_range(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, sequence: np.ndarray, terminals: int,
+                 start: int, stop: int) -> np.ndarray:
+    """Ids ``start`` to ``stop`` of what ``compress`` was given; only symbols that cover them are expanded."""
+    length = lambda symbols: np.where(symbols < terminals, 1, np.r_[sizes, np.uint32(1)][np.maximum(symbols, terminals) - terminals]).astype(np.int64)
+    symbols, at = sequence.astype(np.int64), 0
+    while True:
+        ends = at + np.cumsum(length(symbols))
+        lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
+        at = int(ends[lo - 1]) if lo else at
+        symbols = symbols[lo:hi] if start < stop else symbols[:0]
+        rules = symbols >= terminals
+        if not rules.any():
+            return symbols.astype(np.uint32)
+        places = np.cumsum(1 + rules) - 1 - rules
+        out = np.repeat(symbols, 1 + rules)
+        out[places[rules]], out[places[rules] + 1] = left[symbols[rules] - terminals], right[symbols[rules] - terminals]
+        symbols = out
+
+
+def split_encoder(definition: str) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """New pieces encoded by the tokenizers library, most of them split into words beforehand.
+
+    The library spends most of its time on normalizing and splitting.  Pieces
+    of plain letters, digits and signs are lower-cased and split here, all in one text, and the
+    library only merges.  A token with the word-end suffix ends each word, which tells
+    the ids of the pieces apart.  Other pieces, and those that hold a special token, take the library's whole way.
+    """
+    spec = json.loads(definition)
+    whole = library_encoder(Tokenizer.from_str(definition))
+    merger = Tokenizer.from_str(json.dumps(spec | {
+        "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "post_processor": None, "added_tokens": []}))
+    suffix, vocabulary = spec["model"].get("end_of_word_suffix") or "", spec["model"]["vocab"]
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    words_of = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[0-9]|\n|[^{LETTER}0-9\n]+").findall
+    shown, beyond_ascii = byte_symbols(), re.compile("[^\0-\x7F]")
+    symbols = {letter: "".join(shown[b] for b in letter.encode("utf-8")) for letter in map(chr, range(128, 0x250))}
+    special = [t["content"] for t in spec["added_tokens"]]
+
+    def encode_new(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        together = b"\n".join(pieces).decode("utf-8")
+        texts, found = together.split("\n"), [s for s in special if s in together]
+        plain = np.array([m is not None for m in map(PLAIN.fullmatch, texts)])
+        if found:
+            plain &= np.array([not any(s in t for s in found) for t in texts])
+        words = words_of("\n".join([t for t, p in zip(texts, plain) if p]).lower() + "\n")
+        joined = beyond_ascii.sub(lambda letter: symbols[letter[0]], " ".join(words))
+        ids = np.array(merger.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        stops = np.r_[0, np.flatnonzero(ends[ids]) + 1]
+        breaks = np.flatnonzero(np.fromiter(map("\n".__eq__, words), bool, len(words)))
+        if not plain.any() or len(stops) - 1 != len(words) - len(breaks):  # a vocabulary without an end token for every word
+            return whole(pieces)
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[plain] = np.diff(stops[np.r_[0, breaks - np.arange(len(breaks))]])
+        if plain.all():
+            return ids, sizes
+        others, sizes[~plain] = whole([p for p, is_plain in zip(pieces, plain) if not is_plain])
+        out = np.empty(int(sizes.sum()), np.uint32)
+        is_own = np.repeat(plain, sizes)
+        out[is_own], out[~is_own] = ids, others
+        return out, sizes
+
+    return encode_new
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 1, block_tokens: int = 1 << 20,
@@ -138,8 +193,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     prepare(docs.sparkSession)
 
     def make():
-        library = Tokenizer.from_str(definition)
-        return PieceEncoder(library_encoder(library), 1_200_000), library.get_vocab_size()
+        return PieceEncoder(split_encoder(definition), 1_200_000), Tokenizer.from_str(definition).get_vocab_size()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, terminals = once_per_worker(("library", hash(definition)), make)
@@ -170,10 +224,23 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
         "compression", "zstd").parquet(path)
 
 
+def read_documents(blocks: DataFrame, doc_ids: list[int]) -> DataFrame:
+    """``doc_id, ids`` of a few documents, from the blocks that hold them and without expanding the rest of these."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(b.to_pylist() for b in batches):
+            arrays, ends = [np.frombuffer(row[c], "<u4") for c in ("left", "right", "sizes", "sequence")], np.cumsum(row["lengths"])
+            found = [(i, expand_range(*arrays, row["terminals"], int(end) - n, int(end)).astype("<u4").tobytes())
+                     for i, n, end in zip(row["doc_ids"], row["lengths"], ends) if i in doc_ids]
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary())], ["doc_id", "ids"])
+
+    held = F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids)).cast("array<long>"))
+    return blocks.where(held).mapInArrow(unpack, "doc_id long, ids binary")
+
+
 def read_token_files(blocks: DataFrame) -> DataFrame:
-    """Every document of the files: ``doc_id, start, n_tokens, ids``.
+    """Every document of the files: ``shard, block, doc_id, at, n_tokens, ids``.
 
-    ``start`` counts the ids of all documents before it; ``ids`` holds the
+    ``at`` counts the ids of the documents before it in its block; ``ids`` holds the
     document's ids with the end id, as little-endian 32-bit integers.
     """
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
