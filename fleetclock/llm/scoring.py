@@ -17,8 +17,8 @@ Scale.  The automaton of a large corpus fits no single machine, so no task
 gets all of it.  Texts are cut into blocks of about a million tokens.  A block
 asks for the counts of the distinct words and pairs it holds and gives its
 own training counts with them.  Keys are 64-bit hashes, and an owner answers
-for a range of them: it adds up what all blocks bring and replies with the totals, in
-the order asked.  Each block then builds the parts of the automaton that its
+for a range of them: it adds up what the blocks bring and replies with the totals, in
+the order asked.  A block writes only to owners of its own keys, so messages grow in proportion to the texts.  Each block then builds the parts of the automaton that its
 texts can reach, one run of texts after another to save memory.  A frequent word or pair is one key per block, so no owner
 is hot, and shuffles carry packed arrays instead of one row per token.
 """
@@ -45,7 +45,7 @@ END = b""  # no word is empty
 BLOCKS = ("block long, tokens long, train_tokens long, doc_ids array<long>, trained array<boolean>, lengths array<long>, "
           "words binary, codes binary")
 ASKED = "owner long, block long, words binary, word_counts binary, pairs binary, pair_counts binary"
-ANSWERS = "owner long, block long, vocabulary long, word_counts binary, pair_counts binary"
+ANSWERS = "owner long, block long, vocabulary long, word_bytes long, word_counts binary, pair_bytes long, pair_counts binary"
 SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -146,7 +146,7 @@ def score_texts(docs: DataFrame, trained: Column, id_column: str = "doc_id", tex
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), trained.alias("trained"), F.col(text).alias("text"))
     blocks = stored(rows.mapInArrow(cut, BLOCKS), "token-blocks")
     tokens, train_tokens = (x or 0 for x in blocks.agg(F.sum("tokens"), F.sum("train_tokens")).first())
-    owners = max(1, -(-tokens // BLOCK_TOKENS))
+    owners = max(1, -(-tokens // block_tokens))
 
     def arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return (np.frombuffer(row["words"], "<u8"), np.frombuffer(row["codes"], "<u4").astype(np.int64),
@@ -156,24 +156,27 @@ def score_texts(docs: DataFrame, trained: Column, id_column: str = "doc_id", tex
         for row in chain.from_iterable(b.to_pylist() for b in batches):
             words, codes, lengths = arrays(row)
             sides, used = block_keys(words, codes, lengths), np.repeat(np.array(row["trained"], bool), lengths)
-            out = [[o, row["block"]] for o in range(owners)]
-            for keys, at in (sides[:2], sides[2:]):
+            columns, used_by = [], [owner_of(keys, owners) for keys in sides[::2]]
+            needed = np.union1d(*used_by)  # owners without a key of this block get no row
+            for keys, at, owner in zip(sides[::2], sides[1::2], used_by):
                 counts = np.bincount(at[used], minlength=len(keys)).astype("<u4")
-                edge = np.searchsorted(owner_of(keys, owners), np.arange(owners + 1))
-                for o, (a, b) in enumerate(zip(edge, edge[1:])):
-                    out[o] += [pack(keys[a:b]), counts[a:b].tobytes()]
-            for i in range(0, owners, 1000):
+                edge = np.r_[np.searchsorted(owner, needed), len(keys)].tolist()
+                columns += [[pack(keys[a:b]) for a, b in pairwise(edge)], [counts[a:b].tobytes() for a, b in pairwise(edge)]]
+            out = list(zip(needed.tolist(), [row["block"]] * len(needed), *columns))
+            for i in range(0, len(out), 1000):
                 yield _record(ASKED, out[i:i + 1000])
 
     def answer(asked: pa.Table) -> pa.Table:
-        replies, vocabulary = [], 0
+        replies, vocabulary = [], None
         for kind in ("word", "pair"):
             keys = [unpack(k) for k in asked[f"{kind}s"].to_pylist()]
             counts = np.frombuffer(b"".join(asked[f"{kind}_counts"].to_pylist()), "<u4")
             distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-            totals = np.bincount(at, counts, len(distinct)).astype("<u4")
-            vocabulary = vocabulary or int((totals > 0).sum())
-            replies.append([r.tobytes() for r in np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])])
+            totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
+            vocabulary = int((totals > 0).sum()) if vocabulary is None else vocabulary
+            size = 4 if totals.max(initial=0) < 1 << 32 else 8
+            totals = totals.astype(f"<u{size}")
+            replies += [[size] * len(keys), [r.tobytes() for r in np.split(totals[at], np.cumsum([len(k) for k in keys])[:-1])]]
         n = asked.num_rows
         return pa.Table.from_batches([_record(ANSWERS, list(map(list, zip(
             asked["owner"].to_pylist(), asked["block"].to_pylist(), [vocabulary, *[0] * (n - 1)], *replies))))])
@@ -188,7 +191,8 @@ def score_texts(docs: DataFrame, trained: Column, id_column: str = "doc_id", tex
         for row in texts.to_pylist():
             words, codes, lengths = arrays(row)
             _, word_at, _, pair_at = block_keys(words, codes, lengths)
-            single, pair = (np.frombuffer(b"".join(counts[f"{k}_counts"].to_pylist()), "<u4").astype(np.float64) for k in ("word", "pair"))
+            single, pair = (np.concatenate([np.frombuffer(c, f"<u{size}").astype(np.float64) for size, c in zip(
+                counts[f"{k}_bytes"].to_pylist(), counts[f"{k}_counts"].to_pylist())]) for k in ("word", "pair"))
             count = np.zeros(len(words))
             count[codes] = single[word_at]
             root = np.log10((count + 1) / whole)
