@@ -86,7 +86,7 @@ def vocabulary_of(texts: DataFrame, least_documents: int) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    kept = texts.select("lang", "text").mapInArrow(count, "lang string, term binary, documents long").groupBy("lang", "term").agg(
+    kept = texts.select("lang", "text").mapInArrow(count, "lang string, term binary, documents long").repartition("lang", "term").groupBy("lang", "term").agg(
         F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
     # Ids rise within each sorted part; what the parts before hold of a language gives its numbers.
     ranked = stored(kept.repartitionByRange("lang", "term").sortWithinPartitions("lang", "term").withColumn(
@@ -156,7 +156,8 @@ def recount(texts: DataFrame, vocabulary: DataFrame, held_terms: int) -> DataFra
         others = found.where("ordinal is null").groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(
             rest.select("lang", "term", "ordinal"), ["lang", "term"])
         found = found.where("ordinal is not null").select("lang", "source", "ordinal", "n").unionByName(others.select("lang", "source", "ordinal", "n"))
-    return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
+    # The tasks have counted already, so rows are dealt out first and added up once.
+    return found.repartition("lang", "source", "ordinal").groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
 
 
 def source_divergence(docs: DataFrame, least_documents: int = 3, top_terms: int = 200, held_terms: int = HELD_TERMS,
