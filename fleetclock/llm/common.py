@@ -60,22 +60,18 @@ def first_per_label(labels: DataFrame, per_label: int, seed: int = 0, shares: in
     return rows.drop("share")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, characters: int, seed: int = 0,
-                    id_column: str = "doc_id", text: str = "text") -> list[tuple[str, object]]:
-    """At most ``per_label`` texts of every label, for fitting a small model on the driver.
-
-    ``labels`` has the columns ``id`` and ``label``.  A seeded hash of the id chooses
-    the documents, and of each at most ``characters`` characters are taken,
-    from a place that a hash of the text decides, so labels times
-    ``per_label`` times ``characters`` bounds what is collected.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: int = 0,
+                    id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id, label, text`` of at most ``per_label`` documents of every label, with their whole texts.
+
+    ``labels`` has the columns ``id`` and ``label``; rows with NULL in either are
+    left out, and of several labels of an id the greatest counts.  A seeded hash of the id
+    chooses the documents, so labels times ``per_label`` bounds the rows.
     """
     picked = first_per_label(labels.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")),
                              per_label, seed)
-    body = F.coalesce(F.col(text), F.lit(""))
-    start = F.pmod(text_key(text), F.greatest(F.length(body) - characters, F.lit(0)) + 1).cast("int") + 1
-    part = docs.select(F.col(id_column).alias("id"), F.substring(body, start, F.lit(characters)).alias("text"))
-    rows = part.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.max("text").alias("text")).orderBy("id").collect()
-    return [(r.text, r.label) for r in rows]
+    bodies = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return bodies.join(F.broadcast(picked), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 1 << 14) -> Iterator[pa.Table]:
@@ -97,14 +93,20 @@ def whole_groups(batches: Iterator[pa.RecordBatch], rows: int = 1 << 14) -> Iter
         yield pa.concat_tables(held)
 
 
+def beside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``columns`` next to the whole rows of ``docs`` as one column ``own``, so that no names clash; ``own.*`` gives the rows back."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own"), *[c.alias(n) for n, c in columns.items()])
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the documents in ``dropped`` (columns ``doc_id`` and ``text_key``).
 
     The list of dropped documents is stored first, so Spark knows its size:
     a short one is sent to the documents, for a long one both sides are shuffled.
     """
-    gone = stored(dropped.select(F.col("doc_id").alias("i"), F.col("text_key").alias("k")).distinct(), "dropped")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("i")) & (text_key("text") == F.col("k")), "left_anti")
+    gone = stored(dropped.select("doc_id", "text_key").distinct(), "dropped")
+    rows = beside(docs, doc_id=F.col("doc_id"), text_key=text_key("text"))
+    return rows.join(gone, rows.doc_id.eqNullSafe(gone.doc_id) & (rows.text_key == gone.text_key), "left_anti").select("own.*")
 
 
 def fixed_point(rows: DataFrame, *columns: Column, scale: int, vector: str = "embedding", limit: int = 1 << 26) -> DataFrame:

@@ -19,10 +19,12 @@ likelihood, so text in no known language is recognised as such.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,20 +51,34 @@ def trigrams(text: str | None) -> np.ndarray:
     return ((data[:-2] | (data[1:-1] << np.uint32(8)) | (data[2:] << np.uint32(16))) * np.uint32(2654435761)) >> np.uint32(17)
 
 
-def train(docs: DataFrame, language: str = "lang", per_language: int = 500, characters: int = 4096, least: int = 5,
+def train(docs: DataFrame, language: str = "lang", per_language: int = 500, languages: int = 256,
           id_column: str = "doc_id", text: str = "text") -> TrigramModel:
-    """Trigram likelihoods of every language that labels ``least`` documents or more.
+    """Trigram likelihoods of the languages that label the documents, however few.
 
-    At most ``per_language`` documents of each language are read, and at most
-    ``characters`` characters of each.
+    Whole texts of at most ``per_language`` documents of each language are counted, by
+    the tasks that read them.  A model has room for ``languages`` languages; if a
+    table has more labels, those with the most documents are learned.
     """
     prepare(docs.sparkSession)
-    known = [r[0] for r in docs.where(F.col(language).isNotNull()).groupBy(F.lower(F.col(language)).alias("l")).count().where(
-        F.col("count") >= least).orderBy("l").collect() if r[0] != UNKNOWN]
-    labels = docs.select(F.col(id_column).alias("id"), F.lower(F.col(language)).alias("label")).where(F.col("label").isin(known))
+    label = F.lower(F.col(language))
+    known = sorted(r.label for r in docs.where(label != UNKNOWN).groupBy(label.alias("label")).count().orderBy(
+        F.col("count").desc(), "label").limit(languages).collect())
+    labels = docs.select(F.col(id_column).alias("id"), label.alias("label")).where(F.col("label").isin(known))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[str, np.ndarray] = {}
+            for name, body in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
+                seen[name] = seen.get(name, 0) + np.bincount(trigrams(body), minlength=TRIGRAMS)
+            for name, counts in seen.items():
+                codes = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(codes)), pa.array(codes), pa.array(counts[codes])], ["label", "code", "n"])
+
     counts = np.full((TRIGRAMS, len(known) + 1), 0.05)
-    for body, label in labelled_sample(docs, labels, per_language, characters, 0, id_column, text) if known else ():
-        counts[:, known.index(label)] += np.bincount(trigrams(body), minlength=TRIGRAMS)
+    if known:
+        sums = labelled_sample(docs, labels, per_language, 0, id_column, text).select("label", "text").mapInArrow(
+            tally, "label string, code long, n long").groupBy("label", "code").agg(F.sum("n").alias("n")).toPandas()
+        counts[sums["code"], [known.index(x) for x in sums["label"]]] += sums["n"]
     counts[:, -1] = 1
     return TrigramModel([*known, UNKNOWN], np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
@@ -83,8 +99,8 @@ def text_evidence(text: Column, model: TrigramModel) -> Column:
 
 
 def identify(docs: DataFrame, model: TrigramModel, declared: Column, host: Column, suffix: Column,
-             strength: float = 20.0, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, text_key, language, probability, has_text`` for every row of ``docs``.
+             strength: float = 20.0, id_column: str = "doc_id", text: str = "text", kept: Column | None = None) -> DataFrame:
+    """``doc_id, text_key, language, probability, has_text`` for every row of ``docs``, and ``kept``, a column of ``docs`` that is no evidence.
 
     ``declared``, ``host`` and ``suffix`` are columns over ``docs``; NULL is a
     value like any other.  ``strength`` is the number of rows that a level of
@@ -96,7 +112,8 @@ def identify(docs: DataFrame, model: TrigramModel, declared: Column, host: Colum
     rows = stored(docs.select(
         F.col(id_column).alias("doc_id"), text_key(text).alias("text_key"), F.lower(declared).alias("declared"),
         F.lower(host).alias("host"), F.lower(suffix).alias("suffix"),
-        (F.length(F.trim(F.coalesce(F.col(text), F.lit("")))) > 0).alias("has_text"), text_evidence(F.col(text), model).alias("text")),
+        (F.length(F.trim(F.coalesce(F.col(text), F.lit("")))) > 0).alias("has_text"), text_evidence(F.col(text), model).alias("text"),
+        (F.lit(None) if kept is None else kept).cast("string").alias("kept")),
         "languages")
     best = F.array_position("text", F.array_max("text")) - 1
     guess = rows.select("declared", "host", "suffix", F.when(F.col("has_text"), best).alias("guess"))
@@ -130,7 +147,7 @@ def identify(docs: DataFrame, model: TrigramModel, declared: Column, host: Colum
     names = F.array(*[F.lit(x) for x in model.languages])
     spread = F.aggregate("joint", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
     return joint.select("doc_id", "text_key", F.element_at(names, F.array_position("joint", F.col("top")).cast("int")).alias("language"),
-                        (1 / spread).alias("probability"), "has_text")
+                        (1 / spread).alias("probability"), "has_text", "kept")
 
 
 def is_accepted(minimum: float = 0.5) -> Column:
@@ -138,7 +155,7 @@ def is_accepted(minimum: float = 0.5) -> Column:
     return F.col("has_text") & (F.col("language") != UNKNOWN) & (F.col("probability") >= minimum)
 
 
-# -- web pages ---------------------------------------------------------------
+# -- evidence in pages and texts ---------------------------------------------------------------
 def page_text(html: Column) -> Column:
     """The page without scripts, styles, tags and entities."""
     bare = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[#\w]+;", " ")
@@ -154,3 +171,14 @@ def page_language(html: Column) -> Column:
 def page_host(url: Column) -> Column:
     found = F.regexp_extract(url, r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.when(found != "", found)
+
+
+def address_suffix(url: Column) -> Column:
+    """Last part of an address's host name, such as ``de``."""
+    return F.element_at(F.split(page_host(url), r"\."), -1)
+
+
+def first_address(text: Column) -> Column:
+    """The first web address that a text mentions, NULL without one."""
+    found = F.regexp_extract(text, r"https?://[^\s<>\"']+", 0)
+    return F.when(found != "", found)

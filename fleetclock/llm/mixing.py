@@ -9,11 +9,12 @@ running totals over that order give the shares at once, without iterating.
 Choice.  A target of 2.3 times a source takes every document twice and then a
 sample worth 0.3 of the source.  The sample is Efraimidis and Spirakis's: each
 document draws an exponential key, divided by its quality weight, and the
-smallest keys are taken until the budget is used.  One further document whose
-size is nearest to what is left closes the gap.
+smallest keys are taken until the budget is used.  Further documents, each
+with the size nearest to what is left, close the gap.
 
 Scale.  No source is ever sorted as a whole, since one may hold a third of all
-rows.  Keys fall into ``buckets`` slices of equal expected size; slice totals
+rows.  Keys fall into ``slices`` slices for each doubling, so that none holds more than 0.2% of
+the documents expected of any quality weight; slice totals
 (combined before the shuffle) show in which slice the budget runs out, and
 only that slice is put in order.  Draws come from a seeded hash of the id and
 the text, so a rerun, a retry or another partitioning takes the same rows.
@@ -24,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetclock.llm.common import prepare, stored, text_key
+from fleetclock.llm.common import beside, prepare, stored, text_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Characters that prose uses sparingly; markup, tables and noise are full of them.
@@ -65,31 +66,33 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_epochs: int)
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3, seed: int = 42,
-        buckets: int = 1024, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+        slices: int = 128, id_column: str = "doc_id", text: str = "text", source: str = "source", quality: Column | None = None,
+        closers: int = 3) -> DataFrame:
     """How often the mix uses each document.
 
     One row per distinct (id, source, text) with ``copies``, the number of
     input rows that hold it, and ``uses``, how often the mix takes it over
     all those rows (at most ``max_epochs`` times ``copies``); also ``size`` in words,
-    ``source_size`` and ``target``.  NULL and empty texts have size 0 and are
+    ``source_size`` and ``target``.  ``quality`` is the sampling weight of a document, above 0; without it
+    the share of prose in the text decides.  NULL and empty texts have size 0 and are
     used once per full epoch.  NULL sources form one source.
     """
     prepare(docs.sparkSession)
     body = F.col(text)
     draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), text_key(body)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"), text_key(body).alias("text_key"),
-                       word_count(body).alias("size"), (-F.log(draw) / prose_weight(body)).alias("key"))
+                       word_count(body).alias("size"), (-F.log(draw) / (prose_weight(body) if quality is None else quality)).alias("key"))
     rows = stored(rows.groupBy("doc_id", "source", "text_key", "size", "key").agg(F.count("*").alias("copies")), "mix")
-    rows = rows.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
+    rows = rows.withColumn("bucket", F.floor(F.log2("key") * slices))
 
-    slices = rows.groupBy("source", "bucket").agg(F.sum(F.col("size") * F.col("copies")).alias("slice_size"))
-    sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
+    sums = rows.groupBy("source", "bucket").agg(F.sum(F.col("size") * F.col("copies")).alias("slice_size"))
+    sizes = sums.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     plan = source_targets(sizes, weights, max_epochs).withColumn(
         "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(1))
     plan = plan.withColumn("budget", F.greatest(F.col("target") - F.col("epochs") * F.col("source_size"), F.lit(0.0)))
     so_far = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     last = (
-        slices.withColumn("before", F.coalesce(F.sum("slice_size").over(so_far), F.lit(0)))
+        sums.withColumn("before", F.coalesce(F.sum("slice_size").over(so_far), F.lit(0)))
         .join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .where(F.col("before") <= F.col("budget"))
         .groupBy("source", "source_size", "target", "epochs", "budget")
@@ -107,21 +110,24 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int =
         "sampled", F.when(F.col("bucket") < F.col("last_bucket"), F.col("copies")).otherwise(F.lit(0)))
     rows = edge.unionByName(rest)
 
-    used = edge.groupBy("source").agg(
-        (F.max("left") - F.sum(F.col("size") * F.col("sampled"))).alias("gap"))
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closing = (
-        rows.where("sampled < copies and bucket >= last_bucket and epochs < " + str(max_epochs))
-        .join(used.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-        .where(miss < F.col("gap"))
-        .groupBy("source").agg(F.min(F.struct(miss, "key", "doc_id", "text_key")).alias("one"))
-        .select(F.col("source").alias("s"), F.col("one.doc_id").alias("i"), F.col("one.text_key").alias("t"))
-    )
-    chosen = (F.col("source").eqNullSafe(F.col("s")) & F.col("doc_id").eqNullSafe(F.col("i"))
-              & (F.col("text_key") == F.col("t")))
+    gaps = stored(edge.groupBy("source").agg((F.max("left") - F.sum(F.col("size") * F.col("sampled"))).alias("gap")).select(
+        F.col("source").alias("s"), "gap"), "gaps")
+    spare = rows.where(F.expr(f"size > 0 and sampled < copies and bucket >= last_bucket and epochs < {max_epochs}")).select(
+        "source", "doc_id", "text_key", "size", "key")
+    # Each turn takes the document nearest in size to the gap, of each source, as long as that narrows the gap.
+    closing = None
+    for _ in range(closers):
+        miss = F.abs(F.col("size") - F.col("gap"))
+        one = stored(spare.join(gaps, F.col("source").eqNullSafe(F.col("s"))).where(miss < F.abs("gap")).groupBy("source").agg(
+            F.min(F.struct(miss.alias("miss"), "key", "doc_id", "text_key", "size", "gap")).alias("one")).select(
+            F.col("source").alias("s"), F.col("one.doc_id").alias("i"), F.col("one.text_key").alias("t"), (F.col("one.gap") - F.col("one.size")).alias("gap")), "closing")
+        same = F.col("source").eqNullSafe(F.col("s")) & F.col("doc_id").eqNullSafe(F.col("i")) & (F.col("text_key") == F.col("t"))
+        closing, gaps = one if closing is None else closing.unionByName(one), one.select("s", "gap")
+        spare = spare.join(one, same, "left_anti")
     uses = F.col("epochs") * F.col("copies") + F.col("sampled") + F.when(F.col("t").isNotNull(), 1).otherwise(0)
-    return rows.join(closing, chosen, "left").select(
-        "doc_id", "source", "text_key", "size", "source_size", "target", "copies", uses.cast("long").alias("uses"))
+    return rows.join(closing, same, "left").select(
+        "doc_id", "source", "text_key", "size", "source_size", "target", "copies",
+        F.least(uses, F.lit(max_epochs) * F.col("copies")).cast("long").alias("uses"))
 
 
 def per_row(mixed: DataFrame) -> DataFrame:
@@ -133,10 +139,7 @@ def per_row(mixed: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix uses them: each row repeated as often as it is taken, or gone if it is not."""
-    uses = mix(docs, **options).where("uses > 0").select(
-        F.col("doc_id").alias("i"), F.col("source").alias("s"), F.col("text_key").alias("t"), "uses")
-    same = (F.col("doc_id").eqNullSafe(F.col("i")) & F.col("source").eqNullSafe(F.col("s"))
-            & (F.col("mix_text_key") == F.col("t")))
-    rows = docs.withColumn("mix_text_key", text_key("text")).dropDuplicates(["doc_id", "source", "mix_text_key"])
-    return rows.join(uses, same).withColumn("mix_use", F.explode(F.sequence(F.lit(1), F.col("uses")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    uses = mix(docs, **options).where("uses > 0").select("doc_id", "source", "text_key", "uses")
+    rows = beside(docs, doc_id=F.col("doc_id"), source=F.col("source"), text_key=text_key("text")).dropDuplicates(["doc_id", "source", "text_key"])
+    same = rows.doc_id.eqNullSafe(uses.doc_id) & rows.source.eqNullSafe(uses.source) & (rows.text_key == uses.text_key)
+    return rows.join(uses, same).withColumn("use", F.explode(F.sequence(F.lit(1), F.col("uses")))).select("own.*")

@@ -11,9 +11,8 @@ response (max-pooling) and the share of chunks it responds to; a logistic
 layer combines these into one probability.
 
 Training.  The filters are fitted with Adam on ``sample`` labelled documents at most,
-chosen by a seeded hash and read up to ``sample_bytes`` from a random place.
-That sample and the fitted weights (some 3,000 numbers) are all that passes
-the driver.  Scoring reads whole texts, a bounded slice at a time.
+chosen by a seeded hash.  That sample and the fitted weights (some 3,000 numbers) are all that passes
+the driver.  Training and scoring read whole texts, a bounded slice at a time.
 """
 
 from __future__ import annotations
@@ -75,20 +74,29 @@ def chunks(data: np.ndarray, embed: np.ndarray) -> np.ndarray:
     return windows[::STRIDE * (EMBED + 1)]
 
 
-def features(net: Network, data: np.ndarray) -> np.ndarray:
-    """Per filter, its strongest response and the share of chunks it responds to, over the whole text."""
-    best, active, seen = np.zeros(FILTERS, np.float32), np.zeros(FILTERS), 0
+def features(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per filter, its strongest response and the share of chunks it responds to, over the whole text.
+
+    Also returns the chunks that gave the strongest responses, and where they begin.
+    """
+    best, active, seen = np.full(FILTERS, -np.inf, np.float32), np.zeros(FILTERS), 0
+    strongest, places = np.zeros((FILTERS, len(net.filters)), np.float32), np.zeros(FILTERS, np.int64)
     for at in range(0, max(len(data), 1), SLICE):
-        response = chunks(data[max(0, at - STRIDE):at + SLICE], net.embed) @ net.filters + net.bias
-        best = np.maximum(best, response.max(axis=0))
+        start = max(0, at - STRIDE)
+        rows = chunks(data[start:at + SLICE], net.embed)
+        response = rows @ net.filters + net.bias
+        top = response.argmax(axis=0)
+        peak = response[top, np.arange(FILTERS)]
+        more = peak > best
+        best[more], strongest[more], places[more] = peak[more], rows[top[more]], start + top[more] * STRIDE
         active += (response > 0).sum(axis=0)
         seen += len(response)
-    return np.r_[best, active / seen, 1.0]
+    return np.r_[np.maximum(best, 0), active / seen, 1.0].astype(np.float32), strongest, places
 
 
 def score(net: Network, text: str | None) -> float:
     """Probability from 0 to 1 that the text is good; NULL counts as an empty text."""
-    z = features(net, np.frombuffer((text or "").encode("utf-8"), np.uint8)) @ net.out
+    z = features(net, np.frombuffer((text or "").encode("utf-8"), np.uint8))[0] @ net.out
     return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
@@ -108,19 +116,14 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float =
         for batch in np.array_split(order, max(1, len(order) // 32)):
             grads = [np.zeros_like(a) for a in net.arrays()]
             for i in batch:
-                rows = chunks(data[i], net.embed)
-                response = rows @ net.filters + net.bias
-                top = response.argmax(axis=0)
-                best = response[top, np.arange(FILTERS)]
-                on = response > 0
-                x = np.r_[np.maximum(best, 0), on.mean(axis=0), 1].astype(np.float32)
+                x, strongest, top = features(net, data[i])
                 error = 1 / (1 + np.exp(-np.clip(x @ net.out, -30, 30))) - labels[i]
                 grads[3] += error * x
-                back = error * net.out[:FILTERS] * (best > 0)
-                grads[1] += rows[top].T * back
+                back = error * net.out[:FILTERS] * (x[:FILTERS] > 0)
+                grads[1] += strongest.T * back
                 grads[2] += back
                 into = (net.filters * back).T.reshape(FILTERS, WIDTH, EMBED + 1)[:, :, :EMBED]
-                places = np.minimum(top[:, None] * STRIDE + np.arange(WIDTH), max(len(data[i]) - 1, 0))
+                places = np.minimum(top[:, None] + np.arange(WIDTH), max(len(data[i]) - 1, 0))
                 if len(data[i]):
                     np.add.at(grads[0], data[i][places], into)
             step += 1
@@ -132,21 +135,20 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float =
     return net
 
 
-def train(docs: DataFrame, labels: DataFrame, keep: Column | None = None, sample: int = 3000, sample_bytes: int = 4096,
-          seed: int = 0, id_column: str = "doc_id", text: str = "text", label: str = "quality") -> Network:
+def train(docs: DataFrame, labels: DataFrame, keep: Column | None = None, sample: int = 3000, seed: int = 0,
+          id_column: str = "doc_id", text: str = "text", label: str = "quality") -> Network:
     """Fit a network on labelled documents.
 
     ``labels`` has the id and a 0/1 label; rows with NULL in either are left
     out, and so are documents for which ``keep`` (a condition on the id) is not
-    true.  At most ``sample`` documents are used, half of each label at most,
-    and of each at most ``sample_bytes`` characters.
+    true.  At most ``sample`` documents are used, half of each label at most, each with its whole text.
     """
     prepare(docs.sparkSession)
     marked = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     if keep is not None:
         marked = marked.withColumnRenamed("id", id_column).where(keep).withColumnRenamed(id_column, "id")
-    rows = labelled_sample(docs, marked, sample // 2, sample_bytes, seed, id_column, text)
-    return fit([t.encode("utf-8") for t, _ in rows], np.array([label for _, label in rows], np.float32), seed=seed)
+    rows = labelled_sample(docs, marked, sample // 2, seed, id_column, text).orderBy("id").collect()
+    return fit([r.text.encode("utf-8") for r in rows], np.array([r.label for r in rows], np.float32), seed=seed)
 
 
 def quality_score(text: Column, net: Network) -> Column:

@@ -72,10 +72,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document, from its text, its declared language and its source."""
+    """Language of every document, from its text, the markup and first address in it, and its source as host.
+
+    A fifth of the labelled documents is held out of training, and ``agrees``
+    tells whether a document's own label is the language found; the label is no evidence.
+    """
     docs = table(spark, tables_dir, "documents")
-    found = language.identify(docs, language.train(docs), F.col("lang"), F.col("source"), F.lit(None).cast("string"))
-    return found.select("doc_id", "language", "probability", language.is_accepted().alias("accepted"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.col("text")
+    found = language.identify(docs, language.train(docs.where(~held_out)), language.page_language(text), F.col("source"),
+                              language.address_suffix(language.first_address(text)), kept=F.lower("lang"))
+    return found.select("doc_id", "language", "probability", language.is_accepted().alias("accepted"),
+                        held_out.alias("held_out"), (F.col("kept") == F.col("language")).alias("agrees"))
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +92,7 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     html, url = F.col("html"), F.col("url")
     pages = table(spark, tables_dir, "pages").select(
         "page_id", language.page_text(html).alias("text"), language.page_language(html).alias("declared"),
-        language.page_host(url).alias("host"), F.element_at(F.split(language.page_host(url), r"\."), -1).alias("suffix"))
+        language.page_host(url).alias("host"), language.address_suffix(url).alias("suffix"))
     found = language.identify(pages, model, F.col("declared"), F.col("host"), F.col("suffix"), id_column="page_id")
     return found.select(F.col("doc_id").alias("page_id"), "language", "probability", language.is_accepted().alias("accepted"))
 

@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetclock.llm.common import prepare, stored, text_key, whole_groups
+from fleetclock.llm.common import beside, prepare, stored, text_key, whole_groups
 from fleetclock.operators.components import connected_components
 
 SEED = 42
@@ -185,7 +185,6 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     found = near_duplicates(docs, **options)
     first = found.groupBy("group").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")).select("first.doc_id", "first.text_key")
-    kept = docs.withColumn("text_key", text_key("text")).alias("d").join(
-        first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("d.text_key") == F.col("f.text_key")),
-        "left_semi")
-    return kept.dropDuplicates(["doc_id", "text_key"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = beside(docs, doc_id=F.col("doc_id"), text_key=text_key("text"))
+    kept = rows.join(first, rows.doc_id.eqNullSafe(first.doc_id) & (rows.text_key == first.text_key), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_key"]).select("own.*")

@@ -105,6 +105,13 @@ def test_mix_reaches_targets(spark, docs, rows, empty):
         own = [r for r in used if r.source == source]
         assert abs(sum(r.uses * r.size for r in own) / own[0].target - 1) < 0.02
     assert by_text(used) == by_text(mixing.per_row(mixing.mix(many.repartition(5))).collect())
+    few = spark.createDataFrame([(i, invented(i, 5 + 37 * i % 400), "en", "ab"[i % 2], None) for i in range(60)], DOCS)
+    few = few.unionByName(spark.createDataFrame([(100 + i, "", "en", "a", None) for i in range(50)], DOCS))
+    taken = mixing.per_row(mixing.mix(few, weights=(3, 1))).collect()
+    for source in "ab":
+        own = [r for r in taken if r.source == source]
+        assert abs(sum(r.uses * r.size for r in own) / own[0].target - 1) < 0.005
+    assert max(r.uses for r in taken) <= 3
     assert mixing.per_row(mixing.mix(docs)).count() == len(rows)
     assert mixing.mix(empty).count() == 0 and mixing.mixed_documents(docs).columns == docs.columns
 
@@ -144,8 +151,9 @@ def test_bpe_equals_the_library(docs, rows, definition):
 
 def test_odd_pieces(definition):
     library, own = Tokenizer.from_str(definition), bpe.SpeculativeBpe(definition)
-    odd = ["<|endoftext|>x<|startoftext|>", "DON'T'LL''s", "x́é", "İstanbul", "ΣΑΣ", "½٣", "a\x1cb\x00", "ﬁ", "Å", "#" * 999, "ab" * 999, "\u0085a​"]
-    for encode in (own.encode_pieces, pieces.library_encoder(library)):
+    odd = ["<|endoftext|>x<|startoftext|>", "DON'T'LL''s", "x́é", "İstanbul", "ΣΑΣ", "½٣", "a\x1cb\x00", "ﬁ", "Å", "#" * 999, "ab" * 999, "\u0085a​",
+           "Ça", "ŒUVRE", "naïve's", "it'stoo", "x1y22", "a_b", "¿qué?", "ǅ"]
+    for encode in (own.encode_pieces, pieces.library_encoder(library), grammar.split_encoder(definition)):
         texts = pieces.PieceEncoder(encode).encode([*odd, None, " ".join(odd)])
         assert [np.frombuffer(t, "<u4").tolist() for t in texts] == [
             library.encode(t, add_special_tokens=False).ids for t in [*odd, "", " ".join(odd)]]
@@ -165,7 +173,7 @@ def test_grammar_round_trip_and_ranges():
         rules = grammar.compress(ids, 1000)
         assert (grammar.expand(*rules, 1000) == ids).all()
         if len(ids) > 500:
-            assert (grammar.expand(*rules, 1000, 123, 456) == ids[123:456]).all()
+            assert all((grammar.expand_range(*rules, 1000, a, b) == ids[a:b]).all() for a, b in ((123, 456), (0, 1), (7, 7), (0, len(ids))))
     assert len(rules[3]) < len(ids) / 5
 
 
@@ -188,13 +196,16 @@ def test_token_files(spark, docs, rows, empty, scratch, definition):
     found.sort(key=lambda r: r.before + r["at"])
     assert [r.doc_id or -1 for r in found] == sorted(r.doc_id or -1 for r in found)
     assert [r.before + r["at"] for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(len(found))]
+    some = grammar.read_documents(blocks, [4, 9, 77]).collect()
+    assert by_text((r.doc_id, r.ids) for r in some) == by_text((r.doc_id, r.ids) for r in found if r.doc_id in (4, 9))
     grammar.write_token_files(empty, f"{scratch}/e", definition)
 
 
 # -- scores, languages, fingerprints -------------------------------------------
-def test_language_model(docs, rows, empty):
+@pytest.mark.parametrize("block_tokens", [10, 400, 1 << 20])
+def test_language_model(docs, rows, empty, block_tokens):
     trained = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(False))
-    found = scoring.score_texts(docs, trained, block_tokens=400).collect()
+    found = scoring.score_texts(docs, trained, block_tokens=block_tokens).collect()
     texts = [((r[0] or 0) % 3 != 0, [*(r[1] or "").lower().encode().split(), b""], r[0]) for r in rows]
     seen = Counter(w for t, words, _ in texts if t for w in words)
     pairs = Counter(p for t, words, _ in texts if t for p in zip([b"", *words], words))
@@ -248,6 +259,12 @@ def test_language_from_all_evidence(spark, docs, rows, empty):
     assert all(found[i].language == lang and found[i].ok for i, _, lang, _ in texts)
     assert found[100].language == "aa" and not found[100].ok and found[101].language == language.UNKNOWN
     assert language.identify(docs, model, F.col("lang"), F.col("source"), F.lit("x")).count() == len(rows)
+    learned = language.train(table.where("doc_id % 4 > 0"))
+    unseen = table.where("doc_id % 4 = 0 and doc_id < 100")
+    alone = language.identify(unseen, learned, F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("string"), kept=F.col("lang"))
+    assert alone.where("kept = language").count() == unseen.count() == 20
+    few = spark.createDataFrame([*table.limit(80).collect(), (200, "olen ja ei se mutta kun " * 9, "cc", "z")], table.schema)
+    assert language.train(few).languages == ["aa", "bb", "cc", language.UNKNOWN]
     assert language.identify(empty, language.train(empty), F.col("lang"), F.col("source"), F.lit("x")).count() == 0
 
 
