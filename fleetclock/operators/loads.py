@@ -171,20 +171,46 @@ def validate(jobs: DataFrame, parsed: DataFrame, types: dict[str, str]) -> DataF
     )
 
 
+def column_names(fields: Iterable[tuple[str, str]]) -> list[str]:
+    """The names under which declared columns are stored.
+
+    Tables are read without regard to letter case, so a name that differs from an
+    earlier one only in case gets a number: ``id, ID`` become ``id, ID_2``.
+    """
+    names: list[str] = []
+    for name, _ in fields:
+        stored, number = name, 1
+        while stored.lower() in {n.lower() for n in names}:
+            number += 1
+            stored = f"{name}_{number}"
+        names.append(stored)
+    return names
+
+
 def typed_records(records: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
-    """Records (``cells``) as columns of their declared types."""
-    return records.select(*[F.col("cells")[i].cast(t).alias(name) for i, (name, t) in enumerate(fields)])
+    """Records (``cells``) as columns of their declared types, named by ``column_names``."""
+    return records.select(*[F.col("cells")[i].cast(t).alias(name) for i, ((_, t), name) in enumerate(zip(fields, column_names(fields)))])
+
 
+def with_declared_types(df: DataFrame, schema: Iterable[tuple[str, str]], refused: str) -> DataFrame:
+    """The columns of ``df`` that ``schema`` names, under their declared types, and ``refused``.
 
-def with_declared_types(df: DataFrame, schema: Iterable[tuple[str, str]]) -> DataFrame:
-    """The columns of ``df``, in order, under the declared names and types; a value that does not cast stops the job."""
+    ``refused`` holds the first column whose value a strict cast rejects, NULL
+    if all are accepted.  Columns match by exact name; unknown types, repeated names and names that
+    ``df`` lacks raise a ``ValueError``.
+    """
     schema = list(schema)
     types = accepted_types(df.sparkSession, {kind.upper() for _, kind in schema})
-    if unknown := [kind for _, kind in schema if kind.upper() not in types]:
-        raise ValueError(f"unknown types {unknown}")
-    if len(schema) != len(df.columns):
-        raise ValueError(f"{len(schema)} columns declared, {len(df.columns)} given")
-    return df.toDF(*[name for name, _ in schema]).select(*[F.col(f"`{name}`").cast(types[kind.upper()]) for name, kind in schema])
+    for fault, names in (
+            ("unknown types", [kind for _, kind in schema if kind.upper() not in types]),
+            ("repeated names", [n for i, (n, _) in enumerate(schema) if n in [m for m, _ in schema[:i]]]),
+            ("missing columns", [n for n, _ in schema if df.columns.count(n) != 1])):
+        if names:
+            raise ValueError(f"{fault}: {names}")
+    given = df.toDF(*[f"c{i}" for i in range(len(df.columns))])  # by place, as names may differ in case alone
+    cells = [(name, F.col(f"c{df.columns.index(name)}"), types[kind.upper()]) for name, kind in schema]
+    first = F.coalesce(*[F.when(c.isNotNull() & c.try_cast(t).isNull(), F.lit(name)) for name, c, t in cells])
+    return given.select(*[c.try_cast(t).alias(stored) for (_, c, t), stored in zip(cells, column_names(schema))], first.alias(refused))
 
 
 def joint_writes(requests: Iterable[Row]) -> Iterator[list[Row]]:

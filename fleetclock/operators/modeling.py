@@ -84,23 +84,26 @@ def anomalous_days(daily: DataFrame, now: Column, threshold: float = 4.0, floor_
     )
 
 
-def idle_stop_schedule(hourly: DataFrame, sessions: DataFrame, max_window: int = 23) -> DataFrame:
+def idle_stop_schedule(running: DataFrame, idle: DataFrame, sessions: DataFrame, max_window: int = 23, usual: float = 0.9) -> DataFrame:
     """Per machine, the daily stop window that would have saved the most running hours.
 
     Candidates are windows of 1 to ``max_window`` whole local hours
     (wrapping past midnight) in which nobody ever started the machine, so
-    a stop then would not have met a start.  ``saved_hr`` is the running
-    time the machine actually spent in the window over its history.
+    a stop then would not have met a start, and in which it was usually idle: in each hour of
+    the day, operators left it alone for the share ``usual`` of its running time.
+    ``saved_hr`` is the idle running time in the window over its history.
+    ``running`` and ``idle`` come from ``intervals.weekly_hours``.
 
     Each machine's history is first folded into 24 hour-of-day totals; the
     candidate windows are then scored inside that one row with array
     functions, so the work per machine is fixed and nothing is exploded.
     """
-    run = hourly.withColumn("machine", machine_key()).groupBy("machine", F.hour("hour").alias("h")).agg(
-        (F.sum("running_sec") / F.lit(3600)).alias("run_hr"))
+    by_hour = lambda df, name: df.groupBy(machine_key().alias("machine"), F.col("hour").alias("h")).agg(F.sum("hours").alias(name))
+    run = by_hour(running, "all_hr").join(by_hour(idle, "run_hr"), ["machine", "h"], "left").na.fill(0.0, ["run_hr"])
     starts = sessions.withColumn("machine", machine_key()).groupBy("machine", F.hour("start_ts").alias("h")).agg(
         F.count(F.lit(1)).alias("starts"))
-    per_hour = run.join(starts, ["machine", "h"], "full").na.fill({"run_hr": 0.0, "starts": 0})
+    per_hour = run.join(starts, ["machine", "h"], "full").na.fill({"all_hr": 0.0, "run_hr": 0.0, "starts": 0}).withColumn(
+        "starts", F.col("starts") + F.when(F.col("run_hr") < usual * F.col("all_hr"), 1).otherwise(0))
     profile = per_hour.groupBy("machine").agg(
         F.array(*[F.coalesce(F.max(F.when(F.col("h") == i, F.col("run_hr"))), F.lit(0.0))
                   for i in range(24)]).alias("run"),
@@ -126,3 +129,33 @@ def idle_stop_schedule(hourly: DataFrame, sessions: DataFrame, max_window: int =
         (-F.col("b.neg_length")).alias("window_hours"),
         F.col("b.saved_hr").alias("saved_hr"),
     )
+
+
+def unusual_operations(events: DataFrame, prior: float = 10.0, threshold: float = 6.0) -> DataFrame:
+    """Operations that depart from what their account usually does.
+
+    An account's habits are the shares of its operations by machine, by verb
+    and by hour of day, each mixed with ``prior`` operations of the whole fleet's
+    shares.  The score adds up, over the three, the logarithm of how much less usual the
+    operation is for this account than for the fleet.  An account with few
+    operations has the fleet's habits and so raises no alarm.  Operations of one account, machine,
+    verb and hour of day are one row; those scoring over ``threshold`` are returned.
+    """
+    kinds = ("machine", "verb", "hour")
+    acts = events.where(F.col("username").isNotNull()).select(
+        F.lower(F.trim("username")).alias("account"), machine_key().alias("machine"),
+        F.struct("event").alias("verb"), F.hour("ts").alias("hour"), "ts")
+    rows = acts.groupBy("account", *kinds).agg(F.count(F.lit(1)).alias("operations"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    everything = rows.agg(F.sum("operations")).first()[0] or 0
+    of_account = rows.groupBy("account").agg(F.sum("operations").alias("n"))
+    scored = rows.join(of_account, "account")
+    score = F.lit(0.0)
+    for kind in kinds:
+        own = rows.groupBy("account", kind).agg(F.sum("operations").alias(f"{kind}_own"))
+        fleet = own.groupBy(kind).agg((F.sum(f"{kind}_own") / everything).alias(f"{kind}_share"))
+        scored = scored.join(own, ["account", kind]).join(fleet, kind)
+        expected = prior * F.col(f"{kind}_share")  # the operation itself is no evidence for a habit
+        score += F.log((F.col("n") - 1 + prior) * F.col(f"{kind}_share") / (F.col(f"{kind}_own") - 1 + expected))
+    return scored.withColumn("score", score).where(F.col("score") > threshold).select(
+        "account", *[F.col("machine")[c].alias(c) for c in MACHINE_COLUMNS], F.col("verb.event").alias("event"), "hour",
+        "operations", "first_ts", "last_ts", "score")

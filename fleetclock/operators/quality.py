@@ -10,30 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetclock.functions.columns import exact_seconds_between, wall_clock
+from fleetclock.operators.events import MACHINE_RESOURCE_TYPE, OPERATION_DONE, events_with_status
 
-RECORD_KEY = ("log", "log_name", "insert_id", "ts")
 
-
-def record_keys(audit: DataFrame, activity: DataFrame) -> DataFrame:
-    """The identifying columns of every row of both logs, copies included."""
-    def keys(df: DataFrame, log: str) -> DataFrame:
-        return df.select(
-            F.lit(log).alias("log"),
-            F.col("logName").alias("log_name"),
-            F.col("insertId").alias("insert_id"),
-            F.col("timestamp").alias("ts"),
-        )
-    return keys(audit, "audit").unionByName(keys(activity, "activity"))
-
-
-def record_copies(audit: DataFrame, activity: DataFrame) -> DataFrame:
-    """One row per distinct record with the number of rows delivered for it."""
-    return record_keys(audit, activity).groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def deduplicated(log: DataFrame) -> DataFrame:
-    """A log with one row per record (copies are identical rows)."""
-    return log.dropDuplicates(["logName", "insertId", "timestamp"])
+def deduplicated(log: DataFrame, copies: str) -> DataFrame:
+    """A log with one row per record (copies are identical rows), and how many there were in the column ``copies``."""
+    keys = ["logName", "insertId", "timestamp"]
+    rest = [F.first(F.col(f"`{c}`")).alias(c) for c in log.columns if c not in keys]
+    return log.groupBy(*keys).agg(*rest, F.count(F.lit(1)).alias(copies)).select(*[F.col(f"`{c}`") for c in log.columns], copies)
 
 
 #: Reasons a completed record cannot be placed in a machine history, in test order.
@@ -131,3 +115,31 @@ def failed_operations(traced: DataFrame) -> DataFrame:
         "log", "insert_id", F.col("raw_ts").alias("ts"), "project_id", "instance_id", "event",
         F.col("error_code").alias("code"),
     ).dropDuplicates(["log", "insert_id", "ts"])
+
+
+def operation_latency(activity: DataFrame) -> DataFrame:
+    """Per operation id, the seconds from its first call record to its first completion record."""
+    j = F.col("jsonPayload")
+    first = lambda kind: F.min(F.when(j["event_type"] == kind, F.col("timestamp")))
+    return activity.where(j["operation"]["id"].isNotNull()).groupBy(j["operation"]["id"].alias("operation_id")).agg(
+        F.max(j["event_subtype"]).alias("event_subtype"), first("GCE_API_CALL").alias("called_ts"), first(OPERATION_DONE).alias("done_ts"),
+    ).where("called_ts is not null and done_ts is not null").withColumn("latency_sec", exact_seconds_between("called_ts", "done_ts"))
+
+
+def operation_history(audit: DataFrame, activity: DataFrame) -> DataFrame:
+    """One row per machine operation, merged field by field from the records of both logs.
+
+    Each text column is the largest value that any record of the operation
+    has.  ``done_ts`` and ``failed`` come from completed records alone and are NULL without one.
+    """
+    audit = audit.where((F.col("resource.type") == MACHINE_RESOURCE_TYPE) & F.col("operation.id").isNotNull())
+    activity = activity.where(F.col("jsonPayload.operation.id").isNotNull())
+    # The normalizing steps keep no operation id, so it takes the place of the record id.
+    records = events_with_status(audit.withColumn("insertId", F.col("operation.id")),
+                                 activity.withColumn("insertId", F.col("jsonPayload.operation.id")))
+    done = F.col("completed")
+    return records.groupBy(F.col("insert_id").alias("operation_id")).agg(
+        *[F.max(c).alias(c) for c in ("project_id", "instance_id", "instance_name", "username", "event")],
+        F.min("raw_ts").alias("begun_ts"), F.min(F.when(done, F.col("raw_ts"))).alias("done_ts"),
+        F.max(F.when(done, F.coalesce(F.col("error_code") != 0, F.lit(False)))).alias("failed"),
+    ).where(F.col("event").isNotNull())

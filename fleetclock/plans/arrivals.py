@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterable
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from fleetclock.operators import arrivals, loads
 from fleetclock.plans.run import Run
 from fleetclock.sources import logs as log_sources
 from fleetclock.sources.published import published_table, write_published
-from fleetclock.sources.tables import TableStore, read_stored, split_decorator
+from fleetclock.sources.tables import TableStore, WriteRefused, read_stored, split_decorator, unused_name, written_aside
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +81,9 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
     load day) into tables under ``output_dir`` (default: the run's folder).
     A ``$YYYYMMDD`` target touches only that day.  Each written request is
     recorded under ``_loaded_requests``, so a rerun into the same
-    ``output_dir`` after a stop skips what was already loaded.  Returns one
-    row per request: accepted, and the records loaded.
+    ``output_dir`` after a stop skips what was already loaded.  A write that
+    fails is logged and concerns its own requests only; a rerun tries them again.  Returns one
+    row per request: accepted and written, and the records loaded.
     """
     run = Run.start(spark, tables_dir)
     validated, parsed = _validated(run)
@@ -101,19 +105,53 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
         "job_id", "destination_table", "overwrite", "time_partitioning", "partition_field", "fields", "submitted_at",
         F.to_date("submitted_at").alias("load_day")).orderBy(
         F.regexp_replace("destination_table", r"\$\d{8}$", ""), "submitted_at", "job_id").toLocalIterator()
+    failed: list[int] = []
     for together in loads.joint_writes(requests):
         job, ids = together[0], [r["job_id"] for r in together]
         fields = [(f["name"], f["type"]) for f in job["fields"]]
         typed = loads.typed_records(staged.where(F.col("job_id").isin(ids)), fields)
-        field = job["partition_field"]
-        day_column = field if field and dict(fields).get(field) == "date" else "partition_date"
         decorated = split_decorator(job["destination_table"])[1] is not None
-        store.save(typed, job["destination_table"], overwrite=job["overwrite"],
-                   time_partitioning=bool(job["time_partitioning"]) or decorated, partition_field=field,
-                   day_column=day_column, load_time=job["submitted_at"])
+        by_day = bool(job["time_partitioning"]) or decorated
+        declared = job["partition_field"] if by_day else None
+        field = dict(zip(dict(fields), typed.columns)).get(declared)
+        day_column = field if dict(fields).get(declared) == "date" else unused_name("partition_date", typed.columns)
+        try:
+            store.save(typed, job["destination_table"], overwrite=job["overwrite"], time_partitioning=by_day,
+                       partition_field=field, day_column=day_column, load_time=job["submitted_at"])
+        except (PySparkException, Py4JError, WriteRefused):
+            log.exception("requests %s could not be written to %s", ids, job["destination_table"])
+            failed += ids
+            continue
         spark.createDataFrame([(i,) for i in ids], "job_id bigint").write.mode("append").parquet(ledger)
         log.info("loaded %s requests into %s", len(ids), job["destination_table"])
-    return validated.select(
-        "job_id", "destination_table", F.col("reason").isNull().alias("accepted"),
-        F.when(F.col("reason").isNull(), F.col("rows")).otherwise(F.lit(0)).cast("long").alias("rows"),
-    )
+    done = F.col("reason").isNull() & ~F.col("job_id").isin(failed)
+    return validated.select("job_id", "destination_table", done.alias("accepted"),
+                            F.when(done, F.col("rows")).otherwise(F.lit(0)).cast("long").alias("rows"))
+
+
+def load_frame(store: TableStore, frame: DataFrame, destination: str, schema: Iterable[tuple[str, str]], overwrite: bool = True,
+               time_partitioning: bool = False, partition_field: str | None = None) -> None:
+    """Load rows that a job already holds into a table under a declared schema.
+
+    Columns match by name.  All rows are cast and checked in a folder of their own
+    before the destination is touched; a refused frame raises a ``ValueError`` and changes nothing.
+    """
+    schema = list(schema)
+    refused = unused_name("refused", [name for name, _ in schema])
+    typed = written_aside(loads.with_declared_types(frame, schema, refused))
+    if (fault := typed.where(F.col(refused).isNotNull()).select(refused).first()) is not None:
+        raise WriteRefused(f"a value of {fault[0]!r} does not fit its declared type")
+    rows = typed.drop(refused)
+    field = dict(zip([name for name, _ in schema], rows.columns))[partition_field] if partition_field else None
+    store.save(rows, destination, overwrite=overwrite, time_partitioning=time_partitioning, partition_field=field)
+
+
+def load_frame_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the flattened activity log under declared types, replacing the table of an earlier load, and return the table."""
+    run = Run.start(spark, tables_dir)
+    rows = log_sources.flatten_activity_log(run.raw_logs()[1])
+    schema = [(c, {"error_code": "NUMERIC", "ts": "TIMESTAMP"}.get(c, "STRING")) for c in rows.columns]
+    store = TableStore(spark, output_dir or run.path("loaded"))
+    for _ in range(2):
+        load_frame(store, rows, "logs.activity", schema, time_partitioning=True, partition_field="ts")
+    return store.read("logs.activity").select(*rows.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetclock.operators import identity, intervals, modeling, rollups
 from fleetclock.plans.run import Run
@@ -31,7 +32,13 @@ def anomalous_uptime_days(spark: SparkSession, tables_dir: str, as_of: AsOf = No
 
 
 def idle_shutdown_schedule(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Per machine, a daily stop window that would have saved the most hours without meeting a start."""
+    """Per machine, the daily stop window that would have saved the most hours in which operators leave it alone."""
     run = Run.start(spark, tables_dir, as_of)
-    sessions = run.stored_sessions()
-    return modeling.idle_stop_schedule(intervals.hourly_uptime(sessions, run.now), sessions)
+    sessions, acts = run.stored_sessions(), run.events().where(F.col("username").isNotNull())
+    return modeling.idle_stop_schedule(
+        intervals.weekly_hours(sessions, run.now), intervals.weekly_hours(sessions, run.now, acts), sessions)
+
+
+def unusual_operator_activity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Operations that depart from their account's usual machines, verbs and hours, to catch misused accounts."""
+    return modeling.unusual_operations(Run.start(spark, tables_dir, as_of).events())

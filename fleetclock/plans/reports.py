@@ -113,12 +113,36 @@ def sql_over_views(spark: SparkSession, tables_dir: str, query: str = LONG_RUNNI
 
     Only the views the text mentions are set up, so SQL over the raw logs
     does not build the reports.  With a ``destination``, the result is written
-    to that table of ``store`` (``options`` as in ``TableStore.save``) and the stored table is returned.
+    to that table of ``store`` (``options`` as in ``TableStore.save``) and the stored table is returned;
+    SQL that fails, even on its last row, leaves the table as it was.
     """
     wanted = tuple(n for n in VIEW_NAMES if re.search(rf"\b{n}\b", query))
     register_views(spark, tables_dir, as_of, wanted)
     result = spark.sql(query)
-    return result if store is None or destination is None else store.write(result, destination, **options)
+    return result if store is None or destination is None else store.write(result, destination, aside=True, **options)
+
+
+#: Completed operations by project, local day and verb.
+DAILY_OPERATIONS_SQL = """
+WITH dated AS (SELECT project_id, to_date(ts) AS dt, event FROM normalized_events)
+SELECT project_id, dt, event, count(*) AS operations
+FROM dated
+GROUP BY project_id, dt, event
+"""
+
+
+def query_into_table(spark: SparkSession, tables_dir: str, as_of: datetime | str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Store daily operation counts from SQL text in a table by day, once in place of its old rows and once in addition to them.
+
+    Before that the table gets the projects' first days only, which the first run replaces.  Returns the table.
+    """
+    run = Run.start(spark, tables_dir, as_of)
+    store = TableStore(spark, output_dir or run.path("tables"))
+    earlier = f"SELECT project_id, min(dt) AS dt, '' AS event, count(*) AS operations FROM ({DAILY_OPERATIONS_SQL}) GROUP BY project_id"
+    for text, overwrite in ((earlier, True), (DAILY_OPERATIONS_SQL, True), (DAILY_OPERATIONS_SQL, False)):
+        table = sql_over_views(spark, tables_dir, text, run.as_of, store, "reports.operations", overwrite=overwrite,
+                               time_partitioning=True, partition_field="dt")
+    return table.select("project_id", "dt", "event", "operations")
 
 
 # -- single steps of the session pipeline, each over the whole tables -----------

@@ -13,8 +13,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetclock.functions.columns import LOCAL_ZONE, wall_clock_literal
+from fleetclock.functions.columns import LOCAL_ZONE, instant_literal, wall_clock_literal
 from fleetclock.operators import daily as daily_ops
 from fleetclock.operators import events as event_ops
 from fleetclock.operators import sessions as session_ops
@@ -30,6 +31,7 @@ class Run:
     as_of: datetime
     zone: str = LOCAL_ZONE
     bucket_hours: int = 1
+    received_only: bool = False  # leave out log rows that arrived after ``as_of``
     _folder: str | None = field(default=None, repr=False)
     _sessions: DataFrame | None = field(default=None, repr=False)
     _daily: DataFrame | None = field(default=None, repr=False)
@@ -51,7 +53,11 @@ class Run:
 
     # -- inputs --------------------------------------------------------------
     def raw_logs(self) -> tuple[DataFrame, DataFrame]:
-        return log_sources.logs(self.spark, self.tables_dir)
+        logs = log_sources.logs(self.spark, self.tables_dir)
+        if not self.received_only:
+            return logs
+        arrived = F.col("receiveTimestamp") <= instant_literal(self.as_of)
+        return logs[0].where(arrived), logs[1].where(arrived)
 
     def table(self, name: str) -> str:
         return log_sources.table_path(self.tables_dir, name)

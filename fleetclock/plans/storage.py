@@ -17,6 +17,7 @@ from fleetclock.operators.daily import DAILY_COLUMNS
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.plans.run import Run
 from fleetclock.sources import exports
+from fleetclock.sources.published import publish_report, published_report
 from fleetclock.sources.tables import TableStore, WriteRefused
 
 log = logging.getLogger(__name__)
@@ -201,3 +202,19 @@ def refresh_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None, ou
         exports.export(stored, store.path(name) + "_csv", "csv", ",", True)
         summary.append((name, stored.count(), stamp_value))
     return spark.createDataFrame(summary, REFRESH_SCHEMA)
+
+
+def publish_exported_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None, output_dir: str | None = None) -> DataFrame:
+    """From logs to dashboard: refresh both reports, export them, and publish each export as one table of the report's name.
+
+    An export is a folder of part files, all read under the report's types, so no
+    part becomes a table and no header a row.  Published tables lie in ``published`` under
+    ``output_dir`` (default: the run's folder).  Returns the published session report.
+    """
+    run = Run.start(spark, tables_dir, as_of)
+    store = TableStore(spark, output_dir or run.path("snapshots"))
+    refresh_reports(spark, tables_dir, run.as_of, store.root)
+    root = store.path("published")
+    for name in ("session_audit_t", "daily_uptime_t"):
+        publish_report(exports.read_export(spark, store.path(name) + "_csv", store.read(name).schema), root, name)
+    return published_report(spark, root, "session_audit_t")

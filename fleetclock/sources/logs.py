@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetclock.sources.schemas import (
@@ -36,6 +36,13 @@ def read_audit_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.schema(AUDIT_LOG_SCHEMA).format(fmt).load(path)
 
 
+def _shard_of_file() -> Column:
+    """The ``YYYYMMDD`` in the name of a shard, which is a file or a folder of files; NULL without one."""
+    of_folder = F.regexp_extract(F.col("_metadata.file_path"), rf"{ACTIVITY_LOG}[^/]*?(\d{{8}})", 1)
+    of_file = F.regexp_extract(F.col("_metadata.file_name"), r"(\d{8})", 1)
+    return F.coalesce(F.nullif(of_folder, F.lit("")), F.nullif(of_file, F.lit("")))
+
+
 def read_activity_log(spark: SparkSession, path: str, fmt: str = "parquet",
                       shard_from_file_name: bool = False) -> DataFrame:
     """All activity-log shards under ``path`` (a folder, file or glob) as one relation.
@@ -46,8 +53,7 @@ def read_activity_log(spark: SparkSession, path: str, fmt: str = "parquet",
     df = spark.read.schema(ACTIVITY_LOG_SCHEMA).format(fmt).load(path)
     if not shard_from_file_name:
         return df
-    from_name = F.nullif(F.regexp_extract(F.col("_metadata.file_name"), r"(\d{8})", 1), F.lit(""))
-    return df.withColumn("shard", F.coalesce(F.col("shard"), from_name))
+    return df.withColumn("shard", F.coalesce(F.col("shard"), _shard_of_file()))
 
 
 def read_bucket_events(spark: SparkSession, path: str) -> DataFrame:
@@ -66,6 +72,18 @@ def logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def all_columns(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Every row of a log, all shards of it, with the columns its files have, declared or not.
+
+    Shards without a ``shard`` column take it from their file name.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(
+        os.path.join(tables_dir, f"{name}*") if name == ACTIVITY_LOG else table_path(tables_dir, name))
+    if name != ACTIVITY_LOG:
+        return df
+    return df.withColumn("shard", F.coalesce("shard", _shard_of_file()) if "shard" in df.columns else _shard_of_file())
+
+
 def flatten_audit_log(audit: DataFrame) -> DataFrame:
     """Every audit record with its leaves as flat columns; nothing filtered."""
     p = F.col("protopayload_auditlog")

@@ -9,6 +9,7 @@ number; it replaces the old partition even when the new file has no records.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,3 +47,23 @@ def published_table(spark: SparkSession, root: str, table_name: str) -> DataFram
     """Records of one published table."""
     stored = spark.read.schema(RECORDS).parquet(os.path.join(root, "tables"))
     return stored.where((F.col("table_key") == _key(F.lit(table_name))) & F.col("record_no").isNotNull()).select("record_no", "cells")
+
+
+VERSIONS = "name string, version string, published_at timestamp"
+
+
+def publish_report(rows: DataFrame, root: str, name: str) -> None:
+    """Make ``rows`` the content of the published table ``name``; no rows empty it."""
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    rows.write.parquet(os.path.join(root, "reports", name, version))
+    spark.createDataFrame([(name, version)], "name string, version string").coalesce(1).withColumn(
+        "published_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(root, "versions"))
+
+
+def published_report(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current version of a published report; None if it was never published."""
+    versions = read_stored(spark, os.path.join(root, "versions"), VERSIONS)
+    if versions is None:
+        return None
+    last = versions.where(F.col("name") == name).orderBy(F.col("published_at").desc()).first()
+    return None if last is None else spark.read.parquet(os.path.join(root, "reports", name, last.version))

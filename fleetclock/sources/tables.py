@@ -5,7 +5,9 @@ suffix ``$YYYYMMDD`` names one day partition of a day-partitioned table.
 Writes replace (``overwrite=True``) or append; day partitioning derives a
 date column from a DATE or TIMESTAMP field, or uses the day of the load.
 A one-day write checks every row's day in its own Spark action before the
-old day is cleared, so a refused write changes nothing.
+old day is cleared, so a refused write changes nothing.  A write with
+``aside`` computes all rows into a folder of its own first and only then
+touches the table, so a computation that fails leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from fleetclock.functions.columns import wall_clock
+from fleetclock.session import run_dir
 
 _DECORATOR = re.compile(r"^(?P<table>.+)\$(?P<day>\d{8})$")
 
@@ -36,13 +39,27 @@ def split_decorator(name: str) -> tuple[str, date | None]:
     return m.group("table"), datetime.strptime(m.group("day"), "%Y%m%d").date()
 
 
+def unused_name(wanted: str, columns: list[str]) -> str:
+    """``wanted``, with underscores in front until no column has that name in any case."""
+    while wanted.lower() in {c.lower() for c in columns}:
+        wanted = "_" + wanted
+    return wanted
+
+
+def written_aside(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed and kept in a new folder of the shared one."""
+    path = run_dir(df.sparkSession, "aside")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Partition columns of a stored table, from the ``name=value`` folders of one of its files."""
-    files = spark.read.parquet(path).inputFiles()
-    if not files:
+    first = spark.read.parquet(path).select("_metadata.file_path").first()
+    if first is None:
         return []
     root = path.rstrip("/")
-    sample = files[0]
+    sample = first[0]
     rel = sample[sample.find(root) + len(root):] if root in sample else sample
     return [seg.split("=", 1)[0] for seg in rel.strip("/").split("/")[:-1] if "=" in seg]
 
@@ -113,15 +130,19 @@ class TableStore:
         partition_field: str | None = None,
         day_column: str | None = None,
         load_time: datetime | None = None,
+        aside: bool = False,
     ) -> None:
         """Store ``df`` as table ``name``.
 
         Without ``time_partitioning`` the table is unpartitioned.  With it,
         rows go to one partition per day: of ``partition_field`` when named,
         else of ``load_time`` (UTC, default now).  The day is stored in
-        ``day_column`` (default ``dt``, or ``load_dt`` for load days), unless
+        ``day_column`` (default ``dt``, or ``load_dt`` for load days, with an underscore
+        in front if the rows have such a column), unless
         the field is itself a DATE, which is then the partition column.
         """
+        if aside:
+            df = written_aside(df)
         table, one_day = split_decorator(name)
         path = self.path(table)
         mode = "overwrite" if overwrite else "append"
@@ -137,10 +158,10 @@ class TableStore:
                 day_column = partition_field
                 staged = df
             else:
-                day_column = day_column or "dt"
+                day_column = day_column or unused_name("dt", df.columns)
                 staged = df.withColumn(day_column, day_of(partition_field, dtype))
         else:
-            day_column = day_column or "load_dt"
+            day_column = day_column or unused_name("load_dt", df.columns)
             loaded = (load_time or datetime.now(timezone.utc)).astimezone(timezone.utc).date()
             staged = df.withColumn(day_column, F.lit(one_day or loaded).cast("date"))
 

@@ -6,13 +6,14 @@ import os
 from datetime import date, datetime, timezone
 
 import pytest
-from helpers import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir, normalized
+from pyspark.sql import functions as F
 
 from fleetclock.functions.csvtext import split_records
-from fleetclock.operators import loads
-from fleetclock.plans import arrivals
+from fleetclock.plans import arrivals, reports
 from fleetclock.plans import duckdb_sql as S
 from fleetclock.sources.schemas import BUCKET_EVENTS_SCHEMA, LOAD_JOBS_SCHEMA
+from fleetclock.sources.tables import TableStore
 
 
 @pytest.mark.parametrize("text,records,open_quote", [
@@ -213,8 +214,49 @@ def test_targets_types_and_joint_writes(spark, load_tables, scratch):
     assert sorted(r.id for r in w.collect()) == [1, 1, 2, 2] and dict(w.dtypes)["id"] == "decimal(10,0)"
 
 
-def test_a_frame_under_declared_types(spark):
-    given = spark.createDataFrame([("1", "2024-01-05")], "a string, b string")
-    assert loads.with_declared_types(given, [("id", "int64"), ("day", "DATE")]).dtypes == [("id", "bigint"), ("day", "date")]
-    with pytest.raises(ValueError):
-        loads.with_declared_types(given, [("id", "int64")])
+def test_awkward_names_and_a_write_that_fails(spark, load_tables, scratch):
+    # Requests made up for the test: names that the partitioning or Parquet could trip over, and a table whose folder cannot be made.
+    good = ("b", "in/good.csv", 1)
+    named = lambda *names: [(names[0], "INT64"), (names[1], "STRING"), (names[2], "DATE")]
+    jobs = [
+        (1, _ts("2024-01-07T01:00"), *good, "a.t", named("id", "partition_date", "day"), True, True, None),
+        (2, _ts("2024-01-07T02:00"), *good, "b.t", named("id", "ID", "day"), True, False, None),
+        (3, _ts("2024-01-07T03:00"), *good, "blocked.t", named("id", "name", "day"), True, False, None),
+        (4, _ts("2024-01-07T04:00"), *good, "c.t", named("id", "name", "day"), True, False, None),
+    ]
+    folder, out = os.path.join(scratch, "awkward"), os.path.join(scratch, "awkward-out")
+    spark.createDataFrame(jobs, LOAD_JOBS_SCHEMA).write.parquet(os.path.join(folder, "load_jobs.parquet"))
+    spark.read.parquet(os.path.join(load_tables, "bucket_events.parquet")).write.parquet(os.path.join(folder, "bucket_events.parquet"))
+    os.makedirs(out)
+    with open(os.path.join(out, "blocked"), "w"):
+        pass
+    found = {r.job_id: (r.accepted, r.rows) for r in arrivals.load_declared_schema(spark, folder, output_dir=out).collect()}
+    assert found == {1: (True, 2), 2: (True, 2), 3: (False, 0), 4: (True, 2)}
+    read = lambda name: spark.read.parquet(os.path.join(out, name, "t"))
+    assert {r.partition_date for r in read("a").collect()} == {"alpha", None}
+    assert {(r.id, r.ID_2) for r in read("b").collect()} == {(1, "alpha"), (2, None)} and read("c").count() == 2
+
+
+def test_a_frame_is_checked_before_the_table_changes(spark, scratch):
+    store = TableStore(spark, scratch)
+    frame = spark.createDataFrame([("2024-01-05", "1", "x"), ("2024-01-06", None, "y")], "day string, id string, other string")
+    schema = [("id", "int64"), ("day", "DATE")]
+    arrivals.load_frame(store, frame, "d.t", schema, time_partitioning=True, partition_field="day")
+    rows = {(1, date(2024, 1, 5)), (None, date(2024, 1, 6))}
+    table = lambda: [(r.id, r.day) for r in store.read("d.t").collect()]
+    assert set(table()) == rows and len(table()) == 2
+    wrong = frame.withColumn("id", F.lit("1x"))
+    for bad, declared in ((wrong, schema), (frame, [*schema, ("none", "STRING")]), (frame, [*schema, ("id", "STRING")]), (frame, [("id", "GEOGRAPHY")])):
+        with pytest.raises(ValueError):
+            arrivals.load_frame(store, bad, "d.t", declared, time_partitioning=True, partition_field="day")
+    assert set(table()) == rows
+    arrivals.load_frame(store, frame.limit(1), "d.t", schema, overwrite=False, time_partitioning=True, partition_field="day")
+    arrivals.load_frame(store, frame.where("id is null"), "d.t$20240106", schema, time_partitioning=True, partition_field="day")
+    assert sorted(table(), key=str) == [(1, date(2024, 1, 5)), (1, date(2024, 1, 5)), (None, date(2024, 1, 6))]
+
+
+def test_the_activity_log_as_a_declared_table(spark, scratch):
+    loaded = arrivals.load_frame_declared_schema(spark, data_dir("sf0.001"), scratch)
+    rows = reports.scan_activity_shards(spark, data_dir("sf0.001"))
+    assert dict(loaded.dtypes)["error_code"] == "decimal(38,9)"
+    assert normalized(loaded.collect()) == normalized(rows.withColumn("error_code", F.col("error_code").cast("decimal(38,9)")).collect())
