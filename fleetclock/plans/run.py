@@ -30,7 +30,7 @@ class Run:
     tables_dir: str
     as_of: datetime
     zone: str = LOCAL_ZONE
-    bucket_hours: int = 1
+    bucket_hours: int = 24
     received_only: bool = False  # leave out log rows that arrived after ``as_of``
     _folder: str | None = field(default=None, repr=False)
     _sessions: DataFrame | None = field(default=None, repr=False)
