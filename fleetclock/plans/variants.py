@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,12 @@ def session_report_changes(spark: SparkSession, tables_dir: str, as_of: AsOf = N
     """Sessions that were added, removed or corrected between two refreshes.
 
     Each report is rebuilt from the log rows that had been received by its instant.
-    ``earlier_as_of`` defaults to a week before ``as_of``.
+    ``as_of`` defaults to the latest receipt in the logs, ``earlier_as_of`` to a week before ``as_of``.
     """
+    if as_of is None:
+        receipts = [log.select("receiveTimestamp") for log in Run.start(spark, tables_dir).raw_logs()]
+        last = receipts[0].unionAll(receipts[1]).agg(F.unix_micros(F.max("receiveTimestamp"))).first()[0]
+        as_of = None if last is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last)
     new = Run.start(spark, tables_dir, as_of, received_only=True)
     old = Run.start(spark, tables_dir, earlier_as_of or new.as_of - timedelta(days=7), received_only=True)
     return variants.session_changes(old.stored_sessions(), new.stored_sessions())
