@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from fleetclock.operators.daily import DAILY_COLUMNS
+from fleetclock.operators.daily import DAILY_COLUMNS, daily_uptime
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.plans.run import Run
 from fleetclock.sources import exports
@@ -165,7 +165,9 @@ def backfill_daily_partition(spark: SparkSession, tables_dir: str, as_of: AsOf =
         day = spark.range(1).select(earlier.today).first()[0]
     if isinstance(day, str):
         day = date.fromisoformat(day)
-    fresh = later.daily().where(F.col("dt") == F.lit(day))
+    first, last = F.to_date("start_ts"), F.coalesce(F.to_date("stop_ts"), later.today)
+    covering = later.stored_sessions().where(F.lit(day).between(F.least(first, last), F.greatest(first, last)))
+    fresh = daily_uptime(covering, later.now).where(F.col("dt") == F.lit(day))
     return store.write_day(fresh, "reports.daily_uptime", day).select(*DAILY_COLUMNS)
 
 
