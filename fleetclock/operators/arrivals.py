@@ -103,3 +103,44 @@ def parse_errors(parsed: DataFrame) -> DataFrame:
         expected.alias("expected"),
     )
     return bad.unionByName(open_files)
+
+
+_WHOLE = r"-?(0|[1-9][0-9]*)"
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+
+
+def _fits(cell: Column) -> dict[str, Column]:
+    """Whether a whole cell reads as each type, the narrowest type first; NULL for a NULL cell."""
+    def form(pattern: str) -> Column:
+        return cell.rlike(rf"\A({pattern})\z")
+
+    in_range = F.substring_index(cell, ".", 1).try_cast("bigint").isNotNull()
+    real_day = F.substring(cell, 1, 10).try_cast("date").isNotNull()
+    return {
+        "INTEGER": form(_WHOLE) & in_range,
+        "FLOAT": form(rf"{_WHOLE}(\.[0-9]+)?") & in_range,
+        "BOOLEAN": form("(?i:true|false|yes|no|1|0)"),
+        "DATE": form(_DAY) & real_day,
+        "TIMESTAMP": form(rf"{_DAY}([ T]{_TIME})?") & real_day,
+    }
+
+
+def proposed_schemas(parsed: DataFrame) -> DataFrame:
+    """One row per file and column: the narrowest type that all its cells fit, STRING if none does or all are NULL.
+
+    Records that do not fit the header are left out, and so are files that end inside a quote.
+    """
+    whole = parsed.where(F.col("header").isNotNull() & ~F.col("open_quote"))
+    width = F.size("header")
+    lines = whole.select(*FILE_KEY, F.posexplode(F.concat(
+        F.array("header"), F.filter("records", lambda r: F.size(r) == width))).alias("line", "cells"))
+    cells = lines.select(*FILE_KEY, "line", F.posexplode("cells").alias("pos", "cell"))
+    value = F.when(F.col("line") > 0, F.col("cell"))
+    fits = _fits(F.col("value"))
+    columns = cells.withColumn("value", value).groupBy(*FILE_KEY, "pos").agg(
+        F.max(F.when(F.col("line") == 0, F.col("cell"))).alias("column_name"),
+        *[F.bool_and(F.when(F.col("value").isNotNull(), fit)).alias(name) for name, fit in fits.items()])
+    return columns.select(
+        *FILE_KEY, (F.col("pos") + 1).cast("int").alias("position"), "column_name",
+        F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in fits], F.lit("STRING")).alias("field_type"))

@@ -38,6 +38,17 @@ def uptime_gain(reported: DataFrame, full: DataFrame) -> DataFrame:
     return sums.withColumn("missed_sec", F.col("full_sec") - F.col("reported_sec"))
 
 
+def name_splits(events: DataFrame, reported: DataFrame, joined: DataFrame) -> DataFrame:
+    """Seconds per machine id in sessions paired by name and in sessions paired whatever the name, and the number of names."""
+    machine = ["project_id", "instance_id"]
+    names = events.groupBy(*machine).agg(F.count_distinct("instance_name").alias("names"))
+    total = lambda wanted: F.coalesce(F.sum(F.when(F.col("set") == wanted, F.col("uptime_sec"))), F.lit(0))
+    sums = reported.withColumn("set", F.lit("reported")).unionByName(joined.withColumn("set", F.lit("joined"))).groupBy(*machine).agg(
+        total("reported").alias("reported_sec"), total("joined").alias("joined_sec"))
+    return sums.join(names, machine).select(
+        *machine, "names", "reported_sec", "joined_sec", (F.col("reported_sec") - F.col("joined_sec")).alias("excess_sec"))
+
+
 def pseudonym(name: Column, secret: str) -> Column:
     """HMAC-SHA256 of a name in hexadecimal digits; NULL stays NULL."""
     key = secret.encode("utf-8")

@@ -35,6 +35,12 @@ def csv_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.parse_errors(arrivals.parsed_files(arrivals.finalized_files(events)))
 
 
+def propose_load_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A declared schema for every arrived CSV file, so that load requests need not be written by hand."""
+    events = _bucket_events(Run.start(spark, tables_dir))
+    return arrivals.proposed_schemas(arrivals.parsed_files(arrivals.finalized_files(events)))
+
+
 def publish_csv_object(spark: SparkSession, tables_dir: str, bucket: str | None = None, name: str | None = None,
                        generation: int | None = None, output_dir: str | None = None) -> DataFrame:
     """Publish one CSV object as a table named after the file: its records in order, cells as text.

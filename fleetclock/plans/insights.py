@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetclock.operators import identity, intervals, modeling, rollups
+from fleetclock.operators import identity, intervals, modeling, profiles, rollups
 from fleetclock.plans.run import Run
 
 AsOf = datetime | str | None
@@ -42,3 +42,9 @@ def idle_shutdown_schedule(spark: SparkSession, tables_dir: str, as_of: AsOf = N
 def unusual_operator_activity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Operations that depart from their account's usual machines, verbs and hours, to catch misused accounts."""
     return modeling.unusual_operations(Run.start(spark, tables_dir, as_of).events())
+
+
+def machine_usage_profiles(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """A few typical weeks, such as office hours or nights, and the one that each machine follows, for schedules and sizing."""
+    run = Run.start(spark, tables_dir, as_of)
+    return profiles.usage_profiles(run.stored_sessions(), run.now)

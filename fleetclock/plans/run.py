@@ -101,6 +101,10 @@ class Run:
             self._sessions = self.store(self.sessions(), "sessions")
         return self._sessions
 
+    def use_sessions(self, stored: DataFrame) -> None:
+        """Take a session report that a job has stored itself as this run's."""
+        self._sessions = stored
+
     def daily(self) -> DataFrame:
         """The daily report derived from the stored session table (not stored)."""
         return daily_ops.daily_uptime(self.stored_sessions(), self.now)

@@ -40,6 +40,18 @@ def missed_uptime(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> D
     return variants.uptime_gain(reported, full)
 
 
+def split_history_uptime(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Running time counted too much or too little because a machine's log rows carry several names.
+
+    A start under one name and the stop under another never meet in the report: the first seems to run on.
+    """
+    run = Run.start(spark, tables_dir, as_of)
+    events = run.store(run.events().where("project_id IS NOT NULL AND instance_id IS NOT NULL"), "events")
+    nameless = events.withColumn("instance_name", F.lit(None).cast("string"))
+    reported, joined = (session_ops.sessions(e, run.now, run.bucket_hours) for e in (events, nameless))
+    return variants.name_splits(events, reported, joined)
+
+
 def pseudonymized_session_audit(spark: SparkSession, tables_dir: str, as_of: AsOf = None, secret: str | None = None,
                                 output_dir: str | None = None) -> DataFrame:
     """The session report for the public, with stable pseudonyms in place of account names.
