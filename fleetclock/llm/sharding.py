@@ -8,8 +8,8 @@ offset plus its place in the bucket, so shards differ by at most one row and
 their rows are numbered without gaps.  The offsets come from a table with one
 row per bucket, counted from hashes alone before any text moves.
 
-Identical rows share a hash.  Where more than ``copies`` of them would meet in
-one bucket, they are folded to one row with a count and dealt out again by
+Identical rows share a hash.  Where more than ``copies`` of them, or copies that
+together hold over a quarter of ``bucket_bytes``, would meet in one bucket, they are folded to one row with a count and dealt out again by
 copy number, so a record repeated millions of times spreads like any other.
 """
 
@@ -42,19 +42,20 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 42,
     rows = docs.select(place.alias("place"), F.struct(*columns).alias("record"))
     places = stored(docs.select(place.alias("place"), size.alias("size")).groupBy("place").agg(
         F.count("*").alias("n"), F.sum("size").alias("size")), "places")
-    total, most = places.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    heavy = (F.col("n") > copies) | ((F.col("n") > 1) & (F.col("size") > bucket_bytes / 4))
+    total, any_heavy = places.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.bool_or(heavy), F.lit(False))).first()
 
-    if most > copies:
-        often = places.where(F.col("n") > copies).select("place")
+    if any_heavy:
+        often = places.where(heavy).select("place")
         folded = rows.join(often, "place", "left_semi").groupBy("place").agg(
             F.count("*").alias("n"), F.min("record").alias("record"))
         folded = folded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n"))))
         rows = rows.join(often, "place", "left_anti").unionByName(
             folded.select(F.xxhash64("place", "copy").alias("place"), "record"))
-        numbered = places.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("n") > copies, F.col("n")).otherwise(1))))
+        numbered = places.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(heavy, F.col("n")).otherwise(1))))
         places = numbered.select(
-            F.when(F.col("n") > copies, F.xxhash64("place", "copy")).otherwise(F.col("place")).alias("place"),
-            F.when(F.col("n") > copies, 1).otherwise(F.col("n")).alias("n"))
+            F.when(heavy, F.xxhash64("place", "copy")).otherwise(F.col("place")).alias("place"),
+            F.when(heavy, 1).otherwise(F.col("n")).alias("n"))
 
     bucket = F.pmod("place", F.lit(max(1, -(-total // bucket_bytes))))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -21,7 +21,8 @@ comparison.  A cell with more than ``cell_rows`` fingerprints is cut into
 blocks and every pair of blocks becomes its own small group, so no task holds
 a whole hot cell.  A group returns at most one link per member (a spanning
 forest), never all its pairs.  More ``bands`` give smaller cells and more
-copies of each fingerprint: 6 suit up to about 10^8 distinct texts, 8 beyond.
+copies of each fingerprint, so their number follows the number of distinct
+fingerprints: cells grow with the corpus only until the next step.
 """
 
 from __future__ import annotations
@@ -117,6 +118,11 @@ def links_within(group: np.ndarray, prints: np.ndarray, max_bits: int) -> np.nda
     return label
 
 
+def suitable_bands(distinct: int, max_bits: int = 4) -> int:
+    """Bands that leave about a thousand fingerprints in a usual cell; results do not depend on them."""
+    return max_bits + (2 if distinct <= 10**8 else 4 if distinct <= 10**10 else 6)
+
+
 def near_links(prints: DataFrame, max_bits: int = 4, bands: int = 6, cell_rows: int = 2048) -> DataFrame:
     """Links ``a, b`` whose components are those of all pairs within ``max_bits`` bits.
 
@@ -149,7 +155,7 @@ def near_links(prints: DataFrame, max_bits: int = 4, bands: int = 6, cell_rows:
     return groups.repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, bands: int = 6,
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, bands: int | None = None,
                     id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, text_key, fingerprint, component_id, group``.
 
@@ -163,6 +169,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     narrow = docs.select(F.col(id_column).alias("doc_id"), text_key(text).alias("text_key"), F.col(text).alias("text"))
     prints = stored(with_fingerprints(narrow, shingle_words).drop("text"), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    if bands is None:
+        bands = suitable_bands(prints.agg(F.approx_count_distinct("fingerprint")).first()[0], max_bits)
     parts = connected_components(near_links(nodes.select("fingerprint"), max_bits, bands))
     named = nodes.join(parts, nodes.fingerprint == parts.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))

@@ -83,12 +83,13 @@ def test_simhash_groups(docs, rows, empty):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
-def test_no_close_pair_is_missed(spark):
+@pytest.mark.parametrize("distinct", [1000, 10**9, 10**12])
+def test_no_close_pair_is_missed(spark, distinct):
     rng = np.random.default_rng(0)
     centre = rng.integers(0, 1 << 63, 40)
     near = [int(c) ^ sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 5), replace=False)) for c in centre for _ in range(20)]
     values = sorted(set(near))
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), cell_rows=4)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), bands=simhash.suitable_bands(distinct), cell_rows=4)
     parts = {r.node: r.component for r in simhash.connected_components(links).collect()}
     for i, a in enumerate(values):
         for b in values[i + 1:]:
@@ -139,6 +140,14 @@ def test_shards_hold_all_rows_evenly(docs, rows, empty, scratch, copies):
     assert sharding.write_shards(empty, f"{scratch}/none").count() == 0
 
 
+def test_copies_of_a_long_text_spread_over_buckets(spark, scratch):
+    docs = spark.createDataFrame([(1, "long " * 1000, "en", "a", None)] * 60 + [(n, f"short {n}", "en", "a", None) for n in range(2, 42)], DOCS)
+    found = sharding.write_shards(docs, f"{scratch}/shards", shards=4, bucket_bytes=40_000).orderBy("slot", "shard").collect()
+    order = [r.doc_id for r in found]
+    assert sorted(order) == [1] * 60 + list(range(2, 42))
+    assert max(len(run) for run in "".join("x" if i == 1 else " " for i in order).split()) < 30  # in one bucket, all 60 could be neighbours
+
+
 # -- tokens --------------------------------------------------------------------
 def test_bpe_equals_the_library(docs, rows, definition):
     library = Tokenizer.from_str(definition)
