@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from conftest import AS_OF
 from helpers import assert_same_rows, data_dir, duckdb_rows
+from pyspark.sql import functions as F
 
+from fleetclock.operators import intervals
 from fleetclock.plans import analysis, timeline
 from fleetclock.plans import duckdb_sql as S
 
@@ -82,10 +85,6 @@ def test_top_starters_shares(spark):
 
 
 def test_overlapping_pairs_are_found(spark):
-    from datetime import datetime
-
-    from pyspark.sql import functions as F
-
     from fleetclock.operators.intervals import overlapping_sessions
 
     # Sessions made up for the test: a long one that two later ones start inside, and a clean machine.
@@ -106,3 +105,31 @@ def test_overlapping_pairs_are_found(spark):
         (datetime(2024, 1, 1, 0), datetime(2024, 1, 2, 23)),
         (datetime(2024, 1, 2, 23), datetime(2024, 1, 3, 0)),
     ]
+
+
+SESSIONS = "project_id string, instance_id string, instance_name string, start_ts timestamp_ntz, stop_ts timestamp_ntz"
+
+
+def _long_and_short_runs(spark):
+    """Sessions and acts made up for the test: a machine that runs for weeks, and one for two hours."""
+    sessions = spark.createDataFrame([
+        ("p", "1", "a", datetime(2024, 1, 1, 0, 30), datetime(2024, 1, 22, 0, 30)),
+        ("p", None, "b", datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 12)),
+    ], SESSIONS)
+    acts = spark.createDataFrame([
+        ("p", "1", "a", datetime(2024, 1, 1, 0, 30)), ("p", "1", "a", datetime(2024, 1, 9, 5, 59)),
+        ("p", "1", "a", datetime(2024, 1, 9, 5, 1)), ("p", "1", "a", datetime(2024, 2, 1, 5)),
+        ("p", None, "b", datetime(2024, 1, 1, 11, 59)), ("p", None, "b", datetime(2024, 1, 1, 12)),
+    ], "project_id string, instance_id string, instance_name string, ts timestamp_ntz")
+    return sessions, acts, F.lit("2024-03-01 00:00:00").cast("timestamp_ntz")
+
+
+def test_idle_hours_send_no_table_to_the_driver(spark):
+    sessions, acts, now = _long_and_short_runs(spark)
+    idle = intervals.weekly_hours(sessions, now, acts)
+    assert "Broadcast" not in idle._jdf.queryExecution().executedPlan().toString()
+    found = {(r.instance_name, r.weekday, r.hour): r.hours for r in idle.collect()}
+    assert found.pop(("b", 1, 10)) == 1.0
+    assert found.pop(("a", 2, 5)) == 2.0  # three Tuesdays, one with two acts in that hour
+    assert found.pop(("a", 1, 0)) == 2.5  # half an hour has an act, the last Monday ends after half an hour
+    assert len(found) == 166 and set(found.values()) == {3.0}
