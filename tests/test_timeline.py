@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime
 
 import pytest
@@ -133,3 +134,15 @@ def test_idle_hours_send_no_table_to_the_driver(spark):
     assert found.pop(("a", 2, 5)) == 2.0  # three Tuesdays, one with two acts in that hour
     assert found.pop(("a", 1, 0)) == 2.5  # half an hour has an act, the last Monday ends after half an hour
     assert len(found) == 166 and set(found.values()) == {3.0}
+
+
+def test_hours_of_many_machines_take_little_space(spark, scratch):
+    # Machines made up for the test, all running through the same half year.
+    sessions = spark.range(50, numPartitions=1).select(
+        F.lit("p").alias("project_id"), F.col("id").cast("string").alias("instance_id"), F.lit("m").alias("instance_name"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("start_ts"), F.lit("2024-07-01").cast("timestamp_ntz").alias("stop_ts"))
+    hours = intervals.hourly_uptime(sessions, F.lit("2024-08-01").cast("timestamp_ntz"))
+    hours.write.parquet(f"{scratch}/hours")
+    files = [os.path.join(scratch, "hours", f) for f in os.listdir(f"{scratch}/hours") if f.endswith(".parquet")]
+    assert spark.read.parquet(f"{scratch}/hours").distinct().count() == 50 * 182 * 24
+    assert sum(map(os.path.getsize, files)) < 50 * 182 * 24  # under one byte a row
