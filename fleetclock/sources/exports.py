@@ -24,6 +24,10 @@ DELIMITED_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Rows of one exported file.  Text with line breaks inside cells is read back one whole file at a
+#: time, so a file must not grow with the table.
+ROWS_PER_FILE = 250_000
+
 #: JSON options that keep microseconds.
 JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -35,9 +39,9 @@ JSON_OPTIONS = {
 def export(df: DataFrame, path: str, fmt: str = "csv", delimiter: str = ",", header: bool = True) -> None:
     """Write ``df`` to ``path`` as ``csv`` (any one-character delimiter), ``json`` or ``parquet``.
 
-    The export is a folder of part files written in parallel.
+    The export is a folder of part files written in parallel, each of at most ``ROWS_PER_FILE`` rows.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
     if fmt == "csv":
         writer.options(**DELIMITED_OPTIONS).option("sep", delimiter).option("header", str(header).lower()).csv(path)
     elif fmt == "json":

@@ -116,6 +116,15 @@ def test_export_round_trip(spark, scratch, fmt, delimiter, header):
     assert rows(back) == rows(df)
 
 
+def test_exported_files_do_not_grow_with_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 100)
+    df = spark.range(1000, numPartitions=1).selectExpr("id", "'two\\nlines' as text")
+    exports.export(df, f"{scratch}/export")
+    files = [f for f in os.listdir(f"{scratch}/export") if f.endswith(".csv")]
+    assert len(files) == 10
+    assert exports.read_export(spark, f"{scratch}/export", df.schema).exceptAll(df).isEmpty()
+
+
 def test_export_jobs_round_trip(spark):
     tables = data_dir(TABLES)
     daily = storage.export_delimited(spark, tables, AS_OF, delimiter="\t", header=False)
