@@ -47,15 +47,18 @@ def _day_number(dt: Column | str) -> Column:
     return F.datediff(F.col(dt) if isinstance(dt, str) else dt, F.lit("1970-01-01").cast("date"))
 
 
-def cumulative_uptime(daily: DataFrame) -> DataFrame:
+def cumulative_uptime(spans: DataFrame) -> DataFrame:
     """Running total of a machine's hours up to each reported day.
 
-    A machine has at most one row per day, so its window is bounded by the
-    number of days, not by its event count.
+    ``spans`` comes from ``daily.day_spans``.  Totals are carried from span to span, and only
+    then is each span listed day by day, so the days themselves are neither shuffled nor sorted.
     """
-    w = (Window.partitionBy(machine_key()).orderBy("dt")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.select(*MACHINE_COLUMNS, "dt", F.sum("uptime_hr").over(w).alias("cum_uptime_hr"))
+    w = Window.partitionBy(machine_key()).orderBy("first_dt").rowsBetween(Window.unboundedPreceding, -1)
+    length = F.datediff("last_dt", "first_dt") + 1
+    before = F.coalesce(F.sum(F.col("seconds") * length).over(w), F.lit(0))
+    days = spans.withColumn("before", before).withColumn("dt", F.explode(F.sequence("first_dt", "last_dt")))
+    total = F.col("before") + F.col("seconds") * (F.datediff("dt", "first_dt") + 1)
+    return days.select(*MACHINE_COLUMNS, "dt", (total / F.lit(3600)).alias("cum_uptime_hr"))
 
 
 def rolling_7day_uptime(daily: DataFrame) -> DataFrame:
