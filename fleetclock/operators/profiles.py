@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetclock.functions.columns import MACHINE_COLUMNS, machine_key, seconds_between
-from fleetclock.operators.intervals import periods, weekly_hours
+from fleetclock.operators.intervals import machine_weeks, periods
 
 WEEK_HOURS = 168
 PROFILES = ", ".join(f"{c} string" for c in MACHINE_COLUMNS) + (
@@ -28,9 +28,8 @@ def weekly_shares(sessions: DataFrame, now: Column) -> DataFrame:
     """
     life = periods(sessions, now).groupBy(machine_key().alias("machine")).agg(
         F.greatest(F.lit(1.0), seconds_between(F.min("start_ts"), F.max("end_ts")) / (WEEK_HOURS * 3600)).alias("weeks"))
-    slot = (F.col("weekday") - 1) * 24 + F.col("hour")
-    ran = weekly_hours(sessions, now).groupBy(machine_key().alias("machine")).agg(
-        F.map_from_entries(F.collect_list(F.struct(slot, "hours"))).alias("ran"))  # at most 168 entries
+    ran = machine_weeks(sessions, now).groupBy("machine").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", F.col("us") / (3600 * 1_000_000)))).alias("ran"))  # at most 168 entries
     share = lambda h: F.least(F.lit(1.0), F.coalesce(F.try_element_at("ran", h), F.lit(0.0)) / F.col("weeks"))
     return ran.join(life, "machine").select("machine", F.transform(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)), share).alias("week"))
 
