@@ -7,6 +7,8 @@ so nothing but those numbers is ever gathered per group.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,41 +96,36 @@ def idle_stop_schedule(running: DataFrame, idle: DataFrame, sessions: DataFrame,
     ``saved_hr`` is the idle running time in the window over its history.
     ``running`` and ``idle`` come from ``intervals.weekly_hours``.
 
-    Each machine's history is first folded into 24 hour-of-day totals; the
-    candidate windows are then scored inside that one row with array
-    functions, so the work per machine is fixed and nothing is exploded.
+    Each machine's history is folded into 24 hour-of-day totals by one grouping.  Its
+    windows are then scored in that one row, a batch of machines at a time.
     """
-    by_hour = lambda df, name: df.groupBy(machine_key().alias("machine"), F.col("hour").alias("h")).agg(F.sum("hours").alias(name))
-    run = by_hour(running, "all_hr").join(by_hour(idle, "run_hr"), ["machine", "h"], "left").na.fill(0.0, ["run_hr"])
-    starts = sessions.withColumn("machine", machine_key()).groupBy("machine", F.hour("start_ts").alias("h")).agg(
-        F.count(F.lit(1)).alias("starts"))
-    per_hour = run.join(starts, ["machine", "h"], "full").na.fill({"all_hr": 0.0, "run_hr": 0.0, "starts": 0}).withColumn(
-        "starts", F.col("starts") + F.when(F.col("run_hr") < usual * F.col("all_hr"), 1).otherwise(0))
-    profile = per_hour.groupBy("machine").agg(
-        F.array(*[F.coalesce(F.max(F.when(F.col("h") == i, F.col("run_hr"))), F.lit(0.0))
-                  for i in range(24)]).alias("run"),
-        F.array(*[F.coalesce(F.max(F.when(F.col("h") == i, F.col("starts"))), F.lit(0)).cast("long")
-                  for i in range(24)]).alias("starts"),
-    )
-
-    def window_sum(arr: str, first, length, zero):
-        return F.aggregate(F.sequence(F.lit(0), length - 1), zero,
-                           lambda acc, k: acc + F.element_at(F.col(arr), F.pmod(first + k, F.lit(24)) + 1))
-
-    # Ordered so the largest struct is the most saved time, then the shortest, then the earliest window.
-    candidates = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda a: F.transform(
-        F.sequence(F.lit(1), F.lit(max_window)),
-        lambda n: F.struct(window_sum("run", a, n, F.lit(0.0)).alias("saved_hr"), (-n).alias("neg_length"),
-                           (-a).alias("neg_first"), window_sum("starts", a, n, F.lit(0).cast("long")).alias("starts")))))
-    usable = F.filter(candidates, lambda c: (c["starts"] == 0) & (c["saved_hr"] > 0))
-    chosen = profile.select("machine", F.array_max(usable).alias("b")).where(F.col("b").isNotNull())
-    return chosen.select(
-        *[F.col("machine")[c].alias(c) for c in MACHINE_COLUMNS],
-        (-F.col("b.neg_first")).alias("stop_hour"),
-        F.pmod(-F.col("b.neg_first") - F.col("b.neg_length"), F.lit(24)).alias("start_hour"),
-        (-F.col("b.neg_length")).alias("window_hours"),
-        F.col("b.saved_hr").alias("saved_hr"),
-    )
+    none, h = F.lit(0.0), F.col("h")
+    hours = lambda df, ran, idle: df.select(machine_key().alias("machine"), F.col("hour").alias("h"), ran.alias("ran"), idle.alias("idle"), F.lit(0).alias("starts"))
+    rows = hours(running, F.col("hours"), none).unionByName(hours(idle, none, F.col("hours"))).unionByName(sessions.select(
+        machine_key().alias("machine"), F.hour("start_ts").alias("h"), none.alias("ran"), none.alias("idle"), F.lit(1).alias("starts")))
+    by_hour = rows.groupBy("machine", "h").agg(F.sum("ran").alias("ran"), F.sum("idle").alias("idle"), F.sum("starts").alias("starts"))
+    free = (F.col("starts") == 0) & (F.col("idle") >= usual * F.col("ran"))
+    profile = by_hour.groupBy("machine").agg(
+        F.array(*[F.coalesce(F.max(F.when(h == i, F.col("idle"))), none) for i in range(24)]).alias("idle"),
+        F.array(*[F.coalesce(F.max(F.when(h == i, free)), F.lit(True)) for i in range(24)]).alias("free"))
+
+    @F.pandas_udf("stop_hour int, window_hours int, saved_hr double")
+    def best_window(idle: pd.Series, free: pd.Series) -> pd.DataFrame:
+        idle, free = (np.array(column.tolist()).reshape(-1, 24) for column in (idle, free))
+        saved, usable, machines = np.zeros(idle.shape), np.ones(free.shape, bool), np.arange(len(idle))
+        best, first, length = np.zeros(len(idle)), np.zeros(len(idle), int), np.zeros(len(idle), int)
+        for n in range(1, max_window + 1):  # of equal windows, the shortest and then the earliest counts
+            saved += np.roll(idle, 1 - n, axis=1)
+            usable &= np.roll(free, 1 - n, axis=1)
+            score = np.where(usable, saved, 0.0)
+            top = score.argmax(axis=1)
+            better = score[machines, top] > best
+            best[better], first[better], length[better] = score[machines, top][better], top[better], n
+        return pd.DataFrame({"stop_hour": first, "window_hours": length, "saved_hr": best})
+
+    return profile.select("machine", best_window("idle", "free").alias("b")).where("b.saved_hr > 0").select(
+        *[F.col("machine")[c].alias(c) for c in MACHINE_COLUMNS], "b.stop_hour",
+        F.pmod(F.col("b.stop_hour") + F.col("b.window_hours"), F.lit(24)).alias("start_hour"), "b.window_hours", "b.saved_hr")
 
 
 def unusual_operations(events: DataFrame, prior: float = 10.0, threshold: float = 6.0) -> DataFrame:

@@ -28,3 +28,11 @@ def test_hours_of_the_week_inside_long_sessions(spark):
         at += timedelta(minutes=15)
     weeks = intervals.machine_weeks(sessions, F.lit(None).cast("timestamp_ntz"))
     assert {r.slot: r.us / 1_000_000 for r in weeks.collect()} == expected
+
+
+def test_stop_schedule_needs_no_join(spark):
+    running = spark.sql(f"select {MACHINE}, 1 weekday, cast(id as int) hour, 2D hours from range(24)")
+    sessions = spark.sql(f"select {MACHINE}, timestamp_ntz'2024-01-01 09:10:00' start_ts")
+    schedule = modeling.idle_stop_schedule(running, running.where("hour not between 9 and 17"), sessions)
+    assert [(r.stop_hour, r.start_hour, r.window_hours, r.saved_hr) for r in schedule.collect()] == [(18, 9, 15, 30.0)]
+    assert "Join" not in schedule._jdf.queryExecution().optimizedPlan().toString()
