@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetclock.functions.columns import MACHINE_COLUMNS, machine_key
@@ -62,7 +62,15 @@ def forecast_project_hours(project_days: DataFrame, today: Column, horizon_days:
     )
 
 
-def anomalous_days(daily: DataFrame, now: Column, threshold: float = 4.0, floor_hr: float = 1.0) -> DataFrame:
+def _median(days: DataFrame, value: str, name: str) -> DataFrame:
+    """Per machine, the middle ``value`` of all its days (the lower one of two); a row stands for ``days`` days."""
+    counts = days.groupBy("machine", value).agg(F.sum("days").alias("days"))
+    machine = Window.partitionBy("machine")
+    upto = counts.select("machine", value, F.sum("days").over(machine.orderBy(value)).alias("upto"), F.sum("days").over(machine).alias("all"))
+    return upto.where(F.col("upto") * 2 >= F.col("all")).groupBy("machine").agg(F.min(value).alias(name))
+
+
+def anomalous_days(spans: DataFrame, now: Column, threshold: float = 4.0, floor_hr: float = 1.0) -> DataFrame:
     """Machine-days whose hours stray from the machine's usual day.
 
     The usual day is the median of the machine's daily hours; the spread is
@@ -70,18 +78,20 @@ def anomalous_days(daily: DataFrame, now: Column, threshold: float = 4.0, floor_
     below ``floor_hr``.  Days more than ``threshold`` spreads away are
     flagged.  The day of ``now`` is unfinished and compared with the same
     part of a usual day.
+
+    ``spans`` comes from ``daily.day_spans``: full days in a row are judged as one row, and only flagged ones are listed.
     """
-    passed = F.when(F.col("dt") == F.to_date(now), (F.hour(now) + F.minute(now) / 60) / 24).otherwise(1.0)
-    keyed = daily.withColumn("machine", machine_key())
-    centre = keyed.groupBy("machine").agg(
-        F.percentile_approx("uptime_hr", 0.5, 1000).alias("typical_hr"))
-    dev = keyed.join(centre, "machine").withColumn("typical_hr", F.col("typical_hr") * passed).withColumn("dev", F.abs(F.col("uptime_hr") - F.col("typical_hr")))
-    mad = dev.groupBy("machine").agg(F.percentile_approx("dev", 0.5, 1000).alias("mad"))
-    scored = dev.join(mad, "machine").withColumn(
+    passed = F.when(F.col("first_dt") == F.to_date(now), (F.hour(now) + F.minute(now) / 60) / 24).otherwise(1.0)
+    days = spans.select(machine_key().alias("machine"), "first_dt", "last_dt", (F.datediff("last_dt", "first_dt") + 1).alias("days"),
+                        (F.col("seconds") / F.lit(60) / F.lit(60)).alias("uptime_hr"))
+    dev = days.join(_median(days, "uptime_hr", "typical_hr"), "machine").withColumn("typical_hr", F.col("typical_hr") * passed).withColumn(
+        "dev", F.abs(F.col("uptime_hr") - F.col("typical_hr")))
+    scored = dev.join(_median(dev, "dev", "mad"), "machine").withColumn(
         "spread", F.greatest(F.col("mad") * F.lit(1.4826), F.lit(floor_hr))
     ).withColumn("score", (F.col("uptime_hr") - F.col("typical_hr")) / F.col("spread"))
     return scored.where(F.abs(F.col("score")) > threshold).select(
-        *MACHINE_COLUMNS, "dt", "uptime_hr", "typical_hr", "score",
+        *[F.col("machine")[c].alias(c) for c in MACHINE_COLUMNS], F.explode(F.sequence("first_dt", "last_dt")).alias("dt"),
+        "uptime_hr", "typical_hr", "score",
         F.when(F.col("score") > 0, F.lit("runaway")).otherwise(F.lit("unusually_short")).alias("kind"),
     )
 

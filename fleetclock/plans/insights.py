@@ -28,7 +28,7 @@ def forecast_project_uptime(spark: SparkSession, tables_dir: str, as_of: AsOf =
 def anomalous_uptime_days(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Machine-days far from the machine's usual running hours: forgotten or runaway machines."""
     run = Run.start(spark, tables_dir, as_of)
-    return modeling.anomalous_days(run.daily(), run.now)
+    return modeling.anomalous_days(run.day_spans(), run.now)
 
 
 def idle_shutdown_schedule(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -36,3 +36,8 @@ def test_stop_schedule_needs_no_join(spark):
     schedule = modeling.idle_stop_schedule(running, running.where("hour not between 9 and 17"), sessions)
     assert [(r.stop_hour, r.start_hour, r.window_hours, r.saved_hr) for r in schedule.collect()] == [(18, 9, 15, 30.0)]
     assert "Join" not in schedule._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_anomalies_are_found_in_spans_of_days(spark):
+    found = modeling.anomalous_days(_spans(spark), F.lit("2024-03-01 12:00:00").cast("timestamp_ntz")).collect()
+    assert [(str(r.dt), r.uptime_hr, r.typical_hr, r.kind) for r in found] == [("2024-01-21", 1.0, 24.0, "unusually_short")]
