@@ -41,3 +41,10 @@ def test_stop_schedule_needs_no_join(spark):
 def test_anomalies_are_found_in_spans_of_days(spark):
     found = modeling.anomalous_days(_spans(spark), F.lit("2024-03-01 12:00:00").cast("timestamp_ntz")).collect()
     assert [(str(r.dt), r.uptime_hr, r.typical_hr, r.kind) for r in found] == [("2024-01-21", 1.0, 24.0, "unusually_short")]
+
+
+def test_days_are_listed_after_they_are_dealt_out(spark):
+    spans = _spans(spark)
+    by_week = daily.daily_by_week(spans).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(r[:-1] for r in by_week) == Counter(tuple(r) for r in daily.listed_days(spans).collect())
+    assert len({(r.dt, r.task) for r in by_week}) == len(by_week) == 21
