@@ -46,7 +46,7 @@ from fleetclock.operators.daily import DAILY_COLUMNS, session_days
 from fleetclock.operators.events import EVENT_COLUMNS, events_with_status
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.session import apply_settings, resolve_as_of, run_dir
-from fleetclock.sources.tables import read_stored
+from fleetclock.sources.tables import read_stored, rebalanced
 from fleetclock.streaming.sources import activity_stream, audit_stream, run_until_caught_up
 
 _NAMES = "project_id string, instance_id string, instance_name string"
@@ -93,8 +93,11 @@ class SessionStore:
         return stored.where(F.col("ingest_batch") <= (self.last_batch() if upto is None else upto))
 
     def _add(self, df: DataFrame, name: str, *parts: str) -> None:
-        """Store a batch's rows; a batch that is repeated replaces its own."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Store a batch's rows; a batch that is repeated replaces its own.
+
+        Rows of one folder are brought together first: otherwise every task would add a file to every folder.
+        """
+        ((rebalanced(df, *parts) if parts else df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingest_batch", *parts).parquet(self.path(name)))
 
     def last_batch(self) -> int:

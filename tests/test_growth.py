@@ -48,3 +48,10 @@ def test_days_are_listed_after_they_are_dealt_out(spark):
     by_week = daily.daily_by_week(spans).withColumn("task", F.spark_partition_id()).collect()
     assert Counter(r[:-1] for r in by_week) == Counter(tuple(r) for r in daily.listed_days(spans).collect())
     assert len({(r.dt, r.task) for r in by_week}) == len(by_week) == 21
+
+
+def test_a_batch_adds_one_file_to_a_folder(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "cast(id % 5 as int) mb", "0L ingest_batch")
+    SessionStore(spark, scratch)._add(rows, "events", "mb")
+    files = [f for _, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
+    assert len(files) == 5
