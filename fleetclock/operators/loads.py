@@ -20,7 +20,7 @@ destination untouched.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -228,3 +228,18 @@ def joint_writes(requests: Iterable[Row]) -> Iterator[list[Row]]:
         together.append(job)
     if together:
         yield together
+
+
+def tables_apart(names: Iterable[str], path_of: Callable[[str], str]) -> list[list[str]]:
+    """Tables in groups that can be written at the same time.
+
+    Tables that share a folder, or of which one lies inside another's folder, are in one group.
+    """
+    groups: list[list[str]] = []
+    outer = None
+    for folder, name in sorted((path_of(name).split("/"), name) for name in names):
+        if outer is None or folder[:len(outer)] != outer:
+            groups.append([])
+            outer = folder
+        groups[-1].append(name)
+    return groups

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,12 @@ from fleetclock.sources.tables import TableStore, WriteRefused, read_stored, spl
 
 log = logging.getLogger(__name__)
 
+#: Tables that load requests fill at the same time.  Most files are small, so a write alone leaves the cluster idle.
+TABLES_AT_ONCE = 8
+
+#: Folder of a table store that lists the load requests already written.
+LEDGER = "_loaded_requests"
+
 
 def _bucket_events(run: Run) -> DataFrame:
     return log_sources.read_bucket_events(run.spark, run.table(log_sources.BUCKET_EVENTS))
@@ -68,7 +77,7 @@ def publish_csv_object(spark: SparkSession, tables_dir: str, bucket: str | None
 def _validated(run: Run) -> tuple[DataFrame, DataFrame]:
     events = _bucket_events(run)
     jobs = log_sources.read_load_jobs(run.spark, run.table(log_sources.LOAD_JOBS))
-    parsed = arrivals.parsed_files(arrivals.finalized_files(events))
+    parsed = run.store(arrivals.parsed_files(arrivals.finalized_files(events)), "parsed_files")  # each file is split once
     names = jobs.select(F.explode("schema.field_type").alias("t")).select(F.upper("t")).distinct().collect()  # type names only
     return loads.validate(jobs, parsed, loads.accepted_types(run.spark, {t for (t,) in names if t})), parsed
 
@@ -79,13 +88,39 @@ def load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("job_id", "reason", "column")
 
 
+def _load_tables(store: TableStore, staged: DataFrame, requests: DataFrame) -> list[int]:
+    """Write requests one after the other, table by table in order of time; returns those that could not be written."""
+    failed: list[int] = []
+    for together in loads.joint_writes(requests.orderBy("table", "submitted_at", "job_id").toLocalIterator()):
+        job, ids = together[0], [r["job_id"] for r in together]
+        fields = [(f["name"], f["type"]) for f in job["fields"]]
+        typed = loads.typed_records(staged.where(F.col("job_id").isin(ids)), fields)
+        decorated = split_decorator(job["destination_table"])[1] is not None
+        by_day = bool(job["time_partitioning"]) or decorated
+        declared = job["partition_field"] if by_day else None
+        field = dict(zip(dict(fields), typed.columns)).get(declared)
+        day_column = field if dict(fields).get(declared) == "date" else unused_name("partition_date", typed.columns)
+        try:
+            store.save(typed, job["destination_table"], overwrite=job["overwrite"], time_partitioning=by_day,
+                       partition_field=field, day_column=day_column, load_time=job["submitted_at"])
+        except (PySparkException, Py4JError, WriteRefused):
+            log.exception("requests %s could not be written to %s", ids, job["destination_table"])
+            failed += ids
+            continue
+        # An entry has a folder of its own, as writes that end at the same time must not share one.
+        store.spark.createDataFrame([(i,) for i in ids], "job_id bigint").coalesce(1).write.parquet(
+            os.path.join(store.root, LEDGER, f"entry={uuid.uuid4().hex}"))
+        log.info("loaded %s requests into %s", len(ids), job["destination_table"])
+    return failed
+
+
 def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every load request: validate all of them, then write the accepted files in request order.
+    """Run every load request: validate all of them, then write the accepted files, each table's in request order.
 
     Files are cast to their declared schema and written with the requested
     mode and day partitioning (by the day of ``partition_field``, else by
     load day) into tables under ``output_dir`` (default: the run's folder).
-    A ``$YYYYMMDD`` target touches only that day.  Each written request is
+    A ``$YYYYMMDD`` target touches only that day.  Several tables are written at once.  Each written request is
     recorded under ``_loaded_requests``, so a rerun into the same
     ``output_dir`` after a stop skips what was already loaded.  A write that
     fails is logged and concerns its own requests only; a rerun tries them again.  Returns one
@@ -104,32 +139,16 @@ def load_declared_schema(spark: SparkSession, tables_dir: str, output_dir: str |
         "load_records", partition_by=["job_id"],
     )
     store = TableStore(spark, output_dir or run.path("loaded"))
-    ledger = os.path.join(store.root, "_loaded_requests")
-    loaded = read_stored(spark, ledger)
+    loaded = read_stored(spark, os.path.join(store.root, LEDGER), recursiveFileLookup="true")
     pending = accepted if loaded is None else accepted.join(loaded, "job_id", "left_anti")
     requests = pending.select(
         "job_id", "destination_table", "overwrite", "time_partitioning", "partition_field", "fields", "submitted_at",
-        F.to_date("submitted_at").alias("load_day")).orderBy(
-        F.regexp_replace("destination_table", r"\$\d{8}$", ""), "submitted_at", "job_id").toLocalIterator()
-    failed: list[int] = []
-    for together in loads.joint_writes(requests):
-        job, ids = together[0], [r["job_id"] for r in together]
-        fields = [(f["name"], f["type"]) for f in job["fields"]]
-        typed = loads.typed_records(staged.where(F.col("job_id").isin(ids)), fields)
-        decorated = split_decorator(job["destination_table"])[1] is not None
-        by_day = bool(job["time_partitioning"]) or decorated
-        declared = job["partition_field"] if by_day else None
-        field = dict(zip(dict(fields), typed.columns)).get(declared)
-        day_column = field if dict(fields).get(declared) == "date" else unused_name("partition_date", typed.columns)
-        try:
-            store.save(typed, job["destination_table"], overwrite=job["overwrite"], time_partitioning=by_day,
-                       partition_field=field, day_column=day_column, load_time=job["submitted_at"])
-        except (PySparkException, Py4JError, WriteRefused):
-            log.exception("requests %s could not be written to %s", ids, job["destination_table"])
-            failed += ids
-            continue
-        spark.createDataFrame([(i,) for i in ids], "job_id bigint").write.mode("append").parquet(ledger)
-        log.info("loaded %s requests into %s", len(ids), job["destination_table"])
+        F.to_date("submitted_at").alias("load_day"), F.regexp_replace("destination_table", r"\$\d{8}$", "").alias("table"))
+    names = [table for (table,) in requests.select("table").distinct().collect()]  # names of tables only
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(_load_tables), store, staged, requests.where(F.col("table").isin(tables)))
+                  for tables in loads.tables_apart(names, store.path)]
+        failed = [job_id for write in writes for job_id in write.result()]
     done = F.col("reason").isNull() & ~F.col("job_id").isin(failed)
     return validated.select("job_id", "destination_table", done.alias("accepted"),
                             F.when(done, F.col("rows")).otherwise(F.lit(0)).cast("long").alias("rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import date, datetime, timezone
 
 import pytest
@@ -10,6 +11,7 @@ from helpers import assert_same_rows, data_dir, normalized
 from pyspark.sql import functions as F
 
 from fleetclock.functions.csvtext import split_records
+from fleetclock.operators import loads
 from fleetclock.plans import arrivals, reports
 from fleetclock.plans import duckdb_sql as S
 from fleetclock.sources.schemas import BUCKET_EVENTS_SCHEMA, LOAD_JOBS_SCHEMA
@@ -260,3 +262,25 @@ def test_the_activity_log_as_a_declared_table(spark, scratch):
     rows = reports.scan_activity_shards(spark, data_dir("sf0.001"))
     assert dict(loaded.dtypes)["error_code"] == "decimal(38,9)"
     assert normalized(loaded.collect()) == normalized(rows.withColumn("error_code", F.col("error_code").cast("decimal(38,9)")).collect())
+
+
+def test_tables_are_loaded_side_by_side(spark, load_tables, scratch, monkeypatch):
+    # Requests made up for the test: neither write ends before the other one has begun.
+    schema = [("id", "INT64"), ("name", "STRING"), ("day", "DATE")]
+    jobs = [(i, _ts(f"2024-01-07T0{i}:00"), "b", "in/good.csv", 1, table, schema, True, False, None) for i, table in ((1, "a.t"), (2, "b.t"))]
+    folder, out = os.path.join(scratch, "two"), os.path.join(scratch, "two-out")
+    spark.createDataFrame(jobs, LOAD_JOBS_SCHEMA).write.parquet(os.path.join(folder, "load_jobs.parquet"))
+    spark.read.parquet(os.path.join(load_tables, "bucket_events.parquet")).write.parquet(os.path.join(folder, "bucket_events.parquet"))
+    both, save = threading.Barrier(2, timeout=60), TableStore.save
+
+    def save_together(*args, **kwargs):
+        both.wait()
+        save(*args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "save", save_together)
+    assert {(r.job_id, r.accepted, r.rows) for r in arrivals.load_declared_schema(spark, folder, out).collect()} == {(1, True, 2), (2, True, 2)}
+
+
+def test_tables_inside_each_other_are_loaded_in_turn():
+    path_of = lambda name: "/root/" + name.replace(".", "/")
+    assert loads.tables_apart(["d.t.x", "d.u", "d.t-1", "d.t", "d/t"], path_of) == [["d.t", "d/t", "d.t.x"], ["d.t-1"], ["d.u"]]
