@@ -27,7 +27,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetclock.functions.columns import (
@@ -75,7 +75,7 @@ def _unpacked(df: DataFrame) -> DataFrame:
 class SessionStore:
     """Session and daily reports maintained from a stream of log records."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, zone: str = LOCAL_ZONE, bucket_hours: int = 1):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, zone: str = LOCAL_ZONE, bucket_hours: int = 24):
         self.spark = spark
         self.root = root
         self.buckets = buckets
@@ -116,7 +116,10 @@ class SessionStore:
         """Store one micro-batch of records and redo the machines it touches."""
         if batch_id <= self.last_batch():
             return
-        batch = batch.withColumn("ingest_batch", F.lit(batch_id).cast("long"))
+        # A batch is read anew whenever it is used, so its latest receive time is noted while its events are stored.
+        seen = Observation()
+        batch = batch.observe(seen, F.count(F.lit(1)).alias("records"), F.max(F.unix_micros("received")).alias("received")).withColumn(
+            "ingest_batch", F.lit(batch_id).cast("long"))
         completed = batch.where("completed and raw_ts is not null").select(
             *EVENT_COLUMNS, "raw_ts", "ingest_batch",
             F.pmod(F.xxhash64(*MACHINE_COLUMNS), F.lit(self.buckets)).cast("int").alias("mb"))
@@ -128,7 +131,9 @@ class SessionStore:
         redone = self._read("redone", batch_id).where(F.col("ingest_batch") == batch_id)
         self._add(self._rebuilt_periods(events, redone, batch_id), "periods")
         self._add(self._rebuilt_days(redone, batch_id), "days")
-        self._add(batch.groupBy("ingest_batch").agg(F.max("received").alias("received")), "receipts")
+        self._add(self.spark.range(min(seen.get["records"], 1), numPartitions=1).select(
+            F.timestamp_micros(F.lit(seen.get["received"]).cast("long")).alias("received"),
+            F.lit(batch_id).cast("long").alias("ingest_batch")), "receipts")
 
     def _to_redo(self, new: DataFrame, batch_id: int) -> DataFrame:
         """Machines with new events, and the start of the session from which each is built again."""

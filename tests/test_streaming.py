@@ -192,3 +192,22 @@ def test_publish_arrivals_keeps_newest_and_restarts(spark, scratch):
         recs = split_records(r["content"])[0][1:]
         got = sorted((x.record_no, tuple(x.cells)) for x in published_table(spark, out, t).collect())
         assert got == [(i, tuple(c)) for i, c in enumerate(recs, start=1)]
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for part in rows:
+            read.add(part.num_rows)
+            yield part
+
+    columns = "project_id string, instance_id string, instance_name string, username string, ts timestamp_ntz, event string, raw_ts timestamp, received timestamp, completed boolean"
+    stamps = [datetime(2024, 1, day, 12) for day in (1, 4)]
+    # Events made up for the test: one machine that runs for three days.
+    made_up = [("p", "1", "m", "u", t, verb, t, t, True) for t, verb in zip(stamps, ("start", "stop"))]
+    store = sessions.SessionStore(spark, scratch)
+    store.apply_batch(spark.createDataFrame(made_up, columns).mapInArrow(counted, columns), 0)
+    assert read.value == 2 and store.last_batch() == 0
+    assert store.latest_receipt() == datetime(2024, 1, 4, 12, tzinfo=timezone.utc)
+    assert [r.uptime_hr for r in store.daily().orderBy("dt").collect()] == [12.0, 24.0, 24.0, 12.0]
