@@ -42,7 +42,7 @@ from fleetclock.functions.columns import (
 )
 from fleetclock.operators import rollups
 from fleetclock.operators import sessions as session_ops
-from fleetclock.operators.daily import DAILY_COLUMNS, session_days
+from fleetclock.operators.daily import DAILY_COLUMNS, day_spans, listed_days, session_days
 from fleetclock.operators.events import EVENT_COLUMNS, events_with_status
 from fleetclock.operators.sessions import SESSION_COLUMNS
 from fleetclock.session import apply_settings, resolve_as_of, run_dir
@@ -171,10 +171,12 @@ class SessionStore:
             "ingest_batch", F.lit(batch_id).cast("long"))
 
     @staticmethod
-    def _day_seconds(periods: DataFrame, now: Column) -> DataFrame:
-        lengths = _unpacked(periods.select(*PERIOD_COLUMNS)).withColumn(
+    def _lengths(periods: DataFrame, now: Column) -> DataFrame:
+        return _unpacked(periods.select(*PERIOD_COLUMNS)).withColumn(
             "uptime_sec", seconds_between("start_ts", F.coalesce("stop_ts", now)))
-        return session_days(lengths, now).select(machine_key().alias("machine"), "dt", "seconds")
+
+    def _day_seconds(self, periods: DataFrame, now: Column) -> DataFrame:
+        return session_days(self._lengths(periods, now), now).select(machine_key().alias("machine"), "dt", "seconds")
 
     # -- reading ---------------------------------------------------------------
     def _current(self, name: str, time: str, upto: int | None = None) -> DataFrame:
@@ -217,14 +219,19 @@ class SessionStore:
                 "uptime": format_duration("uptime_sec")}).select(*SESSION_COLUMNS)
 
     def daily(self, as_of: datetime | None = None) -> DataFrame:
-        """The daily report at ``as_of`` (default: the latest receive time)."""
+        """The daily report at ``as_of`` (default: the latest receive time).
+
+        A day strictly inside a session belongs to that session alone, so only first and last days are summed.
+        """
         as_of = as_of or self.latest_receipt()
         periods, days = self._at(as_of)
-        moving = self._day_seconds(periods.where("moving"), wall_clock_literal(as_of, self.zone))
-        total = days.select("machine", "dt", "seconds").unionByName(moving).groupBy("machine", "dt").agg(
-            F.sum("seconds").alias("seconds"))
-        return _unpacked(total).withColumns({
-            "instance": instance_label(), "uptime_hr": F.col("seconds") / F.lit(60) / F.lit(60)}).select(*DAILY_COLUMNS)
+        now = wall_clock_literal(as_of, self.zone)
+        spans = day_spans(self._lengths(periods.where("moving"), now), now)
+        single = spans.where("first_dt = last_dt").select(machine_key().alias("machine"), F.col("first_dt").alias("dt"), "seconds")
+        summed = days.select("machine", "dt", "seconds").unionByName(single).groupBy("machine", "dt").agg(F.sum("seconds").alias("seconds"))
+        return listed_days(_unpacked(summed).select(
+            *MACHINE_COLUMNS, F.col("dt").alias("first_dt"), F.col("dt").alias("last_dt"), "seconds").unionByName(
+                spans.where("first_dt < last_dt"))).select(*DAILY_COLUMNS)
 
     def follow(self, tables_dir: str, max_files: int | None = None) -> "SessionStore":
         """Consume both log streams under ``tables_dir`` until caught up."""
