@@ -191,7 +191,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None, ou
     Sessions are stored once and the daily report is derived from them.
     Both stamped snapshots replace their tables under ``output_dir``
     (default: the run's folder), ``preview`` rows of each are logged, and
-    each is exported as comma-separated text with a header.  Returns one
+    each is exported as gzipped comma-separated text with a header.  Returns one
     row per snapshot with its row count and stamp.
     """
     run = Run.start(spark, tables_dir, as_of)
@@ -202,7 +202,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None, ou
         stored = store.write(snapshot, name, overwrite=True)
         for row in store.preview(name, preview).collect():
             log.info("%s: %s", name, row)
-        exports.export(stored, store.path(name) + "_csv", "csv", ",", True)
+        exports.export(stored, store.path(name) + "_csv", codec=exports.REPORT_CODEC)
         summary.append((name, stored.count(), stamp_value))
     return spark.createDataFrame(summary, REFRESH_SCHEMA)
 

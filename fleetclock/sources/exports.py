@@ -5,6 +5,8 @@ break, doubles quotes inside quotes, keeps outer spaces, and writes
 timestamps with microseconds; ``read_export`` uses the same options with
 ``multiLine`` so such cells come back unchanged.  An empty text cell may
 come back as NULL.  JSON is one object per line; Parquet keeps every type.
+Text can be compressed; the file names then end in ``.gz`` and readers unpack
+it by themselves.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ DELIMITED_OPTIONS = {
 #: time, so a file must not grow with the table.
 ROWS_PER_FILE = 250_000
 
+#: Compression of exported reports.  Every row repeats the names of its machine, so plain text takes
+#: about fifteen times the space; and as a file is read as a whole anyway, nothing is lost for parallel readers.
+REPORT_CODEC = "gzip"
+
 #: JSON options that keep microseconds.
 JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -36,16 +42,17 @@ JSON_OPTIONS = {
 }
 
 
-def export(df: DataFrame, path: str, fmt: str = "csv", delimiter: str = ",", header: bool = True) -> None:
+def export(df: DataFrame, path: str, fmt: str = "csv", delimiter: str = ",", header: bool = True, codec: str = "none") -> None:
     """Write ``df`` to ``path`` as ``csv`` (any one-character delimiter), ``json`` or ``parquet``.
 
     The export is a folder of part files written in parallel, each of at most ``ROWS_PER_FILE`` rows.
+    ``codec`` compresses text files.
     """
     writer = df.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
     if fmt == "csv":
-        writer.options(**DELIMITED_OPTIONS).option("sep", delimiter).option("header", str(header).lower()).csv(path)
+        writer.options(**DELIMITED_OPTIONS).option("sep", delimiter).option("header", str(header).lower()).csv(path, compression=codec)
     elif fmt == "json":
-        writer.options(**JSON_OPTIONS).json(path)
+        writer.options(**JSON_OPTIONS).json(path, compression=codec)
     elif fmt == "parquet":
         writer.parquet(path)
     else:

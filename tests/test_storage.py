@@ -125,6 +125,16 @@ def test_exported_files_do_not_grow_with_the_table(spark, scratch, monkeypatch):
     assert exports.read_export(spark, f"{scratch}/export", df.schema).exceptAll(df).isEmpty()
 
 
+def test_refreshed_reports_are_exported_compressed(spark, scratch):
+    storage.refresh_reports(spark, data_dir(TABLES), AS_OF, output_dir=scratch)
+    for name in ("session_audit_t", "daily_uptime_t"):
+        target = os.path.join(scratch, f"{name}_csv")
+        parts = [f for f in os.listdir(target) if f.startswith("part-")]
+        assert parts and all(f.endswith(".csv.gz") for f in parts)
+        stored = TableStore(spark, scratch).read(name)
+        assert rows(exports.read_export(spark, target, stored.schema)) == rows(stored)
+
+
 def test_export_jobs_round_trip(spark):
     tables = data_dir(TABLES)
     daily = storage.export_delimited(spark, tables, AS_OF, delimiter="\t", header=False)
