@@ -102,7 +102,7 @@ def gated_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = None, outp
     if passed:
         versions.commit(store.root, as_of=run.as_of.isoformat(), events=run.events().count())
         for name in ("session_audit_t", "daily_uptime_t"):
-            exports.export(store.read(name), store.path(name) + "_csv", "csv", ",", True)
+            exports.export(store.read(name), store.path(name) + "_csv", codec=exports.REPORT_CODEC)
     else:
         log.warning("reports held back: %s", {check: n for check, n in violations.items() if n})
     return spark.createDataFrame([(check, n, passed) for check, n in violations.items()], CHECKS)

@@ -79,6 +79,8 @@ def test_erasing_an_account(spark, scratch):
     assert rest(after) == rest(before) and before.where(f"{account}.principalEmail = 'ANN'").count() == 1
     sessions = spark.read.parquet(os.path.join(version, "reports", "session_audit_t"))
     assert {r.start_by for r in sessions.collect()} <= {"erased", "annie"}
+    exported = [f for f in os.listdir(os.path.join(version, "reports", "session_audit_t_csv")) if f.startswith("part-")]
+    assert exported and all(f.endswith(".csv.gz") for f in exported)
     again = upkeep.erase_accounts(spark, version, DEFAULT_AS_OF, ["ann "])
     assert normalized(again.collect()) == normalized(found.collect())
 
