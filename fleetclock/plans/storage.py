@@ -119,11 +119,11 @@ def _session_snapshot(run: Run) -> DataFrame:
 
 def export_delimited(spark: SparkSession, tables_dir: str, as_of: AsOf = None, delimiter: str = ",",
                      header: bool = True) -> DataFrame:
-    """Export the stamped daily report as delimited text and read it back."""
+    """Export the stamped daily report as gzipped delimited text and read it back."""
     run = Run.start(spark, tables_dir, as_of)
     snapshot = run.store(_daily_snapshot(run), "daily_uptime_t")
     target = run.path("exports/daily_uptime_t")
-    exports.export(snapshot, target, "csv", delimiter, header)
+    exports.export(snapshot, target, "csv", delimiter, header, exports.REPORT_CODEC)
     return exports.read_export(spark, target, snapshot.schema, "csv", delimiter, header)
 
 

@@ -139,6 +139,7 @@ def test_export_jobs_round_trip(spark):
     tables = data_dir(TABLES)
     daily = storage.export_delimited(spark, tables, AS_OF, delimiter="\t", header=False)
     assert rows(daily.drop("last_updated_ts")) == rows(reports.daily_uptime(spark, tables, AS_OF))
+    assert all(f.endswith(".csv.gz") for f in daily.inputFiles())
     sessions = storage.export_json_parquet(spark, tables, AS_OF, fmt="json")
     assert rows(sessions.drop("last_updated_ts")) == rows(reports.session_audit(spark, tables, AS_OF))
 
